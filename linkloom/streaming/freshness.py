@@ -1,0 +1,124 @@
+"""How promptly the crawler follows new links, and whether late messages undo fresher ones."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from linkloom.functions.times import micros, micros_between
+from linkloom.operators.messages import once_per_seq, valid_messages
+from linkloom.operators.ordered import Sequences
+from linkloom.operators.skew import lookup
+from linkloom.sources.schemas import CRAWL_MESSAGES
+from linkloom.sources.scratch import save
+from linkloom.sources.streams import Source, open_stream
+from linkloom.sources.versioned import Batch, VersionedTable
+from linkloom.streaming.runner import EVERY_TWO_SECONDS, ResultTable, start
+
+# A crawl that comes later than this after a link's discovery is not taken as the reaction to it.
+REACTION_LIMIT = timedelta(hours=168)
+
+_STALE = ResultTable("seq bigint, url string, sent_at timestamp, fresher_sent_at timestamp", ["seq"])
+_NEWEST_CRAWL = ResultTable("url string, seq bigint", ["url"])
+
+
+def track_discoveries(
+    spark: SparkSession, source: Source, output: str, progress: str, trigger: str = EVERY_TWO_SECONDS
+) -> StreamingQuery:
+    """Match each linked url with the crawl that follows; read with `read_discoveries`.
+
+    Spark's state holds each url's earliest mention. Whenever a batch mentions or crawls a url,
+    it is matched with the crawls from the batch's own time span to the limit after it. Any other
+    crawl was tried when it, or that mention, came. So old crawls are skipped unread.
+    """
+    crawls = VersionedTable(spark, f"{output}/crawls", "url string, crawled_at timestamp")
+    matches = _matches(spark, output)
+
+    def match(changed: DataFrame, batch: Batch) -> None:
+        new_crawls = changed.where(F.isnotnull("crawled_at")).select("url", "crawled_at")
+        crawls.append(new_crawls.hint("rebalance"), batch)
+        time = F.unix_micros("crawled_at")
+        span = new_crawls.agg(F.min(time), F.max(time) + micros(REACTION_LIMIT)).first()
+        in_span = F.col("crawled_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        discoveries = changed.where(F.isnotnull("discovered_at"))
+        reactions = lookup(crawls.read().where(in_span), discoveries.drop("crawled_at"), "url").where(
+            micros_between("discovered_at", "crawled_at").between(0, micros(REACTION_LIMIT))
+        )
+        matches.append(_earliest_match(discoveries.unionByName(reactions)), batch)
+
+    mentions = _mentions_and_crawls(valid_messages(open_stream(spark, source, CRAWL_MESSAGES)))
+    earliest = mentions.groupBy("url", "crawled_at").agg(F.min("mentioned_at").alias("discovered_at"))
+    return start(earliest, match, progress, trigger, "update")
+
+
+def read_discoveries(spark: SparkSession, output: str) -> DataFrame:
+    """Each linked ``url`` with ``discovered_at``, and ``crawled_at`` and ``wait_seconds`` if any."""
+    wait = micros_between("discovered_at", "crawled_at") / micros(timedelta(seconds=1))
+    return _matches(spark, output).read().withColumn("wait_seconds", wait)
+
+
+def track_stale_overwrites(
+    spark: SparkSession, source: Source, output: str, progress: str, trigger: str = EVERY_TWO_SECONDS
+) -> StreamingQuery:
+    """Find messages that follow a fresher crawl of their page; read with `read_stale_overwrites`.
+
+    A message that comes out of order can make any later one of its page stale. So each batch
+    judges the crawl times of its own pages anew; other pages' are neither shuffled nor written.
+    """
+    history = VersionedTable(spark, f"{output}/history", "seq bigint, url string, sent_at timestamp")
+
+    def judge(new: DataFrame, batch: Batch) -> None:
+        history.append(new.hint("rebalance"), batch)
+        crawls = save(lookup(history.read(), new.select("url").distinct(), "url", "left_semi"))
+        stale = (
+            Sequences(crawls.rows, "url", "seq", largest=crawls.count)
+            .with_preceding(crawls.rows, maxima={"fresher_sent_at": F.col("sent_at")})
+            .where(F.col("fresher_sent_at") > F.col("sent_at"))
+        )
+        newest = crawls.rows.groupBy("url").agg(F.max("seq").alias("seq"))
+        _NEWEST_CRAWL.upsert(newest, f"{output}/newest", batch)
+        _STALE.upsert(stale, f"{output}/stale", batch)
+
+    messages = valid_messages(open_stream(spark, source, CRAWL_MESSAGES))
+    return start(once_per_seq(messages.select("seq", "url", "sent_at")), judge, progress, trigger)
+
+
+def read_stale_overwrites(spark: SparkSession, output: str) -> DataFrame:
+    """The stale messages; ``still_current`` if the store has nothing newer for their page."""
+    newest = _NEWEST_CRAWL.read(spark, f"{output}/newest")
+    return (
+        _STALE.read(spark, f"{output}/stale")
+        .join(newest.select("seq", F.lit(True).alias("still_current")), "seq", "left")
+        .fillna({"still_current": False})
+    )
+
+
+def _mentions_and_crawls(messages: DataFrame) -> DataFrame:
+    """Per message: its crawl, its links, and an empty mention that recalls its own discovery."""
+    url, arrived_at, never = F.col("url"), F.col("arrived_at"), F.lit(None).cast("timestamp")
+
+    def event(link: Column, mentioned_at: Column, crawled_at: Column) -> Column:
+        return F.struct(
+            link.alias("url"), mentioned_at.alias("mentioned_at"), crawled_at.alias("crawled_at")
+        )
+
+    links = F.transform(F.array_remove("urls", url), lambda link: event(link, arrived_at, never))
+    own = F.array(event(url, never, arrived_at), event(url, never, never))
+    return messages.select(F.inline(F.concat(own, links)))
+
+
+def _matches(spark: SparkSession, output: str) -> VersionedTable:
+    schema = "url string, discovered_at timestamp, crawled_at timestamp"
+    return VersionedTable(spark, f"{output}/matches", schema, _earliest_match)
+
+
+def _earliest_match(matches: DataFrame) -> DataFrame:
+    """Per url the earliest discovery, with the earliest crawl that was matched to just that one."""
+    order = F.struct("discovered_at", F.isnull("crawled_at"), "crawled_at")
+    return matches.groupBy("url").agg(
+        F.min("discovered_at").alias("discovered_at"),
+        F.min_by("crawled_at", order).alias("crawled_at"),
+    )
