@@ -8,7 +8,7 @@ seal derived from the text: the seal comes back in its place only if exactly one
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,9 +29,7 @@ def utf8_text(payload: Column) -> Column:
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any type."""
     values = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    intact = F.exists(
-        F.array(values), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).contains(_seal(text))
-    )
+    intact = _let(values, lambda pair: (F.size(pair) == 2) & F.get(pair, 1).contains(_seal(text)))
     return F.coalesce(intact, F.lit(False))
 
 
@@ -40,7 +38,7 @@ def starts_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def object_fields(text: Column, keys: Iterable[str]) -> Column:
+def object_fields(text: Column, keys: Collection[str]) -> Column:
     """A struct with one variant per key; null unless the text is exactly one JSON object."""
     fields = ", ".join(f"`{key}`: variant" for key in keys)
     values = F.from_json(_sealed(text), f"array<struct<{fields}, _seal: string>>", _STANDARD_JSON)
@@ -49,16 +47,13 @@ def object_fields(text: Column, keys: Iterable[str]) -> Column:
         intact = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == _seal(text))
         return F.when(intact, F.get(pair, 0))
 
-    return F.transform(F.array(values), first_if_sealed)[0]
+    return _let(values, first_if_sealed)
 
 
-def first_absent_key(text: Column, keys: Iterable[str]) -> Column:
+def first_absent_key(text: Column, keys: Collection[str]) -> Column:
     """The first of ``keys`` that a JSON object lacks or sets to null, if any."""
-    keys = list(keys)
     fields = F.from_json(text, ", ".join(f"`{key}` string" for key in keys), _STANDARD_JSON)
-    return F.transform(
-        F.array(fields), lambda found: F.coalesce(*(F.when(found[k].isNull(), k) for k in keys))
-    )[0]
+    return _let(fields, lambda found: F.coalesce(*(F.when(found[k].isNull(), k) for k in keys)))
 
 
 def as_string(value: Column) -> Column:
@@ -68,10 +63,14 @@ def as_string(value: Column) -> Column:
 
 def as_strings(value: Column) -> Column:
     """A variant's elements; null if it is anything but an array of JSON strings."""
-    strings = F.when(
-        F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast("array<string>")
-    )
-    return F.get(F.filter(F.array(strings), lambda found: F.forall(found, F.isnotnull)), 0)
+    is_list = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    strings = F.when(is_list, value.cast("array<string>"))
+    return _let(strings, lambda found: F.when(F.forall(found, F.isnotnull), found))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _seal(text: Column) -> Column:

@@ -17,8 +17,8 @@ def summary_of(text: Column | str) -> Column:
     The text is cut first and cleaned afterwards. Only tags of at most one character go, so
     ``<p>`` is removed while ``</p>`` stays. Tabs become spaces and line breaks are deleted.
     """
-    opening = F.regexp_replace(F.substring(text, 1, SUMMARY_LENGTH), SHORT_TAG, "")
-    return F.concat(F.translate(opening, "\t\r\n", " "), F.lit(ELLIPSIS))
+    opening = F.regexp_replace(F.substring(text, 1, SUMMARY_LENGTH), rf"{SHORT_TAG}|[\r\n]", "")
+    return F.concat(F.replace(opening, F.lit("\t"), F.lit(" ")), F.lit(ELLIPSIS))
 
 
 def terms_of(text: Column | str) -> Column:

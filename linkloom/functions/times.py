@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_time(text: str) -> datetime:
+    """An ISO time, which is in UTC unless it says otherwise."""
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 def micros(span: timedelta) -> int:
     """A span in microseconds, the unit of Spark's timestamps."""
     return span // timedelta(microseconds=1)

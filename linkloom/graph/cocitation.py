@@ -29,7 +29,7 @@ PORTALS_PER_PAGE = 6
 
 
 def most_cocited(documents: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each ``id``, the ``related_id`` values with the most ``shared_referrers``, by ``place``."""
+    """For each ``id``, the ``related_id`` values with the most ``shared_referrers``."""
     entries = _list_entries(documents)
     pages = materialize(_pages_with_portals(entries, block_size))
     cited = materialize(lookup(entries, pages, "id").drop("id"))
@@ -76,7 +76,8 @@ def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
     """The pairs in each list that is not a portal of both pages, one block of it per task."""
     blocks = F.ceil(F.col("size") / block_size).cast("int")
     set_aside = F.coalesce(F.array_contains("portals.list", F.col("list")), F.lit(False))
-    seekers = cited.where(~set_aside).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    seekers = cited.where(~set_aside).withColumn("block", every_block)
     partners = cited.select(
         "list",
         F.pmod(F.hash("key"), blocks).alias("block"),
@@ -84,6 +85,7 @@ def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
         F.col("portals").alias("other_portals"),
         set_aside.alias("passive"),
     )
+    common_portals = F.array_intersect("portals", "other_portals")
     return (
         seekers.join(partners, ["list", "block"])
         .where(F.col("passive") | (F.col("key") < F.col("other")))
@@ -91,7 +93,7 @@ def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
             "key",
             "other",
             F.col("copies").alias("in_lists"),
-            F.zeroifnull(_copies_in(F.array_intersect("portals", "other_portals"))).alias("in_portals"),
+            F.zeroifnull(_copies_in(common_portals)).alias("in_portals"),
         )
     )
 

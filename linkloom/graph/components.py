@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.link_graph import LinkGraph, both_ways, keys_of
 from linkloom.graph.propagation import STEPS_PER_SAVE, Propagation, own, sent
-from linkloom.operators.skew import lookup, lookup_ends
+from linkloom.operators.skew import HotKeys, lookup, lookup_ends
 from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import materialize, save
 
@@ -21,7 +21,7 @@ def weak_components(graph: LinkGraph) -> DataFrame:
     """``id``, ``component`` and ``component_size``, where direction does not matter."""
     edges = both_ways(graph.edges).drop("forward")
     labels = _merge_connected(edges, graph.vertices, 2 * graph.edge_count, graph.max_degree)
-    return _named_groups(graph, labels, "component").drop("label")
+    return _components(graph, labels).drop("label")
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -35,7 +35,7 @@ def strong_components(graph: LinkGraph) -> DataFrame:
         .groupBy(F.col("src_label").alias("label"))
         .agg(F.bool_and(F.col("src_label") == F.col("dst_label")).alias("rank_trap"))
     )
-    return _named_groups(graph, labels, "component", traps).fillna({"rank_trap": False}).drop("label")
+    return _components(graph, labels, traps).fillna({"rank_trap": False}).drop("label")
 
 
 def communities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
@@ -134,13 +134,33 @@ def _smallest_above_and_below(
     start = keys.select("key").withColumns({"above": label, "below": label, "changed": F.lit(True)})
     with Propagation(both_ways(edges), keys, 2 * edge_count, largest) as links:
         step = links.step(F.col("changed"), above=above, below=below, changed=changed)
-        return links.settle(start, step, F.col("changed")).drop("changed")
+        leap = partial(_learn_from_label_owners, label=label, largest=2 * edge_count)
+        return links.settle(start, step, F.col("changed"), leap).drop("changed")
 
 
-def _named_groups(
-    graph: LinkGraph, labels: DataFrame, name: str, facts: DataFrame | None = None
-) -> DataFrame:
+def _learn_from_label_owners(state: DataFrame, label: Column, largest: int) -> DataFrame:
+    """What is above the page above me is above me too, and likewise below.
+
+    Labels so leap along a chain of pages instead of taking a step for each of its links.
+    """
+    learned = state
+    for bound in ("above", "below"):
+        owners = state.where(F.col(bound) < label).select(label, bound).toDF(bound, "further")
+        learned = (
+            lookup(learned, owners, bound, "left", HotKeys.find(state, bound, largest))
+            .withColumn(bound, F.coalesce("further", bound))
+            .withColumn("changed", F.col("changed") | F.isnotnull("further"))
+            .drop("further")
+        )
+    return learned
+
+
+def _components(graph: LinkGraph, labels: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every page with its group's smallest id, its size and any further ``facts`` by label."""
     members = materialize(graph.with_ids(labels).select("id", "label"))
-    groups = members.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
-    return lookup(members, groups if facts is None else groups.join(facts, "label", "left"), "label")
+    groups = members.groupBy("label").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    if facts is not None:
+        groups = groups.join(facts, "label", "left")
+    return lookup(members, groups, "label", hot=HotKeys.find(members, "label", graph.vertex_count))

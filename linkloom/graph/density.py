@@ -36,7 +36,7 @@ def dense_core(graph: LinkGraph, min_neighbours: int = 5) -> DataFrame:
 
 
 def local_clustering(graph: LinkGraph) -> DataFrame:
-    """Every page's ``neighbours``, ``mutual`` ones, ``triangles`` and ``clustering`` coefficient."""
+    """Every page's ``neighbours``, ``mutual`` ones, ``triangles`` and ``clustering``."""
     neighbours = materialize(graph.neighbours())
     degrees = materialize(
         neighbours.groupBy(F.col("src").alias("key")).agg(
@@ -45,7 +45,7 @@ def local_clustering(graph: LinkGraph) -> DataFrame:
     )
     counts = degrees.join(_triangles(neighbours, degrees, graph.max_degree), "key", "left")
     degree = F.col("neighbours").cast("double")
-    clustering = F.when(degree >= 2, F.col("triangles") / (degree * (degree - 1) / 2)).otherwise(0.0)
+    clustering = F.zeroifnull(F.try_divide("triangles", degree * (degree - 1) / 2))
     return (
         graph.with_ids(counts, "left")
         .select("id", "neighbours", "mutual", "triangles")

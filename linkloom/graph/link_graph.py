@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.graph.propagation import Propagation
-from linkloom.operators.links import ENDS, count_copies, distinct_links, document_links, page_degrees
+from linkloom.operators.links import (
+    ENDS,
+    complete_links,
+    count_copies,
+    document_links,
+    page_degrees,
+)
 from linkloom.operators.ordered import with_ordered_key
 from linkloom.operators.skew import lookup_ends
 from linkloom.sources import files
 from linkloom.sources.scratch import materialize, save
 
+_SIZES = ("vertex_count", "edge_count", "link_count", "max_degree")
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -24,30 +32,34 @@ class LinkGraph:
 
     ``vertices`` has ``id``, ``key``, ``out_degree`` and ``in_degree``. ``edges`` has one row per
     linked pair: ``src``, ``dst`` and the ``share`` of the source's value that it carries.
+    ``link_count`` is the number of links with their repeats. ``max_degree`` bounds the edges of any
+    one page, which tells joins whether to look for hot keys.
     """
 
     vertices: DataFrame
     edges: DataFrame
     vertex_count: int
     edge_count: int
+    link_count: int
     max_degree: int
 
     @classmethod
     def from_links(cls, links: DataFrame) -> LinkGraph:
         """The graph of a link table: repeated rows count once, broken ones not at all."""
-        return cls.from_weights(distinct_links(links).withColumn("weight", F.lit(1)), "weight")
+        return cls.from_copies(count_copies(complete_links(links)), repeats_count=False)
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> LinkGraph:
         """The graph of the child lists: a page that is listed twice gets two shares."""
-        return cls.from_weights(count_copies(document_links(documents)), "copies")
+        return cls.from_copies(count_copies(document_links(documents)))
 
     @classmethod
-    def from_weights(cls, pairs: DataFrame, weight: str) -> LinkGraph:
-        """The graph of distinct ``(father, child)`` pairs with a positive weight each."""
-        links = save(pairs.select(*ENDS, weight))
+    def from_copies(cls, pairs: DataFrame, repeats_count: bool = True) -> LinkGraph:
+        """The graph of distinct ``father`` and ``child`` pairs with their numbers of ``copies``."""
+        weight = F.col("copies") if repeats_count else F.lit(1)
+        links = save(pairs.select(*ENDS, "copies"), copies=F.sum("copies"))
         vertices = save(
-            with_ordered_key(page_degrees(links.rows, F.col(weight)), "id"),
+            with_ordered_key(page_degrees(links.rows, weight), "id"),
             max_degree=F.max(F.col("out_degree") + F.col("in_degree")),
         )
         max_degree = vertices.figures["max_degree"] or 0
@@ -55,22 +67,28 @@ class LinkGraph:
         edges = lookup_ends(links.rows, ENDS, keys, largest=max_degree).select(
             F.col("father_key").alias("src"),
             F.col("child_key").alias("dst"),
-            (F.col(weight) / F.col("father_out_weight")).alias("share"),
+            (weight / F.col("father_out_weight")).alias("share"),
+        )
+        return cls(
+            vertices=vertices.rows.select("id", "key", "out_degree", "in_degree"),
+            edges=materialize(edges),
+            vertex_count=vertices.count,
+            edge_count=links.count,
+            link_count=links.figures["copies"] or 0,
+            max_degree=max_degree,
         )
-        pages = vertices.rows.select("id", "key", "out_degree", "in_degree")
-        return cls(pages, materialize(edges), vertices.count, links.count, max_degree)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> LinkGraph:
         """The graph that `write` left at ``path``, under the same keys."""
-        sizes = files.read_json(spark, f"{path}/sizes.json")
-        return cls(spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges"), **sizes)
+        vertices, edges = (spark.read.parquet(f"{path}/{part}") for part in ("vertices", "edges"))
+        return cls(vertices, edges, **files.read_json(spark, f"{path}/sizes.json"))
 
     def write(self, path: str) -> None:
         """Write ``vertices`` and ``edges`` into a new folder; their keys only fit each other."""
         self.vertices.write.parquet(f"{path}/vertices")
         self.edges.write.parquet(f"{path}/edges")
-        sizes = {name: getattr(self, name) for name in ("vertex_count", "edge_count", "max_degree")}
+        sizes = {name: getattr(self, name) for name in _SIZES}
         files.publish_json(self.edges.sparkSession, f"{path}/sizes.json", sizes)
 
     def neighbours(self) -> DataFrame:

@@ -6,11 +6,13 @@ that links nowhere passes nothing on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.link_graph import LinkGraph
-from linkloom.graph.propagation import own, sent
+from linkloom.graph.propagation import STEPS_PER_SAVE, own, sent
 from linkloom.sources.scratch import save
 
 # The rank that every page has by itself, and the part of a rank that is passed on.
@@ -21,37 +23,34 @@ DAMPING = 0.85
 TOLERANCE = 0.0001
 FIXED_ITERATIONS = 10
 
-# A sum of doubles is not trusted beyond this fraction of its value.
-_SUM_PRECISION = 1e-12
-
 
 def inflow(value: str) -> Column:
     """In a step: the damped sum of the shares that a page receives; null if there are none."""
     return DAMPING * F.sum(sent(F.col(value) * F.col("share")))
 
 
-def unspread_ranks(graph: LinkGraph) -> DataFrame:
-    """The start of a converging run: every page has its own rank and has yet to pass it on."""
-    return graph.vertices.withColumns({"pagerank": F.lit(RESET), "delta": F.lit(RESET)})
-
-
-def spread_deltas() -> dict[str, Column]:
-    """In a step: what a page receives is its new ``delta`` and adds to its ``pagerank``."""
-    delta = F.zeroifnull(inflow("delta"))
-    return {"pagerank": own("pagerank") + delta, "delta": delta}
-
-
 def converged_ranks(graph: LinkGraph, tolerance: float = TOLERANCE) -> DataFrame:
     """The vertices with their ``pagerank``, once no gain above ``tolerance`` is left to pass on.
 
-    Pages pass on only what they gained in the last step, so most fall silent long before the end.
+    Pages pass on only their ``delta``, what they received in the last step, so nearly all of them
+    fall silent long before the end. At each save the silent ones leave the state: the later steps
+    sort, shuffle and write only the pages that still send or receive.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
-    unspread = F.col("delta") > tolerance
+    sends = F.col("delta") > tolerance
+    received = F.zeroifnull(inflow("delta"))
+    states = [graph.vertices.select("key", F.lit(RESET).alias("gain"), F.lit(RESET).alias("delta"))]
     with graph.along_links() as links:
-        state = links.settle(unspread_ranks(graph), links.step(unspread, **spread_deltas()), unspread)
-    return graph.with_ids(state.drop("delta"))
+        step = links.step(sends, gain=F.zeroifnull(own("gain")) + received, delta=received)
+        unsettled = graph.vertex_count
+        while unsettled:
+            senders = states[-1].where(sends).withColumn("gain", F.lit(0.0))
+            saved = links.repeat(senders, step, STEPS_PER_SAVE, unsettled=F.count_if(sends))
+            states.append(saved.rows)
+            unsettled = saved.figures["unsettled"]
+    ranks = reduce(DataFrame.union, states).groupBy("key").agg(F.sum("gain").alias("pagerank"))
+    return graph.with_ids(ranks)
 
 
 def fixed_ranks(graph: LinkGraph, iterations: int = FIXED_ITERATIONS) -> DataFrame:
@@ -60,7 +59,7 @@ def fixed_ranks(graph: LinkGraph, iterations: int = FIXED_ITERATIONS) -> DataFra
     A page that receives nothing in an iteration loses its rank and sends nothing in the next. So
     only pages at which a walk of that many links ends are returned.
     """
-    start = graph.vertices.where(F.col("out_degree") > 0).select("key", F.lit(1.0).alias("pagerank"))
+    start = graph.vertices.where(F.col("out_degree") > 0).withColumn("pagerank", F.lit(1.0))
     ranked = F.isnotnull("pagerank")
     with graph.along_links() as links:
         step = links.step(ranked, pagerank=RESET + inflow("pagerank"))
@@ -71,9 +70,11 @@ def fixed_ranks(graph: LinkGraph, iterations: int = FIXED_ITERATIONS) -> DataFra
 def refined_ranks(graph: LinkGraph, guesses: DataFrame, accuracy: float) -> DataFrame:
     """The vertices with a ``pagerank`` that is within ``accuracy`` of the true one, relatively.
 
-    Iteration starts from ``guesses`` (``id``, ``pagerank``) and ends when no rank moves by more
-    than ``accuracy * 0.15``. The errors solve the same equation as the ranks, with these moves in
-    the place of 0.15, which proves the bound for every page however poor the guesses were.
+    One step over all links finds each page's *residual*: by how much its guess (``id``,
+    ``pagerank``) misses the equation. After that only pages with a residual above ``accuracy *
+    0.15`` correct their rank and send, so good guesses leave most links unused. The errors solve
+    the same equation as the ranks, with the residuals in the place of 0.15, which proves the bound
+    for every page however poor the guesses were.
     """
     if accuracy <= 0:
         raise ValueError("the accuracy must be above 0")
@@ -81,11 +82,21 @@ def refined_ranks(graph: LinkGraph, guesses: DataFrame, accuracy: float) -> Data
     start = graph.vertices.join(guesses.select("id", "pagerank"), "id", "left").select(
         "key", plausible.alias("pagerank")
     )
-    rank = RESET + F.zeroifnull(inflow("pagerank"))
-    moving = F.abs("moved") > F.greatest(F.lit(accuracy * RESET), _SUM_PRECISION * F.col("pagerank"))
+    too_far = F.abs("residual") > accuracy * RESET
+    correction = F.zeroifnull(own(F.when(too_far, F.col("residual"))))
     with graph.along_links() as links:
-        state = links.settle(start, links.step(pagerank=rank, moved=rank - own("pagerank")), moving)
-    return graph.with_ids(state.drop("moved"))
+        measure = links.step(
+            pagerank=own("pagerank"),
+            residual=RESET + F.zeroifnull(inflow("pagerank")) - own("pagerank"),
+        )
+        correct = links.step(
+            too_far,
+            pagerank=own("pagerank") + correction,
+            residual=own("residual") - correction + F.zeroifnull(inflow("residual")),
+        )
+        state = links.settle(measure(start), correct, too_far)
+    rank = F.col("pagerank") + F.col("residual")
+    return graph.with_ids(state.select("key", rank.alias("pagerank")))
 
 
 def with_scaled_rank(ranks: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.skew import SALT, HotKeys
 from linkloom.session import rebind, sibling_session
+from linkloom.settings import LINKS_PER_TASK
 from linkloom.sources.scratch import Saved, save
 
 Step = Callable[[DataFrame], DataFrame]
@@ -19,9 +20,23 @@ Step = Callable[[DataFrame], DataFrame]
 # longer to plan and to redo after an executor is lost.
 STEPS_PER_SAVE = 10
 
-# Links per task: small graphs are not spread thinner, large ones not packed tighter, than this.
+# With fewer links than this, a task takes longer to start than to run.
 MIN_TASK_LINKS = 20_000
-MAX_TASK_LINKS = 4_000_000
+
+_LOOP_SETTINGS = {
+    # Every step stays on the partitioning of the cached links.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # A chain of steps is cheap to plan, and all its steps share one generated class.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.execution.usePartitionEvaluator": "true",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Keys are too many for the small first-level hash map and too varied to compress.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def own(value: Column | str) -> Column:
@@ -51,7 +66,8 @@ class Propagation:
     ) -> None:
         self._caller = edges.sparkSession
         partitions = _partitions_for(self._caller, edge_count)
-        self._session = sibling_session(self._caller, _loop_settings(partitions))
+        settings = _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+        self._session = sibling_session(self._caller, settings)
         self._hubs = HotKeys.find(edges, "src", largest, task_rows=edge_count // partitions)
         self._join_keys = ["key", SALT] if self._hubs else ["key"]
 
@@ -97,20 +113,24 @@ class Propagation:
         """The saved state after so many steps, with the given aggregates over it."""
         saved = self._run(state, step, min(times, STEPS_PER_SAVE), figures)
         for done in range(STEPS_PER_SAVE, times, STEPS_PER_SAVE):
-            saved = self._resume(saved, step, min(times - done, STEPS_PER_SAVE), figures)
+            steps = min(times - done, STEPS_PER_SAVE)
+            earlier, saved = saved, self._run(saved.rows, step, steps, figures)
+            earlier.folder.remove()
         return saved
 
     def settle(
-        self, state: DataFrame, step: Step, active: Column, stride: int = STEPS_PER_SAVE
+        self, state: DataFrame, step: Step, active: Column, shortcut: Step = lambda state: state
     ) -> DataFrame:
-        """Step until no page is ``active``, looking after every ``stride`` steps.
+        """Step until no page is ``active``, applying ``shortcut`` to each saved state on the way.
 
-        A few steps may so run past the end; they must leave a settled state settled.
+        Only saved states are looked at. A few steps may so run past the end; they must leave a
+        settled state settled.
         """
         figures = {"active": F.count_if(active)}
-        saved = self._run(state, step, stride, figures)
+        saved = self._run(state, step, STEPS_PER_SAVE, figures)
         while saved.figures["active"]:
-            saved = self._resume(saved, step, stride, figures)
+            earlier, saved = saved, self._run(shortcut(saved.rows), step, STEPS_PER_SAVE, figures)
+            earlier.folder.remove()
         return saved.rows
 
     def _run(self, state: DataFrame, step: Step, times: int, figures: dict[str, Column]) -> Saved:
@@ -118,27 +138,10 @@ class Propagation:
             state = step(state)
         return save(state, read_with=self._caller, **figures)
 
-    def _resume(self, saved: Saved, step: Step, times: int, figures: dict[str, Column]) -> Saved:
-        following = self._run(saved.rows, step, times, figures)
-        saved.folder.remove()
-        return following
-
 
 def _partitions_for(spark: SparkSession, edge_count: int) -> int:
     to_use_cores = min(spark.sparkContext.defaultParallelism, edge_count // MIN_TASK_LINKS)
-    return max(2, to_use_cores, math.ceil(edge_count / MAX_TASK_LINKS))
-
-
-def _loop_settings(partitions: int) -> dict[str, str]:
-    """Keep every step on the links' partitioning, and let all steps share their generated code."""
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
+    return max(2, to_use_cores, math.ceil(edge_count / LINKS_PER_TASK.of(spark)))
 
 
 def _column(value: Column | str) -> Column:

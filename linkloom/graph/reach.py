@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import page_id
-from linkloom.graph.link_graph import LinkGraph
-from linkloom.graph.propagation import own, sent
+from linkloom.graph.link_graph import LinkGraph, keys_of
+from linkloom.graph.propagation import STEPS_PER_SAVE, Propagation, Step, own, sent
 from linkloom.operators.ordered import with_ordered_key
-from linkloom.operators.skew import lookup
-from linkloom.sources.scratch import materialize
+from linkloom.operators.skew import HotKeys, lookup
+from linkloom.sources.scratch import materialize, save
 
 # 2**9 registers per page: a sketch of at most 600 bytes with a standard error under 5%.
 SUPPORTER_SKETCH_BITS = 9
@@ -26,15 +26,8 @@ def click_depths(graph: LinkGraph, start_pages: DataFrame) -> DataFrame:
     start = graph.vertices.join(origins, F.col("id") == page_id("start_url")).select(
         "key", F.lit(0).cast("bigint").alias("depth"), "origin", F.lit(True).alias("fresh")
     )
-    with graph.along_links() as links:
-        step = links.step(
-            F.col("fresh"),
-            depth=F.coalesce(own("depth"), F.min(sent("depth")) + 1),
-            origin=F.coalesce(own("origin"), F.min(sent("origin"))),
-            fresh=own("depth").isNull(),
-        )
-        reached = links.settle(start, step, F.col("fresh"))
-    return graph.with_ids(lookup(reached, origins, "origin"), "left").select("id", "depth", "start_url")
+    reached = lookup(_search_from(graph, start), origins, "origin")
+    return graph.with_ids(reached, "left").select("id", "depth", "start_url")
 
 
 def supporter_counts(graph: LinkGraph) -> DataFrame:
@@ -60,3 +53,32 @@ def supporter_counts(graph: LinkGraph) -> DataFrame:
         F.col("nearer").alias("within_two"),
         F.greatest("nearer", F.hll_sketch_estimate("sketch")).alias("within_three"),
     )
+
+
+def _search_from(graph: LinkGraph, start: DataFrame) -> DataFrame:
+    """Breadth-first search.
+
+    The first steps reach nearly all pages. The long chains that remain, such as paged archives,
+    are then followed over just the links to pages that have not been reached.
+    """
+    with graph.along_links() as links:
+        near = links.repeat(start, _click(links), STEPS_PER_SAVE, fresh=F.count_if("fresh"))
+    if not near.figures["fresh"]:
+        return near.rows
+    popular = HotKeys.find(graph.edges, "dst", graph.max_degree)
+    reached = near.rows.select(F.col("key").alias("dst"))
+    onward = save(lookup(graph.edges, reached, "dst", "left_anti", popular))
+    if not onward.count:
+        return near.rows
+    with Propagation(onward.rows, keys_of(onward.rows), onward.count, graph.max_degree) as links:
+        far = links.settle(near.rows.where("fresh"), _click(links), F.col("fresh"))
+    return near.rows.unionByName(far.where(F.col("depth") > STEPS_PER_SAVE))
+
+
+def _click(links: Propagation) -> Step:
+    return links.step(
+        F.col("fresh"),
+        depth=F.coalesce(own("depth"), F.min(sent("depth")) + 1),
+        origin=F.coalesce(own("origin"), F.min(sent("origin"))),
+        fresh=own("depth").isNull(),
+    )

@@ -13,6 +13,7 @@ from linkloom.functions.urls import page_id
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.pagerank import RESET, inflow
 from linkloom.graph.propagation import Propagation, own
+from linkloom.operators.hosts import pages_labelled
 from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import materialize
 
@@ -41,10 +42,14 @@ def topic_scores(
     return graph.with_ids(reached).select("topic", "id", "score")
 
 
-def trust_scores(graph: LinkGraph, trusted: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Every page's ``pagerank``, the ``trust`` in it that stems from the distinct ``trusted`` ids,
-    and their ratio. Rank that a link farm made for itself has a ``trusted_share`` near 0.
+def trust_scores(
+    graph: LinkGraph, documents: DataFrame, host_labels: DataFrame, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Every page's ``pagerank``, and the ``trust`` in it that stems from sites known to be good.
+
+    Rank that a link farm made for itself has a ``trusted_share`` near 0.
     """
+    trusted = pages_labelled(documents, host_labels, is_spam=False)
     bases = graph.vertices.join(trusted.select("id", F.lit(1.0).alias("trust")), "id", "left")
     with graph.along_links() as links:
         state = _diffuse(

@@ -29,6 +29,9 @@ COMMUNITY_ITERATIONS = 4
 # Every rate counts this many further failed trials, so that a tiny group proves little.
 PRIOR_TRIALS = 2
 
+# A hub's many candidates are dealt out to the tasks in runs of this length.
+CANDIDATES_PER_RUN = 1024
+
 _ALL_PAGES = -1
 
 
@@ -41,18 +44,19 @@ def suggest_and_judge(links: DataFrame, places: int = 10) -> DataFrame:
     """`suggest` from the links that are not held out, and report the share of the rest found."""
     others = complete_links(links).where(F.col("father") != F.col("child"))
     suggestions = materialize(suggest(others.where(~held_out()), places))
-    found = (
+    wanted, found = (
         others.where(held_out())
         .distinct()
         .join(suggestions.withColumnRenamed("suggested_id", "child"), list(ENDS), "left")
-        .agg(F.count("*").alias("held_out"), F.avg(F.isnotnull("place").cast("int")).alias("share_found"))
+        .agg(F.count("*"), F.count("place"))
+        .first()
     )
-    report("suggest_and_judge", **found.first().asDict())
+    report("suggest_and_judge", held_out=wanted, share_found=found / wanted if wanted else None)
     return suggestions
 
 
 def suggest(links: DataFrame, places: int = 10) -> DataFrame:
-    """For each ``father``, the likeliest ``suggested_id`` values it does not link to, by ``place``."""
+    """For each ``father``, the likeliest ``suggested_id`` values that it does not link to yet."""
     graph = LinkGraph.from_links(links)
     existing = graph.edges.select("src", "dst", F.lit(None).alias("rate"))
     candidates = (
@@ -78,25 +82,40 @@ def _favourites_of_groups(graph: LinkGraph, places: int) -> DataFrame:
         .where(F.col("out_degree") > 0)
         .select(F.col("key").alias("src"), "out_degree", "label")
     )
-    group = F.explode(F.array("label", F.lit(_ALL_PAGES))).alias("group")
-    hubs = HotKeys.find(graph.edges, "src", graph.max_degree)
-    votes = lookup(graph.edges, members, "src", hot=hubs).select(group, "dst").groupBy("group", "dst").count()
-    by_votes = votes.withColumn("standing", F.struct(-F.col("count"), "dst"))
-    ordered = save(with_ordered_key(by_votes, "standing", "order").drop("standing"))
-    favourites = Sequences(ordered.rows, "group", "order", largest=ordered.count).with_preceding(
-        ordered.rows, sums={"position": F.lit(1)}
-    )
-
-    memberships = members.select("src", "out_degree", group)
+    memberships = members.select("src", "out_degree", _groups())
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    last = F.col("out_degree") + places
+    last_of_run = F.least(F.col("first") + CANDIDATES_PER_RUN - 1, last)
     wanted = (
         materialize(lookup(memberships, sizes, "group"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("out_degree") + places)))
-        .select("src", "size", F.array("group", "position").alias("slot"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(CANDIDATES_PER_RUN))))
+        .repartition("src", "first")
+        .withColumn("position", F.explode(F.sequence("first", last_of_run)))
+    )
+    slot = F.array("group", "position").alias("slot")
+    offered = _favourites(graph, members).select(slot, "dst", "votes")
+    rate = (F.col("votes") / (F.col("size") + PRIOR_TRIALS)).alias("rate")
+    return lookup(wanted.select("src", "size", slot), offered, "slot").select("src", "dst", rate)
+
+
+def _favourites(graph: LinkGraph, members: DataFrame) -> DataFrame:
+    """Each ``group``'s targets with their ``votes`` and ``position``, which is 0 for the best."""
+    hubs = HotKeys.find(graph.edges, "src", graph.max_degree)
+    votes = (
+        lookup(graph.edges, members, "src", hot=hubs)
+        .select(_groups(), "dst")
+        .groupBy("group", "dst")
+        .agg(F.count("*").alias("votes"))
+        .withColumn("standing", F.struct(-F.col("votes"), "dst", "group"))
     )
-    offered = favourites.select(F.array("group", "position").alias("slot"), "dst", "count")
-    rate = F.col("count") / (F.col("size") + PRIOR_TRIALS)
-    return lookup(wanted, offered, "slot").select("src", "dst", rate.alias("rate"))
+    ordered = save(with_ordered_key(votes, "standing", "order").drop("standing"))
+    by_group = Sequences(ordered.rows, "group", "order", largest=ordered.count)
+    return by_group.with_preceding(ordered.rows, sums={"position": F.lit(1)})
+
+
+def _groups() -> Column:
+    """One row for a page's community and one for the group of all pages."""
+    return F.explode(F.array("label", F.lit(_ALL_PAGES))).alias("group")
 
 
 def _unreturned_links(graph: LinkGraph) -> DataFrame:

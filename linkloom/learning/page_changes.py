@@ -78,7 +78,8 @@ def _recrawls(messages: DataFrame) -> DataFrame:
     compared = (
         by_page.with_preceding(crawls.rows, maxima={"previous": previous})
         .where(F.isnotnull("previous"))
-        .withColumns({"changed": F.col("content") != F.col("previous.content"), "host": host_of("url")})
+        .withColumn("changed", F.col("content") != F.col("previous.content"))
+        .withColumn("host", host_of("url"))
     )
     paged = save(by_page.with_preceding(compared, {"page_changes": changed, "page_recrawls": one}))
     return (

@@ -31,7 +31,10 @@ def learn_ranks(documents: DataFrame, model_path: str) -> DataFrame:
     model.save(model_path)
 
     estimates = _estimate(model, examples.rows)
-    guesses = {"test_error": F.log("estimated_rank"), "baseline_error": F.lit(examples.figures["mean"])}
+    guesses = {
+        "test_error": F.log("estimated_rank"),
+        "baseline_error": F.lit(examples.figures["mean"]),
+    }
     errors = estimates.where(F.col("role") == "test").agg(
         F.count("*").alias("test_documents"),
         *(F.sqrt(F.avg((guess - log_rank) ** 2)).alias(name) for name, guess in guesses.items()),
@@ -70,10 +73,11 @@ def _examples(documents: DataFrame) -> DataFrame:
     )
     usable = (F.col("role") == "train") & (F.col("id") != F.col("child"))
     referrer_rank = F.when(usable, F.col("pagerank")).otherwise(_TYPICAL_RANK)
+    ranked_shares = F.sum(F.col("share") * referrer_rank)
     received = links.groupBy(F.col("child").alias("id")).agg(
         F.count("*").alias("in_links"),
         F.sum("share").alias("shares"),
-        F.least(F.sum(F.col("share") * referrer_rank), F.exp(F.lit(_MAX_LOG_RANK))).alias("ranked_shares"),
+        F.least(ranked_shares, F.exp(F.lit(_MAX_LOG_RANK))).alias("ranked_shares"),
     )
     return (
         pages.join(received, "id", "left")

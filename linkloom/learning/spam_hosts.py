@@ -58,7 +58,8 @@ def _features() -> dict[str, Column]:
 
 def _company(between: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per host and direction: its partners, its links with them, and those with known verdicts."""
-    judged = lookup_ends(between, ("from_host", "to_host"), verdicts.select("host", "is_spam"), "left")
+    known = verdicts.select("host", "is_spam")
+    judged = lookup_ends(between, ("from_host", "to_host"), known, "left")
     sides = F.stack(
         F.lit(2),
         *("from_host", F.lit("out"), "to_host_is_spam"),

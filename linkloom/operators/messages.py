@@ -21,7 +21,8 @@ PAYLOAD_COLUMNS = {
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the payload's five fields. One that is absent or of the wrong type is null."""
-    fields = strict_json.object_fields(strict_json.utf8_text(F.col("payload")), PAYLOAD_COLUMNS)
+    texts = messages.withColumn("_text", strict_json.utf8_text(F.col("payload")))
+    fields = strict_json.object_fields(F.col("_text"), PAYLOAD_COLUMNS)
 
     def typed(found: Column) -> Column:
         readers = {"urls": strict_json.as_strings}
@@ -34,7 +35,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     # As a generator the payload is parsed once. As a projection, Spark would copy the parsing
     # into every filter on the fields.
-    return messages.select("*", F.inline(F.transform(F.array(fields), typed)))
+    return texts.select("*", F.inline(F.transform(F.array(fields), typed))).drop("_text")
 
 
 def is_valid() -> Column:

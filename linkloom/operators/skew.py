@@ -10,12 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split over several tasks.
-HOT_KEY_SETTING = "spark.linkloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+from linkloom.settings import HOT_KEY_ROWS
 
 # Only the largest keys are split. Any other then holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 2048
@@ -26,11 +24,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 SALT = "_salt"
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Into how many pieces to split each hot key, by the key's hash.
@@ -53,8 +46,7 @@ class HotKeys:
         No scan is needed if ``largest``, a known bound on any key's rows, is harmless. Callers
         whose tasks take ``task_rows`` rows anyway can raise the threshold to that.
         """
-        spark = rows.sparkSession
-        limit = max(hot_key_rows(spark), task_rows)
+        limit = max(HOT_KEY_ROWS.of(rows.sparkSession), task_rows)
         if largest is not None and largest <= limit:
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.figures import report
 from linkloom.graph.link_graph import LinkGraph
-from linkloom.graph.pagerank import RESET, TOLERANCE, spread_deltas, unspread_ranks
+from linkloom.graph.pagerank import RESET, TOLERANCE, inflow
 from linkloom.graph.propagation import own
 from linkloom.sources import files
 from linkloom.sources.link_table import LinkTable
@@ -33,7 +33,8 @@ def trace_ranking(
     """
     graph, tolerance = _begin_or_reopen(spark, table, run, tolerance)
     done = len(files.names_in(spark, f"{run}/log"))
-    state, waiting = unspread_ranks(graph), graph.edge_count if RESET > tolerance else 0
+    state = graph.vertices.withColumns({"pagerank": F.lit(RESET), "delta": F.lit(RESET)})
+    waiting = graph.edge_count if RESET > tolerance else 0
     if done:
         last = files.read_json(spark, _log_entry(run, done))
         state, waiting = spark.read.parquet(f"{run}/{last['state']}"), last["waiting"]
@@ -50,7 +51,8 @@ def trace_ranking(
     with graph.along_links() as links:
         step = links.step(
             sends,
-            **spread_deltas(),
+            pagerank=own("pagerank") + F.zeroifnull(inflow("delta")),
+            delta=F.zeroifnull(inflow("delta")),
             out_degree=own("out_degree"),
             links_used=own(F.when(sends, F.col("out_degree"))),
         )
@@ -59,7 +61,8 @@ def trace_ranking(
                 break
             folder, following = files.OwnFolder(spark, run, "state"), step(state)
             entry = {"round_no": number, **write_measured(following, folder.path, **figures)}
-            if not files.publish_json(spark, _log_entry(run, number), entry | {"state": folder.name}):
+            entry["state"] = folder.name
+            if not files.publish_json(spark, _log_entry(run, number), entry):
                 raise RuntimeError(f"another job is working on the run at {run}")
             report("trace_ranking", **entry)
             if superseded:

@@ -39,6 +39,11 @@ def compact_store(spark: SparkSession, store: str) -> Figures:
     return report("compact_store", documents=DocumentStore(spark, store).compact())
 
 
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current documents."""
+    return DocumentStore(spark, store).read()
+
+
 def validate_messages(spark: SparkSession, messages: str, quarantine: str) -> DataFrame:
     """Quarantine the invalid messages; return each message's verdict and number of deliveries."""
     verdicts = save(
@@ -73,9 +78,8 @@ def backfill_store(spark: SparkSession, messages: str, store: str, quarantine: s
     """
     target = DocumentStore(spark, store)
     content = fingerprint("url", "title", "document_type", "document_text", "children")
-    before = target.read_with_origin().select(
-        "id", F.struct("seq", F.isnull("url").alias("stub"), content.alias("content")).alias("stored")
-    )
+    stored = F.struct("seq", F.isnull("url").alias("stub"), content.alias("content"))
+    before = target.read_with_origin().select("id", stored.alias("stored"))
     checked = materialize(check(_archive(spark, messages)))
     invalid = Quarantine(spark, quarantine).add(checked.where(F.col("status") != "valid"))
     records = document_records(checked.where(is_valid()))

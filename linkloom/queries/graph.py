@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import components, density, hits, reach, seeded
 from linkloom.graph.link_graph import LinkGraph
-from linkloom.operators.hosts import pages_labelled
 from linkloom.queries.dataset import Dataset
 from linkloom.queries.sql_parts import GRAPH, HOSTED
 
@@ -18,7 +17,8 @@ steps(topic, id, score, step) AS (
         SELECT topic, id, sum(part), step + 1 FROM (
             SELECT topic, child AS id, 0.85 * score * share AS part, step
             FROM steps JOIN links ON father = id
-            UNION ALL SELECT topic, id, 0.15::double * base, step FROM steps JOIN bases USING (topic, id)
+            UNION ALL SELECT topic, id, 0.15::double * base, step
+            FROM steps JOIN bases USING (topic, id)
         ) WHERE step < 20 GROUP BY topic, id, step)
 ),
 diffused AS (SELECT topic, id, score FROM steps WHERE step = 20)"""
@@ -40,8 +40,8 @@ FROM diffused"""
 def trust_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each page's rank comes from trusted sites."""
     data = Dataset(spark, folder)
-    trusted = pages_labelled(data.read("document_store"), data.read("host_labels"), is_spam=False)
-    return seeded.trust_scores(_graph(spark, folder), trusted)
+    documents, host_labels = data.read("document_store"), data.read("host_labels")
+    return seeded.trust_scores(_graph(spark, folder), documents, host_labels)
 
 
 TRUST_SCORES_SQL = f"""WITH RECURSIVE {GRAPH}, {HOSTED},
@@ -105,7 +105,9 @@ returns(origin, id) AS (
     SELECT id, id FROM pages
     UNION SELECT origin, father FROM returns JOIN links ON child = id WHERE father > origin
 ),
-members AS (SELECT id, min(origin) AS component FROM reaches JOIN returns USING (origin, id) GROUP BY id),
+members AS (
+    SELECT id, min(origin) AS component FROM reaches JOIN returns USING (origin, id) GROUP BY id
+),
 traps AS (
     SELECT f.component FROM links JOIN members f ON father = f.id JOIN members c ON child = c.id
     GROUP BY f.component HAVING bool_and(f.component = c.component)

@@ -13,8 +13,8 @@ from linkloom.queries.dataset import Dataset
 from linkloom.queries.sql_parts import CRAWLS, INGESTED, listed_links
 from linkloom.reports import crawls
 from linkloom.sources.document_store import DocumentStore
-from linkloom.sources.versioned import VersionedTable
-from linkloom.streaming.ingest import ingest, merge_crawls_and_ranks, quarantine_of
+from linkloom.sources.versioned import read_result
+from linkloom.streaming.ingest import ingest, merge_crawls_and_ranks, waive_rejected
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -36,7 +36,8 @@ def ingest_documents_and_links_stream(spark: SparkSession, folder: str) -> DataF
     _consume(data, store.path, data.new_location("progress"), table=table.name)
     links = table.read()
     stored = store.read().select(F.col("id").alias("father"), F.lit(True).alias("stored"))
-    return lookup(count_copies(links), stored, "father", "left", HotKeys.find(links, "father")).select(
+    portals = HotKeys.find(links, "father")
+    return lookup(count_copies(links), stored, "father", "left", portals).select(
         *ENDS, "copies", F.isnotnull("stored").alias("father_stored")
     )
 
@@ -70,18 +71,17 @@ def ingest_halt_on_bad_message(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     store, progress = data.working_store(), data.new_location("progress")
-    quarantine = quarantine_of(spark, store.path)
     while True:
         try:
             _consume(data, store.path, progress, strict=True)
             return store.read()
         except StreamingQueryException:
-            if not quarantine.waive(quarantine.not_waived(quarantine.read())):
+            if not waive_rejected(spark, store.path)["waived"]:
                 raise
 
 
 def merge_crawls_and_ranks_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The store after crawls and rank runs have both written to it, with each page's last writer."""
+    """The store after crawls and rank runs both wrote to it, with each page's last writer."""
     data = Dataset(spark, folder)
     store = data.working_store(time_ordered=True)
     messages, updates = data.path("crawl_messages"), data.path("rank_updates")
@@ -150,7 +150,7 @@ def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.new_location("history")
     documents.write_history(spark, data.path("crawl_messages"), output)
-    return VersionedTable(spark, output).read()
+    return read_result(spark, output)
 
 
 PAGE_VERSIONS_SQL = f"""WITH {CRAWLS},
@@ -159,7 +159,8 @@ compared AS (
     FROM (SELECT *, [title, document_text, document_type] || urls AS content FROM crawls)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY id ORDER BY seq) AS version_no FROM compared
+    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY id ORDER BY seq) AS version_no
+    FROM compared
 )
 SELECT id, version_no, min(seq) AS first_seq, min_by(title, seq) AS title,
     min_by(arrived_at, seq) AS valid_from,
@@ -192,7 +193,8 @@ def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 FRONTIER_SQL = f"""WITH {CRAWLS}
 SELECT link AS url, count(*) AS referrers, sum(coalesce(pagerank, 0)) AS referrer_rank
-FROM (SELECT DISTINCT id, unnest(urls) AS link FROM newest_crawls) LEFT JOIN document_store USING (id)
+FROM (SELECT DISTINCT id, unnest(urls) AS link FROM newest_crawls)
+LEFT JOIN document_store USING (id)
 WHERE regexp_matches(link, '^https?://')
     AND link NOT IN (SELECT url FROM crawls UNION SELECT url FROM document_store WHERE url NOT NULL)
 GROUP BY link"""
@@ -200,4 +202,5 @@ GROUP BY link"""
 
 def _consume(data: Dataset, store: str, progress: str, **options: str | bool) -> None:
     source = data.path("crawl_messages")
-    ingest(data.spark, source, store, progress, trigger=UNTIL_CAUGHT_UP, **options).awaitTermination()
+    stream = ingest(data.spark, source, store, progress, trigger=UNTIL_CAUGHT_UP, **options)
+    stream.awaitTermination()

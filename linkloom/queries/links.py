@@ -74,7 +74,8 @@ def load_link_file(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lines(counted).select("line", "accepted", *ENDS, "copies")
 
 
-LINE_VERDICTS_SQL = f"WITH {PARSED_LINES} SELECT *, count(*) AS copies FROM parsed_lines GROUP BY ALL"
+LINE_VERDICTS_SQL = f"""WITH {PARSED_LINES}
+SELECT *, count(*) AS copies FROM parsed_lines GROUP BY ALL"""
 
 
 def export_link_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,8 @@ def export_link_file(spark: SparkSession, folder: str) -> DataFrame:
 
 EXPORTED_LINES_SQL = r"""
 SELECT DISTINCT father || chr(9) || child AS line FROM relationships
-WHERE regexp_full_match(father, '[^ \t\n\v\f\r]+') AND regexp_full_match(child, '[^ \t\n\v\f\r]+')"""
+WHERE regexp_full_match(father, '[^ \t\n\v\f\r]+')
+    AND regexp_full_match(child, '[^ \t\n\v\f\r]+')"""
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,5 +136,6 @@ DEGREE_HISTOGRAM_SQL = f"""WITH {GRAPH}
 SELECT direction, degree, count(*) AS pages,
     sum(count(*)) OVER (PARTITION BY direction ORDER BY degree DESC) / (SELECT count(*) FROM pages)
         AS share_at_least
-FROM (SELECT unnest(['in', 'out']) AS direction, unnest([in_degree, out_degree]) AS degree FROM pages)
-GROUP BY direction, degree"""
+FROM (
+    SELECT unnest(['in', 'out']) AS direction, unnest([in_degree, out_degree]) AS degree FROM pages
+) GROUP BY direction, degree"""

@@ -13,7 +13,7 @@ from linkloom.queries.dataset import Dataset
 from linkloom.queries.sql_parts import CRAWLS, INGESTED, distinct_links, listed_links
 from linkloom.reports import estimates
 from linkloom.sources.streams import Source
-from linkloom.streaming import freshness, monitors, referrers, rerank
+from linkloom.streaming import discoveries, monitors, referrers, rerank, stale_overwrites
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 
 _FETCHES = "(SELECT DISTINCT * FROM crawl_messages WHERE sent_at NOT NULL)"
@@ -23,7 +23,7 @@ def shard_progress_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each shard's position and redeliveries, from the shards' streams united into one."""
     data = Dataset(spark, folder)
     output = _catch_up(data, monitors.track_shards, data.shard_folders())
-    return monitors.SHARD_PROGRESS.read(spark, output)
+    return monitors.read_shards(spark, output)
 
 
 SHARD_PROGRESS_SQL = """
@@ -35,7 +35,7 @@ FROM (SELECT *, count(*) AS copies FROM crawl_messages GROUP BY ALL) GROUP BY sh
 
 def ingest_health_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest by the hour: volume, invalid messages, late messages, pages and links."""
-    return monitors.HOURLY_HEALTH.read(spark, _catch_up(Dataset(spark, folder), monitors.track_health))
+    return monitors.read_health(spark, _catch_up(Dataset(spark, folder), monitors.track_health))
 
 
 HOURLY_HEALTH_SQL = f"""WITH {CRAWLS}
@@ -48,7 +48,7 @@ FROM verdicts v LEFT JOIN crawls USING (seq) GROUP BY hour_start"""
 
 def host_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The minutes in which the crawler fetched from one site at least five times."""
-    return monitors.BURSTS.read(spark, _catch_up(Dataset(spark, folder), monitors.track_bursts))
+    return monitors.read_bursts(spark, _catch_up(Dataset(spark, folder), monitors.track_bursts))
 
 
 BURSTS_SQL = f"""
@@ -77,8 +77,8 @@ FROM (
 
 def discovery_to_crawl_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each newly seen link with the crawl that followed it within a week, if any."""
-    output = _catch_up(Dataset(spark, folder), freshness.track_discoveries)
-    return freshness.read_discoveries(spark, output)
+    output = _catch_up(Dataset(spark, folder), discoveries.track_discoveries)
+    return discoveries.read_discoveries(spark, output)
 
 
 DISCOVERIES_SQL = f"""WITH {CRAWLS}
@@ -94,8 +94,8 @@ GROUP BY link, discovered_at"""
 
 def stale_overwrites_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Late messages that overwrote a fresher crawl of the same page."""
-    output = _catch_up(Dataset(spark, folder), freshness.track_stale_overwrites)
-    return freshness.read_stale_overwrites(spark, output)
+    output = _catch_up(Dataset(spark, folder), stale_overwrites.track_stale_overwrites)
+    return stale_overwrites.read_stale_overwrites(spark, output)
 
 
 STALE_OVERWRITES_SQL = f"""WITH {CRAWLS}
@@ -112,7 +112,8 @@ def inlink_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REFERRER_COUNTS_SQL = f"""WITH {INGESTED}
-SELECT child AS id, count(*) FILTER (old) AS referrers_before, count(*) FILTER (NOT old) AS referrers_now
+SELECT child AS id, count(*) FILTER (old) AS referrers_before,
+    count(*) FILTER (NOT old) AS referrers_now
 FROM (
     SELECT *, true AS old FROM {distinct_links(listed_links("document_store"))}
     UNION ALL SELECT *, false FROM {distinct_links(listed_links("ingested"))}

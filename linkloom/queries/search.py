@@ -48,8 +48,8 @@ BEST_PAGES_PER_TERM_SQL = r"""
 SELECT term, count(*) AS pages, list(id ORDER BY coalesce(pagerank, 0) DESC, id)[:10] AS top_ids
 FROM (
     SELECT DISTINCT id, pagerank, unnest(regexp_extract_all(lower(regexp_replace(
-        replace(title, 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g')),
-        '[\p{L}\p{M}\p{N}]+')) AS term
+        replace(title, 'İ', 'i' || chr(775)),
+        '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g')), '[\p{L}\p{M}\p{N}]+')) AS term
     FROM document_store WHERE url NOT NULL
 ) GROUP BY term"""
 
@@ -75,7 +75,8 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 COCITED_PAGES_SQL = f"""
 WITH cited AS (FROM {distinct_links(listed_links("document_store"))} WHERE father <> child)
-SELECT a.child AS id, row_number() OVER (PARTITION BY a.child ORDER BY count(*) DESC, b.child) AS place,
+SELECT a.child AS id,
+    row_number() OVER (PARTITION BY a.child ORDER BY count(*) DESC, b.child) AS place,
     b.child AS related_id, count(*) AS shared_referrers
 FROM cited a JOIN cited b USING (father) WHERE a.child <> b.child
 GROUP BY a.child, b.child HAVING count(*) > 1 QUALIFY place <= 5"""
@@ -106,7 +107,8 @@ def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SITE_LINKS_SQL = f"""WITH {_CROSS_SITE_LINKS}
-SELECT father AS from_host, child AS to_host, count(*) AS links, count(DISTINCT page) AS linking_pages,
+SELECT father AS from_host, child AS to_host, count(*) AS links,
+    count(DISTINCT page) AS linking_pages,
     (SELECT count(*) FROM crossing b WHERE b.father = a.child AND b.child = a.father) AS links_back
 FROM crossing a GROUP BY father, child"""
 

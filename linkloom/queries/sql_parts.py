@@ -101,13 +101,15 @@ def distinct_links(table: str) -> str:
 
 def listed_links(documents: str) -> str:
     """A subquery of the links in some documents' child lists."""
-    return f"(FROM (SELECT id AS father, unnest(children) AS child FROM {documents}) WHERE child NOT NULL)"
+    entries = f"SELECT id AS father, unnest(children) AS child FROM {documents}"
+    return f"(FROM ({entries}) WHERE child NOT NULL)"
 
 
 # ``links`` and ``pages`` are the link table's graph; ``neighbours`` ignores direction.
 GRAPH = f"""
 links AS MATERIALIZED (
-    SELECT *, 1 / count(*) OVER (PARTITION BY father) AS share FROM {distinct_links("relationships")}
+    SELECT *, 1 / count(*) OVER (PARTITION BY father) AS share
+    FROM {distinct_links("relationships")}
 ),
 pages AS MATERIALIZED (
     SELECT id, count(*) FILTER (outgoing) AS out_degree, count(*) FILTER (NOT outgoing) AS in_degree
@@ -137,6 +139,7 @@ def converged(name: str, links: str) -> str:
         FROM {name}_steps LEFT JOIN received USING (id) WHERE EXISTS (FROM received))
 ),
 {name} AS (
-    SELECT id, max_by(pagerank, step) AS new_rank, id IN (SELECT father FROM {name}_links) AS is_father
+    SELECT id, max_by(pagerank, step) AS new_rank,
+        id IN (SELECT father FROM {name}_links) AS is_father
     FROM {name}_steps GROUP BY id
 )"""

@@ -24,7 +24,8 @@ def upsert_rank_updates(spark: SparkSession, folder: str) -> DataFrame:
 UPDATED_STORE_SQL = """
 SELECT * EXCLUDE (pagerank, new_rank), coalesce(new_rank, pagerank) AS pagerank
 FROM document_store FULL JOIN (
-    SELECT id, max_by(pagerank, update_seq) AS new_rank FROM rank_updates WHERE pagerank > 0 GROUP BY id
+    SELECT id, max_by(pagerank, update_seq) AS new_rank
+    FROM rank_updates WHERE pagerank > 0 GROUP BY id
 ) USING (id)"""
 
 
@@ -60,7 +61,8 @@ SELECT id, 'stub' AS problem, url FROM document_store WHERE url IS NULL
 UNION ALL SELECT id, 'id_mismatch', url FROM document_store WHERE id <> md5(url)
 UNION ALL SELECT id, 'missing_field', url FROM document_store WHERE url NOT NULL AND (title IS NULL
     OR summary IS NULL OR document_type IS NULL OR document_text IS NULL OR children IS NULL)
-UNION ALL SELECT id, 'null_child', url FROM document_store WHERE list_count(children) < len(children)
+UNION ALL SELECT id, 'null_child', url FROM document_store
+    WHERE list_count(children) < len(children)
 UNION ALL SELECT id, 'unranked', url FROM document_store WHERE (pagerank > 0) IS NOT TRUE"""
 
 
@@ -91,8 +93,8 @@ def orphan_and_dead_end_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 ORPHANS_AND_DEAD_ENDS_SQL = f"""
 WITH cited AS (FROM {distinct_links(listed_links("document_store"))} WHERE father <> child)
-SELECT *, CASE WHEN in_links > 0 THEN 'dead_end' WHEN out_links > 0 THEN 'orphan' ELSE 'isolated' END
-    AS kind
+SELECT *, CASE WHEN in_links > 0 THEN 'dead_end' WHEN out_links > 0 THEN 'orphan'
+    ELSE 'isolated' END AS kind
 FROM (
     SELECT id, url, (SELECT count(*) FROM cited WHERE child = id) AS in_links,
         (SELECT count(*) FROM cited WHERE father = id) AS out_links
@@ -122,8 +124,9 @@ SELECT id, max_by(pagerank, update_seq) FILTER (age = 2) AS old_rank,
     CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
         WHEN new_rank > old_rank THEN 'up' WHEN new_rank < old_rank THEN 'down' ELSE 'same' END
         AS movement
-FROM (SELECT *, dense_rank() OVER (ORDER BY run_at DESC) AS age FROM rank_updates WHERE pagerank > 0)
-WHERE age <= 2 GROUP BY id"""
+FROM (
+    SELECT *, dense_rank() OVER (ORDER BY run_at DESC) AS age FROM rank_updates WHERE pagerank > 0
+) WHERE age <= 2 GROUP BY id"""
 
 
 def rank_residuals(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,9 @@ def frontier(messages: DataFrame, documents: DataFrame) -> DataFrame:
         current.join(documents.select("id", "pagerank"), page_id("url") == F.col("id"), "left")
         .select(F.explode(F.array_distinct(F.filter("urls", is_web_url))).alias("url"), "pagerank")
         .groupBy("url")
-        .agg(F.count("*").alias("referrers"), F.sum(F.zeroifnull("pagerank")).alias("referrer_rank"))
+        .agg(
+            F.count("*").alias("referrers"),
+            F.sum(F.zeroifnull("pagerank")).alias("referrer_rank"),
+        )
         .join(known.distinct(), "url", "left_anti")
     )

@@ -67,7 +67,9 @@ def dominant_targets(links: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def rank_quantiles(documents: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def rank_quantiles(
+    documents: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """The stored ``pagerank`` at each ``percent`` of a media type's ranked ``pages``."""
     fractions = [percent / 100 for percent in percents]
     by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), "quantiles")
@@ -97,7 +99,10 @@ def urls_seen(messages: DataFrame) -> DataFrame:
         once_per_seq(crawls)
         .select("crawl_date", F.posexplode_outer("hashes").alias("index", "hash"))
         .groupBy("crawl_date")
-        .agg(F.count_if(F.zeroifnull("index") == 0).alias("messages"), _sketch("hash").alias("urls"))
+        .agg(
+            F.count_if(F.zeroifnull("index") == 0).alias("messages"),
+            _sketch("hash").alias("urls"),
+        )
     )
     so_far = Window.orderBy(F.unix_date("crawl_date"))
     week = so_far.rangeBetween(-6, 0)

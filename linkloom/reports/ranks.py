@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,15 +84,14 @@ def residuals(documents: DataFrame, tolerated_drift: float = 0.1) -> DataFrame:
     )
 
 
-def side_by_side(**rankings: DataFrame) -> DataFrame:
+def side_by_side(rankings: Mapping[str, DataFrame]) -> DataFrame:
     """One column per named ranking, and the ``max_ratio`` between a page's ranks."""
-    columns = [ranks.select("id", F.col("pagerank").alias(name)) for name, ranks in rankings.items()]
-    stacked = columns[0]
-    for column in columns[1:]:
-        stacked = stacked.unionByName(column, allowMissingColumns=True)
+    named = (rows.withColumn("ranking", F.lit(name)) for name, rows in rankings.items())
+    own_rank = {name: F.when(F.col("ranking") == name, F.col("pagerank")) for name in rankings}
     ranks = F.array(*rankings)
     return (
-        stacked.groupBy("id")
-        .agg(*(F.max(name).alias(name) for name in rankings))
+        reduce(DataFrame.union, (rows.select("id", "ranking", "pagerank") for rows in named))
+        .groupBy("id")
+        .agg(*(F.max(rank).alias(name) for name, rank in own_rank.items()))
         .withColumn("max_ratio", F.array_max(ranks) / F.array_min(ranks))
     )

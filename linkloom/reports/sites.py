@@ -43,15 +43,16 @@ def site_summaries(documents: DataFrame) -> DataFrame:
 def site_links(links: DataFrame, documents: DataFrame) -> DataFrame:
     """The links from one host to another, with the ``links_back`` that expose an exchange."""
     between = materialize(links_between_hosts(links, documents))
-    reverse = between.select("to_host", "from_host", "links").toDF("from_host", "to_host", "links_back")
-    return between.join(reverse, ["from_host", "to_host"], "left").fillna({"links_back": 0})
+    hosts = ["from_host", "to_host"]
+    reverse = between.select(*reversed(hosts), "links").toDF(*hosts, "links_back")
+    return between.join(reverse, hosts, "left").fillna({"links_back": 0})
 
 
 def site_ranks(links: DataFrame, documents: DataFrame) -> DataFrame:
     """Each host's ``pagerank`` by the links between hosts; a site's own links earn it nothing."""
     between = links_between_hosts(links, documents).withColumnsRenamed(
-        {"from_host": "father", "to_host": "child"}
+        {"from_host": "father", "to_host": "child", "links": "copies"}
     )
-    return converged_ranks(LinkGraph.from_weights(between, "links")).select(
+    return converged_ranks(LinkGraph.from_copies(between)).select(
         F.col("id").alias("host"), "pagerank", F.col("in_degree").alias("referring_hosts")
     )

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import contextvars
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str = "linkloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and the like come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -23,8 +33,8 @@ def is_local(spark: SparkSession) -> bool:
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the SQL settings of ``spark`` plus ``settings``.
 
-    Loops and streams need settings of their own. Changing them on the caller's session would
-    affect whatever else runs on it at the same time.
+    Loops need settings of their own. Changing them on the caller's session would affect whatever
+    else runs on it at the same time.
     """
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
@@ -42,3 +52,13 @@ def rebind(rows: DataFrame, spark: SparkSession) -> DataFrame:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def concurrently[T](spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent jobs at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {
+            name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
+        }
+    return {name: future.result() for name, future in running.items()}

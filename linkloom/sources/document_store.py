@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.sources import files
 from linkloom.sources.schemas import CONTENT_COLUMNS, DOCUMENT_COLUMNS, DOCUMENTS, no_rows
+from linkloom.sources.scratch import save
 from linkloom.sources.versioned import Batch, Version, VersionedTable
 
 _STORED = (
@@ -116,14 +117,19 @@ class DocumentStore:
             .drop("stored"),
         )
 
-    def replace_with_ranks(self, ranks: DataFrame) -> None:
-        """Replace whole rows by ``id`` and ``pagerank`` alone, which erases their content."""
-        stubs = ranks.select("id", "pagerank")
-        self._rewrite(
-            lambda rows: rows.join(stubs, "id", "left_anti").unionByName(
-                stubs, allowMissingColumns=True
-            )
-        )
+    def replace_with_ranks(self, ranks: DataFrame) -> int:
+        """Replace or insert whole rows of just ``id`` and ``pagerank``. Returns the pages written.
+
+        This erases their content, so the store is rewritten without it.
+        """
+        stubs = save(ranks.select("id", "pagerank"))
+
+        def swap_in(rows: DataFrame) -> DataFrame:
+            others = rows.join(stubs.rows, "id", "left_anti")
+            return others.unionByName(stubs.rows, allowMissingColumns=True)
+
+        self._rewrite(swap_in)
+        return stubs.count
 
     def delete(self, ids: DataFrame) -> int:
         """Remove the documents with these ids. Returns the number that remain."""
@@ -159,7 +165,10 @@ class DocumentStore:
             (-written_at).alias("seniority"),
         )
         return records.select(
-            "id", *CONTENT_COLUMNS, written_at.alias("rank_reset_at"), version.alias("content_version")
+            "id",
+            *CONTENT_COLUMNS,
+            written_at.alias("rank_reset_at"),
+            version.alias("content_version"),
         )
 
     def _rank_writes(self, ranks: DataFrame) -> DataFrame:

@@ -8,14 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linkloom.settings import BYTES_PER_BATCH
 from linkloom.sources import files
 
 Source = str | DataFrame | Sequence[str | DataFrame]
 
-# A backlog is worked off in micro-batches of at most this size per landing folder.
-BATCH_BYTES_SETTING = "spark.linkloom.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 8 * 2**30
-
 
 def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """One stream with the columns of ``schema``; several sources, such as shards, are united.
@@ -30,5 +27,5 @@ def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
         # Spark's file source takes a folder or a pattern, so one file is named by a pattern.
         folder, _, name = files.qualified(spark, source).rpartition("/")
         source = f"{folder}/{{{name}}}"
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.of(spark)).parquet(source)

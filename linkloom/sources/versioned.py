@@ -112,7 +112,7 @@ class VersionedTable:
         Returns false, and does nothing, if the table exists.
         """
         first = Version(1, base and files.qualified(self.spark, base), properties=properties)
-        return files.publish_json(self.spark, self._version_file(1), dataclasses.asdict(first))
+        return self._publish(first)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows, unless ``batch`` has been written before. Returns the number added."""
@@ -137,12 +137,6 @@ class VersionedTable:
         self._commit(base=folder.name, dropped=replaced.folders, batch=batch)
         return count
 
-    def unused_folders(self) -> list[str]:
-        """Folders outside the current version. They can go once no running job uses them."""
-        present = files.names_in(self.spark, f"{self.path}/data")
-        used = set(self.current().folders)
-        return [self.locate(name) for name in present if name not in used]
-
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 
@@ -168,10 +162,16 @@ class VersionedTable:
                 appended=kept | (added or {}),
                 batches=old.batches | ({batch.stream: batch.number} if batch else {}),
             )
-            if files.publish_json(self.spark, self._version_file(new.number), dataclasses.asdict(new)):
-                self._known = new
+            if self._publish(new):
                 return
 
+    def _publish(self, version: Version) -> bool:
+        """Make this the current version, unless another writer has taken its number."""
+        file = self._version_file(version.number)
+        if published := files.publish_json(self.spark, file, dataclasses.asdict(version)):
+            self._known = version
+        return published
+
     def _merge_small_folders(self, generation: int = 0) -> None:
         peers = [name for name, age in self.current().appended.items() if age == generation]
         if len(peers) < MERGE_FAN_IN:
@@ -182,3 +182,24 @@ class VersionedTable:
         except ConcurrentRewrite:
             folder.remove()
         self._merge_small_folders(generation + 1)
+
+
+def read_result(spark: SparkSession, location: str) -> DataFrame:
+    """A table that a job replaces whole, such as all pages' ranks or the version history."""
+    table = VersionedTable(spark, location)
+    if table.current().appended:
+        raise ValueError(f"{location} has appended rows, which only its own reader can merge")
+    return table.read()
+
+
+def list_unused(spark: SparkSession, location: str) -> list[str]:
+    """The folders that a store or result table no longer uses.
+
+    The library never deletes them. They can go once no job that began before now is running.
+    """
+    table = VersionedTable(spark, location)
+    present = files.names_in(spark, f"{table.path}/data")
+    version = table.current()
+    if not version.number:
+        raise FileNotFoundError(f"no table has been written to {location}")
+    return [table.locate(name) for name in present if name not in version.folders]

@@ -20,16 +20,17 @@ from linkloom.streaming.runner import EVERY_TWO_SECONDS, ResultTable
 LATE_AFTER = timedelta(minutes=10)
 VISIT_GAP = timedelta(minutes=30)
 
-SHARD_PROGRESS = ResultTable(
+_SHARD_PROGRESS = ResultTable(
     "shard string, deliveries bigint, messages bigint, payload_bytes bigint, last_seq bigint, "
     "last_arrived_at timestamp",
     key=["shard"],
 )
-HOURLY_HEALTH = ResultTable(
-    "hour_start timestamp, messages bigint, invalid bigint, late bigint, pages bigint, links bigint",
+_HOURLY_HEALTH = ResultTable(
+    "hour_start timestamp, messages bigint, invalid bigint, late bigint, pages bigint, "
+    "links bigint",
     key=["hour_start"],
 )
-BURSTS = ResultTable(
+_BURSTS = ResultTable(
     "routing_key string, window_start timestamp, messages bigint",
     key=["routing_key", "window_start"],
 )
@@ -41,14 +42,19 @@ _VISIT_PIECES = ResultTable(
 
 
 def track_shards(
-    spark: SparkSession, source: Source, output: str, progress: str, trigger: str = EVERY_TWO_SECONDS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    progress: str,
+    trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
     """Keep each shard's position, and its deliveries beside its distinct messages."""
     deliveries = open_stream(spark, source, CRAWL_MESSAGES).select(
         "shard", "seq", "arrived_at", F.length("payload").alias("bytes")
     )
     # Every delivery counts as a row without seq, and the first of each message once more in full.
-    rows = once_per_seq(deliveries).unionByName(deliveries.select("shard"), allowMissingColumns=True)
+    messages = once_per_seq(deliveries)
+    rows = messages.unionByName(deliveries.select("shard"), allowMissingColumns=True)
     totals = rows.groupBy("shard").agg(
         F.count_if(F.isnull("seq")).alias("deliveries"),
         F.count("seq").alias("messages"),
@@ -56,11 +62,20 @@ def track_shards(
         F.max("seq").alias("last_seq"),
         F.max_by("arrived_at", "seq").alias("last_arrived_at"),
     )
-    return SHARD_PROGRESS.keep_current(totals, output, progress, trigger)
+    return _SHARD_PROGRESS.keep_current(totals, output, progress, trigger)
+
+
+def read_shards(spark: SparkSession, output: str) -> DataFrame:
+    """Each shard's figures as of the last finished batch of `track_shards`."""
+    return _SHARD_PROGRESS.read(spark, output)
 
 
 def track_health(
-    spark: SparkSession, source: Source, output: str, progress: str, trigger: str = EVERY_TWO_SECONDS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    progress: str,
+    trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
     """Keep, per hour of arrival, the messages, the invalid and late ones, the pages and links."""
     messages = decode(open_stream(spark, source, CRAWL_MESSAGES))
@@ -87,7 +102,12 @@ def track_health(
             F.zeroifnull(F.sum(F.when(is_message, F.col("links")))).alias("links"),
         )
     )
-    return HOURLY_HEALTH.keep_current(totals, output, progress, trigger)
+    return _HOURLY_HEALTH.keep_current(totals, output, progress, trigger)
+
+
+def read_health(spark: SparkSession, output: str) -> DataFrame:
+    """Each hour's figures as of the last finished batch of `track_health`."""
+    return _HOURLY_HEALTH.read(spark, output)
 
 
 def track_bursts(
@@ -106,11 +126,20 @@ def track_bursts(
         .where(F.col("messages") >= min_messages)
         .select("routing_key", F.col("window.start").alias("window_start"), "messages")
     )
-    return BURSTS.keep_current(bursts, output, progress, trigger)
+    return _BURSTS.keep_current(bursts, output, progress, trigger)
+
+
+def read_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The bursts that `track_bursts` has found so far."""
+    return _BURSTS.read(spark, output)
 
 
 def track_visits(
-    spark: SparkSession, source: Source, output: str, progress: str, trigger: str = EVERY_TWO_SECONDS
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    progress: str,
+    trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
     """Keep the crawler's visits to each site, to be read with `read_visits`.
 
@@ -150,4 +179,5 @@ def read_visits(spark: SparkSession, output: str) -> DataFrame:
 
 def _fetches(spark: SparkSession, source: Source) -> DataFrame:
     timed = open_stream(spark, source, CRAWL_MESSAGES).where(F.isnotnull("sent_at"))
-    return once_per_seq(timed.select("seq", "routing_key", "sent_at", F.length("payload").alias("bytes")))
+    size = F.length("payload").alias("bytes")
+    return once_per_seq(timed.select("seq", "routing_key", "sent_at", size))

@@ -18,6 +18,8 @@ from linkloom.sources.streams import Source, open_stream
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
 
+Chunks = Iterator[pd.DataFrame]
+
 _LISTS = "id string, seq bigint, cited array<string>"
 _COUNTS = "id string, referrers_before bigint, referrers_now bigint"
 
@@ -33,7 +35,7 @@ def track_referrers(
     progress: str,
     trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
-    """Keep referrer counts, from the store as it is at the first start; see `read_referrers`.
+    """Keep referrer counts, beginning with those of the store as it is at the first start.
 
     Spark's state holds each page's current links, filled by streaming the stored ones in once.
     A batch then writes only the differences that it makes and never reads the store.
@@ -54,7 +56,8 @@ def track_referrers(
         counts.append(_summed(_differences(replacements)), batch)
 
     crawled = document_records(valid_messages(open_stream(spark, source, CRAWL_MESSAGES)))
-    lists = open_stream(spark, [baseline.locate(baseline.current().base), _link_lists(crawled)], _LISTS)
+    stored_lists = baseline.locate(baseline.current().base)
+    lists = open_stream(spark, [stored_lists, _link_lists(crawled)], _LISTS)
     return start(_replacements(lists), count, progress, trigger)
 
 
@@ -70,11 +73,11 @@ def _link_lists(documents: DataFrame) -> DataFrame:
 def _replacements(lists: DataFrame) -> DataFrame:
     """A page's ``old`` and ``new`` list, as JSON, whenever a newer one than its last arrives."""
 
-    def newest_per_page(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def newest_per_page(chunks: Chunks) -> Chunks:
         for chunk in chunks:
             yield chunk.sort_values("seq").drop_duplicates("id", keep="last")
 
-    def replace(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def replace(_: tuple, chunks: Chunks, state: GroupState) -> Chunks:
         seq, new = max(offer for chunk in chunks for offer in zip(chunk["seq"], chunk["cited"]))
         last_seq, old = state.getOption or (None, "[]")
         if last_seq is None or seq > last_seq:

@@ -58,9 +58,9 @@ def start(
             frame.unpersist()
 
     when = {"availableNow": True} if trigger == UNTIL_CAUGHT_UP else {"processingTime": trigger}
-    writer = rows.writeStream.outputMode(output_mode).trigger(**when).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(output_mode).trigger(**when)
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", progress).start()
+        return writer.foreachBatch(on_batch).option("checkpointLocation", progress).start()
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class ResultTable:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open, for the moment in which a stream copies them."""
+    """Fill in the settings that the user left open, just while a starting stream copies them."""
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
