@@ -56,15 +56,16 @@ class Sequences:
             sliced.where(self._hot.contains(self._key))
             .groupBy(*piece)
             .agg(*(fn(value).alias(n) for n, fn, value in measures))
-            .select(*piece, before.alias("_before"))
+            .select(F.struct(*piece).alias("_piece"), before.alias("_before"))
         )
         earlier = _earlier(piece, self._order)
+        same_piece = [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece]
         return (
             sliced.withColumns({n: fn(value).over(earlier) for n, fn, value in measures})
-            .join(carried, piece, "left")
+            .join(carried, same_piece, "left")
             .withColumns({n: F.zeroifnull(n) + F.zeroifnull(f"_before.{n}") for n in sums})
             .withColumns({n: F.greatest(n, f"_before.{n}") for n in maxima})
-            .drop(_SLICE, "_before")
+            .drop(_SLICE, "_piece", "_before")
         )
 
     def _place_cuts(self, rows: DataFrame) -> list[float]:
