@@ -22,7 +22,7 @@ from linkloom.graph.link_graph import LinkGraph
 from linkloom.learning import link_suggestions, page_changes, rank_estimates, spam_hosts
 from linkloom.operators.links import child_lists
 from linkloom.plans import convergence, documents, end_to_end, links, ranking
-from linkloom.reports import crawls, estimates, quality, ranks, search, sites
+from linkloom.reports import crawls, estimates, quality, ranks, search, sites, what_if
 from linkloom.session import build_session
 from linkloom.sources import schemas
 from linkloom.sources.link_file import read_lines
@@ -37,6 +37,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     documents.compact_store,
     documents.backfill_store,
     documents.purge_spam,
+    documents.prune_stubs,
     list_unused,
     # Ingest
     ingest.ingest,
@@ -51,6 +52,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     links.count_links,
     links.compact_links,
     links.refresh_links,
+    links.repair_links,
     links.load_links,
     links.export_links,
     links.number_pages,
@@ -65,6 +67,8 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     ranking.compare_jobs,
     ranking.job_totals,
     convergence.trace_ranking,
+    convergence.read_trace,
+    convergence.read_traced_ranks,
     end_to_end.ingest_and_rank,
     end_to_end.rebuild_and_rank,
     read_result,
@@ -91,6 +95,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     search.best_pages_per_term,
     search.best_referrers,
     sites.site_summaries,
+    sites.site_rank_flows,
     sites.site_links,
     sites.site_ranks,
     crawls.frontier,
@@ -98,6 +103,8 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     ranks.percentiles,
     ranks.movers,
     ranks.residuals,
+    what_if.ranks_without_spam,
+    what_if.ranks_of_merged_variants,
     quality.document_problems,
     quality.url_variants,
     quality.orphans_and_dead_ends,

@@ -25,8 +25,8 @@ FIXED_ITERATIONS = 10
 
 
 def inflow(value: str) -> Column:
-    """In a step: the damped sum of the shares that a page receives; null if there are none."""
-    return DAMPING * F.sum(sent(F.col(value) * F.col("share")))
+    """In a step: the damped sum of the shares that a page receives."""
+    return DAMPING * F.coalesce(_shares_of(value), F.lit(0.0))
 
 
 def converged_ranks(graph: LinkGraph, tolerance: float = TOLERANCE) -> DataFrame:
@@ -39,7 +39,7 @@ def converged_ranks(graph: LinkGraph, tolerance: float = TOLERANCE) -> DataFrame
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
     sends = F.col("delta") > tolerance
-    received = F.zeroifnull(inflow("delta"))
+    received = inflow("delta")
     states = [graph.vertices.select("key", F.lit(RESET).alias("gain"), F.lit(RESET).alias("delta"))]
     with graph.along_links() as links:
         step = links.step(sends, gain=F.zeroifnull(own("gain")) + received, delta=received)
@@ -62,7 +62,7 @@ def fixed_ranks(graph: LinkGraph, iterations: int = FIXED_ITERATIONS) -> DataFra
     start = graph.vertices.where(F.col("out_degree") > 0).withColumn("pagerank", F.lit(1.0))
     ranked = F.isnotnull("pagerank")
     with graph.along_links() as links:
-        step = links.step(ranked, pagerank=RESET + inflow("pagerank"))
+        step = links.step(ranked, pagerank=RESET + DAMPING * _shares_of("pagerank"))
         state = links.repeat(start, step, iterations).rows
     return graph.with_ids(state.where(ranked))
 
@@ -87,12 +87,12 @@ def refined_ranks(graph: LinkGraph, guesses: DataFrame, accuracy: float) -> Data
     with graph.along_links() as links:
         measure = links.step(
             pagerank=own("pagerank"),
-            residual=RESET + F.zeroifnull(inflow("pagerank")) - own("pagerank"),
+            residual=RESET + inflow("pagerank") - own("pagerank"),
         )
         correct = links.step(
             too_far,
             pagerank=own("pagerank") + correction,
-            residual=own("residual") - correction + F.zeroifnull(inflow("residual")),
+            residual=own("residual") - correction + inflow("residual"),
         )
         state = links.settle(measure(start), correct, too_far)
     rank = F.col("pagerank") + F.col("residual")
@@ -104,3 +104,8 @@ def with_scaled_rank(ranks: DataFrame) -> DataFrame:
     saved = save(ranks, total=F.sum("pagerank"))
     scaled = F.col("pagerank") * saved.count / F.lit(saved.figures["total"]).cast("double")
     return saved.rows.withColumn("scaled_rank", scaled)
+
+
+def _shares_of(value: str) -> Column:
+    """In a step: the sum of the shares that a page receives; null if there are none."""
+    return F.sum(sent(F.col(value) * F.col("share")))

@@ -30,6 +30,7 @@ _LOOP_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # A chain of steps is cheap to plan, and all its steps share one generated class.
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.selfJoinAutoResolveAmbiguity": "false",
     "spark.sql.execution.usePartitionEvaluator": "true",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -69,14 +70,16 @@ class Propagation:
         settings = _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
         self._session = sibling_session(self._caller, settings)
         self._hubs = HotKeys.find(edges, "src", largest, task_rows=edge_count // partitions)
-        self._join_keys = ["key", SALT] if self._hubs else ["key"]
 
-        home = keys.select("key", F.col("key").alias("dst"), F.lit(True).alias("home"))
-        away = edges.withColumnRenamed("src", "key").withColumn("home", F.lit(False))
+        home = keys.selectExpr("key AS src", "key AS dst", "true AS home")
+        away = edges.withColumn("home", F.lit(False))
         routes = rebind(away.unionByName(home, allowMissingColumns=True), self._session)
+        layout, self._is_sender = ["src"], F.col("key") == F.col("src")
         if self._hubs:
-            routes = self._hubs.spread(routes, "key")
-        self._routes = routes.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys)
+            routes = self._hubs.spread(routes, "src").withColumnRenamed(SALT, "piece")
+            layout.append("piece")
+            self._is_sender &= F.col(SALT) == F.col("piece")
+        self._routes = routes.repartition(*layout).sortWithinPartitions(*layout)
 
     def __enter__(self) -> Self:
         self._routes.persist()
@@ -85,13 +88,14 @@ class Propagation:
     def __exit__(self, *error: object) -> None:
         self._routes.unpersist()
 
-    def deliveries(self, state: DataFrame) -> DataFrame:
-        """Each state row joined to its page's links, the home link included."""
+    def deliveries(self, state: DataFrame, in_use: Column | None = None) -> DataFrame:
+        """Each state row joined to its page's links, or to those that are ``in_use``."""
         if state.sparkSession is not self._session:
             state = rebind(state, self._session)
         if self._hubs:
             state = self._hubs.replicate(state, "key")
-        return self._routes.join(state, self._join_keys)
+        condition = self._is_sender if in_use is None else self._is_sender & in_use
+        return self._routes.join(state, condition)
 
     def step(self, senders: Column | None = None, **columns: Column) -> Step:
         """A step whose new state has these columns, which aggregate `own` and `sent` values.
@@ -102,12 +106,7 @@ class Propagation:
         target = F.col("dst").alias("key")
         aggregates = [column.alias(name) for name, column in columns.items()]
         in_use = None if senders is None else F.col("home") | senders
-
-        def advance(state: DataFrame) -> DataFrame:
-            rows = self.deliveries(state)
-            return (rows if in_use is None else rows.where(in_use)).groupBy(target).agg(*aggregates)
-
-        return advance
+        return lambda state: self.deliveries(state, in_use).groupBy(target).agg(*aggregates)
 
     def repeat(self, state: DataFrame, step: Step, times: int, **figures: Column) -> Saved:
         """The saved state after so many steps, with the given aggregates over it."""

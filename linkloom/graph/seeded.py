@@ -81,6 +81,6 @@ def _diffuse(
     columns = {}
     for name in names:
         columns[f"{name}_base"] = own(f"{name}_base")
-        columns[name] = RESET * F.zeroifnull(own(f"{name}_base")) + F.zeroifnull(inflow(name))
+        columns[name] = RESET * F.zeroifnull(own(f"{name}_base")) + inflow(name)
     start = bases.select("key", *names, *(F.col(name).alias(f"{name}_base") for name in names))
     return links.repeat(start, links.step(**columns), iterations).rows

@@ -1,8 +1,13 @@
-"""A converging rank run that logs every iteration and can be stopped and resumed."""
+"""A converging rank run that logs every iteration and can be stopped and resumed.
+
+The run's folder holds the graph that it began with, the newest state, and one small log file per
+iteration. An iteration counts as finished once its log file names the state that it wrote.
+"""
 
 from __future__ import annotations
 
-import itertools
+import math
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +21,8 @@ from linkloom.sources.link_table import LinkTable
 from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import scratch_scope, write_measured
 
-TRACE = "round_no bigint, senders bigint, links_used bigint, max_delta double, total_rank double"
+_TRACE = "round_no bigint, senders bigint, links_used bigint, max_delta double, total_rank double"
+_STATE = "key bigint, out_degree bigint, pagerank double, delta double"
 
 
 def trace_ranking(
@@ -31,13 +37,14 @@ def trace_ranking(
     If ``run`` holds an unfinished run, that one continues, with the links and the tolerance it
     began with. ``pause_after`` ends this call after so many further iterations.
     """
-    graph, tolerance = _begin_or_reopen(spark, table, run, tolerance)
-    done = len(files.names_in(spark, f"{run}/log"))
-    state = graph.vertices.withColumns({"pagerank": F.lit(RESET), "delta": F.lit(RESET)})
-    waiting = graph.edge_count if RESET > tolerance else 0
-    if done:
-        last = files.read_json(spark, _log_entry(run, done))
-        state, waiting = spark.read.parquet(f"{run}/{last['state']}"), last["waiting"]
+    if not files.exists(spark, f"{run}/run.json"):
+        _begin(spark, table, run, tolerance)
+    graph, tolerance = _reopen(spark, run)
+    entry = _last_entry(spark, run) or {
+        "round_no": 0,
+        "waiting": graph.vertex_count if RESET > tolerance else 0,
+    }
+    pause_at = math.inf if pause_after is None else entry["round_no"] + pause_after
 
     sends = (F.col("delta") > tolerance) & (F.col("out_degree") > 0)
     figures = {
@@ -47,51 +54,61 @@ def trace_ranking(
         "total_rank": F.sum("pagerank"),
         "waiting": F.count_if(sends),
     }
-    superseded = None
     with graph.along_links() as links:
         step = links.step(
             sends,
-            pagerank=own("pagerank") + F.zeroifnull(inflow("delta")),
-            delta=F.zeroifnull(inflow("delta")),
             out_degree=own("out_degree"),
+            pagerank=own("pagerank") + inflow("delta"),
+            delta=inflow("delta"),
             links_used=own(F.when(sends, F.col("out_degree"))),
         )
-        for number in itertools.islice(itertools.count(done + 1), pause_after):
-            if not waiting:
-                break
-            folder, following = files.OwnFolder(spark, run, "state"), step(state)
-            entry = {"round_no": number, **write_measured(following, folder.path, **figures)}
-            entry["state"] = folder.name
-            if not files.publish_json(spark, _log_entry(run, number), entry):
+        folder = None
+        while entry["waiting"] and entry["round_no"] < pause_at:
+            superseded, folder = folder, files.OwnFolder(spark, run, "state")
+            measured = write_measured(step(_state_after(entry, graph, run)), folder.path, **figures)
+            entry = {"round_no": entry["round_no"] + 1, "state": folder.name, **measured}
+            if not files.publish_json(spark, f"{run}/log/{entry['round_no']:06d}.json", entry):
                 raise RuntimeError(f"another job is working on the run at {run}")
             report("trace_ranking", **entry)
             if superseded:
                 superseded.remove()
-            state = following.sparkSession.read.schema(following.schema).parquet(folder.path)
-            superseded, waiting = folder, entry["waiting"]
     return read_trace(spark, run)
 
 
 def read_trace(spark: SparkSession, run: str) -> DataFrame:
-    """One row per finished iteration. It can be read while the run goes on."""
+    """One row per finished iteration of a traced run. It can be read while the run goes on."""
     if not files.names_in(spark, f"{run}/log"):
-        return no_rows(spark, TRACE)
-    return spark.read.schema(TRACE).json(f"{run}/log")
+        return no_rows(spark, _TRACE)
+    return spark.read.schema(_TRACE).json(f"{run}/log")
+
+
+def read_traced_ranks(spark: SparkSession, run: str) -> DataFrame:
+    """Every page's ``id`` and ``pagerank`` in a traced run that has paused or ended."""
+    graph, _ = _reopen(spark, run)
+    state = _state_after(_last_entry(spark, run), graph, run)
+    return graph.with_ids(state.select("key", "pagerank")).select("id", "pagerank")
 
 
-def _begin_or_reopen(
-    spark: SparkSession, table: str, run: str, tolerance: float
-) -> tuple[LinkGraph, float]:
+def _begin(spark: SparkSession, table: str, run: str, tolerance: float) -> None:
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
-    if not files.exists(spark, f"{run}/run.json"):
-        folder = files.OwnFolder(spark, run, "graph")
-        with scratch_scope(spark):
-            LinkGraph.from_links(LinkTable(spark, table).read()).write(folder.path)
-        files.publish_json(spark, f"{run}/run.json", {"graph": folder.name, "tolerance": tolerance})
+    folder = files.OwnFolder(spark, run, "graph")
+    with scratch_scope(spark):
+        LinkGraph.from_links(LinkTable(spark, table).read()).write(folder.path)
+    files.publish_json(spark, f"{run}/run.json", {"graph": folder.name, "tolerance": tolerance})
+
+
+def _reopen(spark: SparkSession, run: str) -> tuple[LinkGraph, float]:
     begun = files.read_json(spark, f"{run}/run.json")
     return LinkGraph.read(spark, f"{run}/{begun['graph']}"), begun["tolerance"]
 
 
-def _log_entry(run: str, number: int) -> str:
-    return f"{run}/log/{number:06d}.json"
+def _last_entry(spark: SparkSession, run: str) -> dict[str, Any]:
+    names = files.names_in(spark, f"{run}/log")
+    return files.read_json(spark, f"{run}/log/{names[-1]}") if names else {}
+
+
+def _state_after(entry: dict[str, Any], graph: LinkGraph, run: str) -> DataFrame:
+    if "state" not in entry:
+        return graph.vertices.withColumns({"pagerank": F.lit(RESET), "delta": F.lit(RESET)})
+    return graph.vertices.sparkSession.read.schema(_STATE).parquet(f"{run}/{entry['state']}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.figures import Figures, report
 from linkloom.functions.text import fingerprint
 from linkloom.operators.hosts import pages_labelled
-from linkloom.operators.links import ENDS
+from linkloom.operators.links import ENDS, document_links
 from linkloom.operators.messages import (
     check,
     document_records,
@@ -112,5 +112,22 @@ def purge_spam(spark: SparkSession, host_labels: str, store: str, table: str) ->
     return report("purge_spam", deleted_documents=spam.count)
 
 
+def prune_stubs(spark: SparkSession, store: str, table: str) -> Figures:
+    """Delete the stubs that no link in the table or in a child list leads to or from.
+
+    Ranking jobs insert a stub for any token that they rank, even the header of a link file, and
+    nothing else ever removes one.
+    """
+    target = DocumentStore(spark, store)
+    documents = target.read()
+    links = LinkTable(spark, table).read().unionByName(document_links(documents))
+    linked = links.select(F.explode(F.array(*ENDS)).alias("id")).distinct()
+    with scratch_scope(spark):
+        unlinked = save(documents.where(F.isnull("url")).select("id").join(linked, "id", "anti"))
+        if unlinked.count:
+            target.delete(unlinked.rows)
+    return report("prune_stubs", deleted_stubs=unlinked.count)
+
+
 def _archive(spark: SparkSession, messages: str) -> DataFrame:
     return spark.read.schema(CRAWL_MESSAGES).parquet(messages)

@@ -65,6 +65,20 @@ SELECT father, child, count(*), false FROM relationships ANTI JOIN crawls ON fat
 WHERE father NOT NULL AND child NOT NULL GROUP BY ALL"""
 
 
+def repair_link_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after it was brought in line with every child list that the store has."""
+    data = Dataset(spark, folder)
+    table = data.working_link_table()
+    links.repair_links(spark, data.working_store().path, table.name)
+    return table.read()
+
+
+REPAIRED_LINKS_SQL = f"""FROM {listed_links("document_store")}
+UNION ALL
+FROM relationships ANTI JOIN document_store ON father = id AND children NOT NULL
+WHERE father NOT NULL AND child NOT NULL"""
+
+
 def load_link_file(spark: SparkSession, folder: str) -> DataFrame:
     """Each different line of the link file, and what loading it into a link table made of it."""
     data = Dataset(spark, folder)

@@ -100,6 +100,27 @@ SELECT host, count(*) AS pages, count(*) FILTER (pagerank > 0) AS ranked_pages,
 FROM hosted GROUP BY host"""
 
 
+def host_rank_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of its rank each site keeps, gives away or loses, and how much it receives."""
+    return sites.site_rank_flows(Dataset(spark, folder).read("document_store"))
+
+
+SITE_RANK_FLOWS_SQL = f"""WITH {HOSTED},
+shares AS (
+    SELECT f.host AS origin, c.host AS target,
+        greatest(f.pagerank, 0) / list_count(f.children) AS share
+    FROM {listed_links("hosted")} JOIN hosted f ON father = f.id LEFT JOIN hosted c ON child = c.id
+)
+SELECT host,
+    (SELECT coalesce(sum(share), 0) FROM shares WHERE origin = host AND target = origin) AS kept,
+    (SELECT coalesce(sum(share), 0) FROM shares WHERE origin = host AND target <> origin) AS given,
+    (SELECT coalesce(sum(share), 0) FROM shares WHERE origin = host AND target IS NULL) AS lost,
+    sum(if(list_count(children) > 0, 0, greatest(pagerank, 0))) AS stranded,
+    (SELECT coalesce(sum(share), 0) FROM shares WHERE target = host AND target <> origin)
+        AS received
+FROM hosted GROUP BY host"""
+
+
 def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Page links rolled up to links between sites, with the links that come back."""
     data = Dataset(spark, folder)

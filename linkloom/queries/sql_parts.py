@@ -93,6 +93,20 @@ hosted AS (
     FROM document_store WHERE host <> ''
 )"""
 
+# ``spellings`` has the documents with a url, and its canonical form.
+SPELLINGS = """
+spellings AS (
+    SELECT id, coalesce(pagerank, 0) AS rank,
+        rtrim(lower(host) || address[len(host) + 1:] || if(query <> '', '?' || query, ''), '/')
+            AS canonical_url
+    FROM (
+        SELECT *, regexp_replace(split_part(url, '#', 1), '^[hH][tT][tT][pP][sS]?://', '') AS bare,
+            split_part(bare, '?', 1) AS address, split_part(address, '/', 1) AS host,
+            array_to_string(list_filter(split(bare[len(address) + 2:], '&'),
+                lambda pair: NOT starts_with(pair, 'utm_')), '&') AS query
+        FROM document_store WHERE url NOT NULL)
+)"""
+
 
 def distinct_links(table: str) -> str:
     """A subquery of a table's distinct complete links."""

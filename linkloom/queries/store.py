@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.links import page_degrees
-from linkloom.plans.documents import purge_spam
+from linkloom.plans.documents import compact_store, prune_stubs, purge_spam
 from linkloom.plans.ranking import apply_rank_updates
 from linkloom.queries.dataset import Dataset
-from linkloom.queries.sql_parts import HOSTED, distinct_links, listed_links
+from linkloom.queries.sql_parts import HOSTED, INGESTED, SPELLINGS, distinct_links, listed_links
 from linkloom.reports import quality, ranks
+from linkloom.streaming.ingest import ingest
+from linkloom.streaming.runner import UNTIL_CAUGHT_UP
+
+_WINNING_UPDATES = """(
+    SELECT id, max_by(pagerank, update_seq) AS new_rank
+    FROM rank_updates WHERE pagerank > 0 GROUP BY id
+)"""
 
 
 def upsert_rank_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,12 +28,9 @@ def upsert_rank_updates(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-UPDATED_STORE_SQL = """
+UPDATED_STORE_SQL = f"""
 SELECT * EXCLUDE (pagerank, new_rank), coalesce(new_rank, pagerank) AS pagerank
-FROM document_store FULL JOIN (
-    SELECT id, max_by(pagerank, update_seq) AS new_rank
-    FROM rank_updates WHERE pagerank > 0 GROUP BY id
-) USING (id)"""
+FROM document_store FULL JOIN {_WINNING_UPDATES} USING (id)"""
 
 
 def purge_spam_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +55,37 @@ SELECT id, url, (SELECT count(*) FROM kept WHERE father = id) AS out_rows,
 FROM document_store ANTI JOIN spam USING (id)"""
 
 
+def prune_unlinked_stubs(spark: SparkSession, folder: str) -> DataFrame:
+    """The store after the rank updates were merged and the stubs that no link mentions deleted."""
+    data = Dataset(spark, folder)
+    store = data.working_store()
+    apply_rank_updates(spark, data.path("rank_updates"), store.path)
+    prune_stubs(spark, store.path, data.working_link_table().name)
+    return store.read().select("id", "url", "pagerank")
+
+
+PRUNED_STORE_SQL = f"""
+WITH links AS (FROM relationships UNION ALL FROM {listed_links("document_store")})
+SELECT id, url, pagerank FROM ({UPDATED_STORE_SQL})
+WHERE url NOT NULL OR id IN (SELECT unnest([father, child]) FROM links)"""
+
+
+def compact_document_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The new snapshot into which the crawl stream's writes, then the rank updates, were folded."""
+    data = Dataset(spark, folder)
+    store, progress = data.working_store(), data.new_location("progress")
+    source = data.path("crawl_messages")
+    ingest(spark, source, store.path, progress, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    apply_rank_updates(spark, data.path("rank_updates"), store.path)
+    compact_store(spark, store.path)
+    return store.read()
+
+
+COMPACTED_STORE_SQL = f"""WITH {INGESTED}
+SELECT * EXCLUDE (pagerank, new_rank), coalesce(new_rank, pagerank) AS pagerank
+FROM ingested FULL JOIN {_WINNING_UPDATES} USING (id)"""
+
+
 def audit_document_store(spark: SparkSession, folder: str) -> DataFrame:
     """The stored documents that are erased, incomplete, wrongly keyed or unranked."""
     return quality.document_problems(Dataset(spark, folder).read("document_store"))
@@ -71,19 +106,10 @@ def url_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     return quality.url_variants(Dataset(spark, folder).read("document_store"))
 
 
-URL_VARIANTS_SQL = r"""
-WITH parts AS (
-    SELECT id, coalesce(pagerank, 0) AS rank,
-        regexp_replace(split_part(url, '#', 1), '^[hH][tT][tT][pP][sS]?://', '') AS bare,
-        split_part(bare, '?', 1) AS address, split_part(address, '/', 1) AS host,
-        array_to_string(list_filter(split(bare[len(address) + 2:], '&'),
-            lambda pair: NOT starts_with(pair, 'utm_')), '&') AS query
-    FROM document_store WHERE url NOT NULL
-)
-SELECT rtrim(lower(host) || address[len(host) + 1:] || if(query <> '', '?' || query, ''), '/')
-        AS canonical_url,
-    count(*) AS variants, sum(rank) AS total_rank, first(id ORDER BY rank DESC, id) AS best_id
-FROM parts GROUP BY canonical_url HAVING variants > 1"""
+URL_VARIANTS_SQL = f"""WITH {SPELLINGS}
+SELECT canonical_url, count(*) AS variants, sum(rank) AS total_rank,
+    first(id ORDER BY rank DESC, id) AS best_id
+FROM spellings GROUP BY canonical_url HAVING variants > 1"""
 
 
 def orphan_and_dead_end_pages(spark: SparkSession, folder: str) -> DataFrame:

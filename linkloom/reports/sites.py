@@ -40,6 +40,39 @@ def site_summaries(documents: DataFrame) -> DataFrame:
     return sizes.join(links, "host", "left").fillna(0)
 
 
+def site_rank_flows(documents: DataFrame) -> DataFrame:
+    """Where each host's stored rank goes when every page splits its own over its links.
+
+    It is ``kept`` on the site, ``given`` to other sites, ``lost`` to pages without a known host or
+    ``stranded`` in dead ends. ``received`` is what other sites give. Much lost rank marks a site
+    whose targets are worth crawling.
+    """
+    pages = hosted(documents).withColumn("targets", F.array_compact("children"))
+    share = F.greatest("pagerank", F.lit(0.0)) / F.greatest(F.array_size("targets"), F.lit(1))
+    entries = pages.withColumn("share", share).select(
+        "host", "share", F.explode_outer("targets").alias("id")
+    )
+    per_target = entries.groupBy("host", "id").agg(F.sum("share").alias("share"))
+    targets = pages.select("id", F.col("host").alias("target_host"))
+    fate = (
+        F.when(F.isnull("id"), "stranded")
+        .when(F.isnull("target_host"), "lost")
+        .when(F.col("target_host") == F.col("host"), "kept")
+        .otherwise("given")
+    )
+    receiver = F.when(fate == "given", F.col("target_host"))
+    both_sides = F.stack(F.lit(2), "host", fate, receiver, F.lit("received"))
+    flows = ("kept", "given", "lost", "stranded", "received")
+    return (
+        lookup(per_target, targets, "id", "left", HotKeys.find(entries, "id"))
+        .select(both_sides.alias("host", "flow"), "share")
+        .where(F.isnotnull("host"))
+        .groupBy("host")
+        .agg(*(F.sum(F.when(F.col("flow") == flow, F.col("share"))).alias(flow) for flow in flows))
+        .fillna(0.0)
+    )
+
+
 def site_links(links: DataFrame, documents: DataFrame) -> DataFrame:
     """The links from one host to another, with the ``links_back`` that expose an exchange."""
     between = materialize(links_between_hosts(links, documents))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A job generates more classes than the default 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

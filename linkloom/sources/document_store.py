@@ -19,9 +19,9 @@ _STORED = (
 )
 
 # A document's content and its rank are written independently. Of each, the highest version counts.
-_VERSIONED_COLUMNS = {
-    "content_version": (*CONTENT_COLUMNS, "rank_reset_at", "content_version"),
-    "rank_version": ("pagerank", "rank_version"),
+_VERSION_OF = {
+    **dict.fromkeys([*CONTENT_COLUMNS, "rank_reset_at", "content_version"], "content_version"),
+    **dict.fromkeys(["pagerank", "rank_version"], "rank_version"),
 }
 
 
@@ -104,17 +104,13 @@ class DocumentStore:
 
     def refill_documents(self, records: DataFrame) -> int:
         """Like `replace_documents`, but stored pages keep their rank."""
-        stored = self._rows(self.table.current()).select(
-            "id", F.struct("content_version", "rank_reset_at").alias("stored")
-        )
-        reset_at = F.when(F.isnull("stored"), F.col("rank_reset_at"))
-        return self._write(
-            None,
-            _newest_writes(self._in_stored_layout(self._crawl_writes(records)))
-            .join(stored, "id", "left")
-            .where(_is_newer(F.col("content_version"), F.col("stored.content_version")))
-            .withColumn("rank_reset_at", reset_at.otherwise(F.col("stored.rank_reset_at")))
-            .drop("stored"),
+        offered = _newest_writes(self._in_stored_layout(self._crawl_writes(records)))
+        reset_at = "if(old.id IS NULL, new.rank_reset_at, old.rank_reset_at) AS rank_reset_at"
+        return self.table.append(
+            offered.alias("new")
+            .join(self._rows(self.table.current()).alias("old"), F.expr("new.id = old.id"), "left")
+            .where(_is_newer("content_version"))
+            .selectExpr("new.* EXCEPT (rank_reset_at)", reset_at)
         )
 
     def replace_with_ranks(self, ranks: DataFrame) -> int:
@@ -148,13 +144,11 @@ class DocumentStore:
         # even where the writes are small enough for Spark to broadcast.
         updated = snapshot.alias("old").join(writes.alias("new"), "id", "left")
         newest = (
-            F.when(_is_newer(F.col(f"new.{order}"), F.col(f"old.{order}")), F.col(f"new.{name}"))
-            .otherwise(F.col(f"old.{name}"))
-            .alias(name)
-            for order, names in _VERSIONED_COLUMNS.items()
-            for name in names
+            f"if({_is_newer(order)}, new.{name}, old.{name}) AS {name}"
+            for name, order in _VERSION_OF.items()
         )
-        return updated.select("id", *newest).unionByName(writes.join(snapshot, "id", "left_anti"))
+        inserted = writes.join(snapshot, "id", "left_anti")
+        return updated.selectExpr("id", *newest).unionByName(inserted)
 
     def _crawl_writes(self, records: DataFrame) -> DataFrame:
         written_at = self._clock(F.col("arrived_at"))
@@ -200,14 +194,10 @@ class DocumentStore:
 
 def _newest_writes(writes: DataFrame) -> DataFrame:
     """One row per id. An aggregate per column lets Spark skip the columns that nobody reads."""
-    return writes.groupBy("id").agg(
-        *(
-            F.max_by(name, order).alias(name)
-            for order, names in _VERSIONED_COLUMNS.items()
-            for name in names
-        )
-    )
+    newest = (F.expr(f"max_by({name}, {order}) AS {name}") for name, order in _VERSION_OF.items())
+    return writes.groupBy("id").agg(*newest)
 
 
-def _is_newer(new: Column, old: Column) -> Column:
-    return new.isNotNull() & (old.isNull() | (new > old))
+def _is_newer(order: str) -> str:
+    """Whether the row ``new`` has a higher version than ``old``, which may have none."""
+    return f"coalesce(new.{order} > old.{order}, new.{order} IS NOT NULL)"

@@ -70,7 +70,7 @@ class LinkTable:
         receipt = f"{staging}/{batch.number}.json"
         if not files.exists(self.spark, receipt):
             attempt = files.OwnFolder(self.spark, staging, str(batch.number))
-            links.select("father", "child").write.parquet(attempt.path)
+            links.select("father", "child").hint("rebalance").write.parquet(attempt.path)
             files.publish_json(self.spark, receipt, attempt.name)
         staged = f"{staging}/{files.read_json(self.spark, receipt)}"
         for name in files.names_in(self.spark, staged):

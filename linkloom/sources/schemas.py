@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 CRAWL_MESSAGES = (
     "seq bigint, shard string, routing_key string, sent_at timestamp, arrived_at timestamp, "
@@ -25,6 +23,4 @@ DOCUMENT_COLUMNS = ("id", *CONTENT_COLUMNS, "pagerank")
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")

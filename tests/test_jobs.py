@@ -165,6 +165,8 @@ def test_a_paused_trace_goes_on_with_the_links_that_it_began_with(spark, table,
     ]
     for _ in range(2):
         assert_rows(convergence.trace_ranking(spark, table, str(tmp_path)), expected)
+    ranks = zip("abcd", [0.15, 0.2775, 0.385875, 0.47799375])
+    assert_rows(convergence.read_traced_ranks(spark, str(tmp_path)), ranks)
 
 
 def test_the_numbered_links_are_the_distinct_links_under_the_vertex_keys(spark, data, tmp_path):

@@ -25,6 +25,7 @@ SQL_OF = {
     links.link_table_totals: links.LINK_TOTALS_SQL,
     links.compact_link_table: links.COMPACTED_LINKS_SQL,
     links.refresh_recrawled_links: links.REFRESHED_LINKS_SQL,
+    links.repair_link_table: links.REPAIRED_LINKS_SQL,
     links.load_link_file: links.LINE_VERDICTS_SQL,
     links.export_link_file: links.EXPORTED_LINES_SQL,
     links.adjacency_lists: links.CHILD_LISTS_SQL,
@@ -41,8 +42,12 @@ SQL_OF = {
     ranking.rank_convergence_trace: ranking.CONVERGENCE_TRACE_SQL,
     ranking.rank_job_totals: ranking.JOB_TOTALS_SQL,
     ranking.compare_rank_jobs: ranking.RANKS_SIDE_BY_SIDE_SQL,
+    ranking.rank_without_spam: ranking.RANKS_WITHOUT_SPAM_SQL,
+    ranking.rank_merged_variants: ranking.MERGED_VARIANT_RANKS_SQL,
     store.upsert_rank_updates: store.UPDATED_STORE_SQL,
     store.purge_spam_hosts: store.PURGED_STORE_SQL,
+    store.prune_unlinked_stubs: store.PRUNED_STORE_SQL,
+    store.compact_document_store: store.COMPACTED_STORE_SQL,
     store.audit_document_store: store.DOCUMENT_PROBLEMS_SQL,
     store.url_variant_groups: store.URL_VARIANTS_SQL,
     store.orphan_and_dead_end_pages: store.ORPHANS_AND_DEAD_ENDS_SQL,
@@ -55,6 +60,7 @@ SQL_OF = {
     search.top_backlinks: search.BEST_REFERRERS_SQL,
     search.related_pages: search.COCITED_PAGES_SQL,
     search.host_summary: search.SITE_SUMMARIES_SQL,
+    search.host_rank_flows: search.SITE_RANK_FLOWS_SQL,
     search.host_link_graph: search.SITE_LINKS_SQL,
     search.host_rank: search.SITE_RANKS_SQL,
     graph.topic_rank: graph.TOPIC_SCORES_SQL,
