@@ -27,6 +27,7 @@ from linkloom.session import build_session
 from linkloom.sources import schemas
 from linkloom.sources.link_file import read_lines
 from linkloom.sources.link_table import LinkTable
+from linkloom.sources.messages import read_messages
 from linkloom.sources.versioned import list_unused, read_result
 from linkloom.streaming import discoveries, ingest, monitors, referrers, rerank, stale_overwrites
 
@@ -158,7 +159,7 @@ _INPUTS = {
     "links": _Input("table", _links),
     "graph": _Input("table", lambda spark, table: LinkGraph.from_links(_links(spark, table))),
     "lines": _Input("text", read_lines),
-    "messages": _Input("messages", _parquet(schemas.CRAWL_MESSAGES)),
+    "messages": _Input("messages", read_messages),
     "updates": _Input("updates", _parquet(schemas.RANK_UPDATES)),
     "host_labels": _Input("host_labels", _parquet(schemas.HOST_LABELS)),
     "start_pages": _Input("start_pages", _parquet(schemas.START_PAGES)),

@@ -7,6 +7,7 @@ pages. Plain aggregations need no help, as Spark combines their rows before the
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -71,10 +72,12 @@ class HotKeys:
     def spread(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal a hot key's rows out to its pieces.
 
-        The salt hashes the row with its input partition, which parts even identical rows. It is
-        not random, so a retried task deals the same way.
+        The salt hashes the row with its input partition, which parts even identical rows. A retried
+        task must deal the same way, so nothing is random, and floating-point columns are left out:
+        a sum can come out differently the second time.
         """
-        scattered = F.hash(*rows.columns, F.spark_partition_id())
+        exact = [name for name, kind in rows.dtypes if not re.search("double|float", kind)]
+        scattered = F.hash(*exact, F.spark_partition_id())
         return rows.withColumn(SALT, F.pmod(scattered, self._pieces_of(key)))
 
     def replicate(self, table: DataFrame, key: str) -> DataFrame:

@@ -20,8 +20,9 @@ from linkloom.operators.skew import lookup_ends, newest_per_key
 from linkloom.reports.crawls import page_versions
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable
+from linkloom.sources.messages import read_messages
 from linkloom.sources.quarantine import Quarantine
-from linkloom.sources.schemas import CRAWL_MESSAGES, DOCUMENT_COLUMNS, HOST_LABELS
+from linkloom.sources.schemas import DOCUMENT_COLUMNS, HOST_LABELS
 from linkloom.sources.scratch import materialize, save, scratch_scope, write_measured
 from linkloom.sources.versioned import VersionedTable
 
@@ -47,7 +48,7 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 def validate_messages(spark: SparkSession, messages: str, quarantine: str) -> DataFrame:
     """Quarantine the invalid messages; return each message's verdict and number of deliveries."""
     verdicts = save(
-        check(_archive(spark, messages))
+        check(read_messages(spark, messages))
         .groupBy("seq", "status", "bad_field", "payload")
         .agg(F.count("*").alias("deliveries"))
     )
@@ -58,7 +59,7 @@ def validate_messages(spark: SparkSession, messages: str, quarantine: str) -> Da
 
 def write_records(spark: SparkSession, messages: str, output: str) -> Figures:
     """Write one document record per valid message, with its ``seq``, to a new Parquet folder."""
-    records = document_records(once_per_seq(valid_messages(_archive(spark, messages))))
+    records = document_records(once_per_seq(valid_messages(read_messages(spark, messages))))
     written = write_measured(records.select("seq", *DOCUMENT_COLUMNS), output)
     return report("write_records", records=written["count"])
 
@@ -66,8 +67,8 @@ def write_records(spark: SparkSession, messages: str, output: str) -> Figures:
 def write_history(spark: SparkSession, messages: str, output: str) -> Figures:
     """Replace the table of page versions, which keeps what the store's replacing loses."""
     with scratch_scope(spark):
-        versions = VersionedTable(spark, output).replace(page_versions(_archive(spark, messages)))
-    return report("write_history", versions=versions)
+        versions = page_versions(read_messages(spark, messages))
+        return report("write_history", versions=VersionedTable(spark, output).replace(versions))
 
 
 def backfill_store(spark: SparkSession, messages: str, store: str, quarantine: str) -> DataFrame:
@@ -80,7 +81,7 @@ def backfill_store(spark: SparkSession, messages: str, store: str, quarantine: s
     content = fingerprint("url", "title", "document_type", "document_text", "children")
     stored = F.struct("seq", F.isnull("url").alias("stub"), content.alias("content"))
     before = target.read_with_origin().select("id", stored.alias("stored"))
-    checked = materialize(check(_archive(spark, messages)))
+    checked = materialize(check(read_messages(spark, messages)))
     invalid = Quarantine(spark, quarantine).add(checked.where(F.col("status") != "valid"))
     records = document_records(checked.where(is_valid()))
     report("backfill_store", invalid=invalid, written=target.refill_documents(records))
@@ -127,7 +128,3 @@ def prune_stubs(spark: SparkSession, store: str, table: str) -> Figures:
         if unlinked.count:
             target.delete(unlinked.rows)
     return report("prune_stubs", deleted_stubs=unlinked.count)
-
-
-def _archive(spark: SparkSession, messages: str) -> DataFrame:
-    return spark.read.schema(CRAWL_MESSAGES).parquet(messages)

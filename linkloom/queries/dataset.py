@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.sources import files, schemas
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable, sql_string
+from linkloom.sources.messages import read_messages
 from linkloom.sources.scratch import scratch_folder
 
 TABLES = {
@@ -36,6 +37,8 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
+        if name == "crawl_messages":
+            return read_messages(self.spark, self.path(name))
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def new_location(self, label: str) -> str:

@@ -25,6 +25,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all that a path or pattern names."""
+    system, target = _locate(spark, path)
+    matches = system.globStatus(target) or []
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with scheme and root, so that it means the same in every process."""
     system, target = _locate(spark, path)

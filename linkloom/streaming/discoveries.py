@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.functions.times import micros
 from linkloom.operators.messages import valid_messages
 from linkloom.operators.skew import lookup
-from linkloom.sources.schemas import CRAWL_MESSAGES
-from linkloom.sources.streams import Source, open_stream
+from linkloom.sources.messages import stream_messages
+from linkloom.sources.streams import Source
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
 
@@ -52,7 +52,7 @@ def track_discoveries(
         )
         matches.append(_earliest_match(discoveries.unionByName(reactions)), batch)
 
-    events = _mentions_and_crawls(valid_messages(open_stream(spark, source, CRAWL_MESSAGES)))
+    events = _mentions_and_crawls(valid_messages(stream_messages(spark, source)))
     earliest = events.groupBy("url", "crawled").agg(F.min("mentioned").alias("discovered"))
     return start(earliest, match, progress, trigger, "update")
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.times import floor_time, micros, micros_between
 from linkloom.operators.messages import decode, is_valid, once_per_seq
+from linkloom.sources.messages import stream_messages
 from linkloom.sources.schemas import CRAWL_MESSAGES
 from linkloom.sources.streams import Source, open_stream
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, ResultTable
@@ -78,7 +79,7 @@ def track_health(
     trigger: str = EVERY_TWO_SECONDS,
 ) -> StreamingQuery:
     """Keep, per hour of arrival, the messages, the invalid and late ones, the pages and links."""
-    messages = decode(open_stream(spark, source, CRAWL_MESSAGES))
+    messages = decode(stream_messages(spark, source))
     # A stream cannot count distinct values. So a message yields one row for itself and one for its
     # page, and a single deduplication leaves the first row of each message and of each page.
     as_message = F.struct("seq", F.lit(None).cast("string").alias("url"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linkloom.operators.links import cited_pages
 from linkloom.operators.messages import document_records, valid_messages
 from linkloom.sources.document_store import DocumentStore
-from linkloom.sources.schemas import CRAWL_MESSAGES
+from linkloom.sources.messages import stream_messages
 from linkloom.sources.streams import Source, open_stream
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
@@ -55,7 +55,7 @@ def track_referrers(
     def count(replacements: DataFrame, batch: Batch) -> None:
         counts.append(_summed(_differences(replacements)), batch)
 
-    crawled = document_records(valid_messages(open_stream(spark, source, CRAWL_MESSAGES)))
+    crawled = document_records(valid_messages(stream_messages(spark, source)))
     stored_lists = baseline.locate(baseline.current().base)
     lists = open_stream(spark, [stored_lists, _link_lists(crawled)], _LISTS)
     return start(_replacements(lists), count, progress, trigger)

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.operators.messages import valid_messages
 from linkloom.operators.ordered import Sequences
 from linkloom.operators.skew import lookup
-from linkloom.sources.schemas import CRAWL_MESSAGES
+from linkloom.sources.messages import stream_messages
 from linkloom.sources.scratch import save
-from linkloom.sources.streams import Source, open_stream
+from linkloom.sources.streams import Source
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
 
@@ -49,7 +49,7 @@ def track_stale_overwrites(
         newest.append(_highest_seq(deliveries), batch)
         findings.append(stale, batch)
 
-    messages = valid_messages(open_stream(spark, source, CRAWL_MESSAGES))
+    messages = valid_messages(stream_messages(spark, source))
     times = messages.select("seq", "url", F.unix_micros("sent_at").alias("sent"))
     return start(times, judge, progress, trigger)
 

@@ -27,7 +27,13 @@ def plan_of(rows, mode="simple"):
     return printed.getvalue()
 
 
-def test_a_payload_is_parsed_once_and_without_python(data):
+def test_a_small_archive_is_dealt_out_before_it_is_parsed(data):
+    plan = plan_of(valid_messages(data.read("crawl_messages")))
+    assert plan.index("from_json") < plan.index("RoundRobinPartitioning")
+
+
+def test_a_large_archive_is_parsed_once_without_python_or_a_shuffle(data, monkeypatch):
+    monkeypatch.setattr("linkloom.sources.messages.ROW_GROUP_BYTES", 1)
     plan = plan_of(document_records(valid_messages(data.read("crawl_messages"))))
     assert plan.count("from_json") == 1
     assert "Python" not in plan and "Exchange" not in plan
