@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.links import cited_pages
 from linkloom.operators.ordered import with_ordered_key
-from linkloom.operators.skew import lookup, lookup_ends, top_per_group
+from linkloom.operators.skew import lookup, lookup_ends, never_broadcast, top_per_group
 from linkloom.sources.scratch import materialize
 
 MIN_SHARED_REFERRERS = 2
@@ -77,7 +77,7 @@ def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_size).cast("int")
     set_aside = F.coalesce(F.array_contains("portals.list", F.col("list")), F.lit(False))
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    seekers = cited.where(~set_aside).withColumn("block", every_block)
+    seekers = never_broadcast(cited.where(~set_aside).withColumn("block", every_block))
     partners = cited.select(
         "list",
         F.pmod(F.hash("key"), blocks).alias("block"),
@@ -114,7 +114,7 @@ def _pairs_with_portal_leaders(pages: DataFrame, places: int) -> DataFrame:
         .agg(F.collect_list("key").alias("leaders"))
     )
     return (
-        lookup(members, leaders, "shared")
+        lookup(never_broadcast(members), leaders, "shared")
         .select(
             "key",
             F.explode("leaders").alias("other"),

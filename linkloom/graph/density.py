@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.propagation import own, sent
-from linkloom.operators.skew import HotKeys, lookup, lookup_ends
+from linkloom.operators.skew import HotKeys, lookup, lookup_ends, never_broadcast
 from linkloom.sources.scratch import materialize
 
 
@@ -71,11 +71,11 @@ def _triangles(neighbours: DataFrame, degrees: DataFrame, max_degree: int) -> Da
         .agg(F.sort_array(F.collect_list(F.greatest(src, dst)))["key"].alias("higher"))
     )
     corners = lists.select("low", "higher", F.posexplode("higher").alias("index", "middle"))
-    open_corners = corners.select(
-        "low", "middle", F.slice("higher", F.col("index") + 2, F.size("higher")).alias("beyond")
-    ).where(F.size("beyond") > 0)
+    beyond = F.slice("higher", F.col("index") + 2, F.size("higher")).alias("beyond")
+    open_corners = corners.select("low", "middle", beyond).where(F.size("beyond") > 0)
     hot = HotKeys.find(corners, "middle", max_degree)
-    closed = lookup(open_corners, lists.toDF("middle", "higher"), "middle", hot=hot).select(
+    middles = lists.toDF("middle", "higher")
+    closed = lookup(never_broadcast(open_corners), middles, "middle", hot=hot).select(
         "low", "middle", F.explode(F.array_intersect("beyond", "higher")).alias("high")
     )
     members = closed.select(F.explode(F.array("low", "middle", "high")).alias("key"))

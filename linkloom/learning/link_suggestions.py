@@ -20,7 +20,7 @@ from linkloom.graph.components import community_labels
 from linkloom.graph.link_graph import LinkGraph, both_ways
 from linkloom.operators.links import ENDS, complete_links
 from linkloom.operators.ordered import Sequences, with_ordered_key
-from linkloom.operators.skew import HotKeys, lookup, lookup_ends, top_per_group
+from linkloom.operators.skew import HotKeys, lookup, lookup_ends, never_broadcast, top_per_group
 from linkloom.sources.scratch import materialize, save
 
 # Label propagation is stopped early, before communities have run together.
@@ -86,16 +86,17 @@ def _favourites_of_groups(graph: LinkGraph, places: int) -> DataFrame:
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     last = F.col("out_degree") + places
     last_of_run = F.least(F.col("first") + CANDIDATES_PER_RUN - 1, last)
+    slot = F.array("group", "position").alias("slot")
     wanted = (
         materialize(lookup(memberships, sizes, "group"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(CANDIDATES_PER_RUN))))
         .repartition("src", "first")
         .withColumn("position", F.explode(F.sequence("first", last_of_run)))
+        .select("src", "size", slot)
     )
-    slot = F.array("group", "position").alias("slot")
     offered = _favourites(graph, members).select(slot, "dst", "votes")
     rate = (F.col("votes") / (F.col("size") + PRIOR_TRIALS)).alias("rate")
-    return lookup(wanted.select("src", "size", slot), offered, "slot").select("src", "dst", rate)
+    return lookup(never_broadcast(wanted), offered, "slot").select("src", "dst", rate)
 
 
 def _favourites(graph: LinkGraph, members: DataFrame) -> DataFrame:

@@ -124,6 +124,11 @@ def lookup_ends(
     return pairs
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, as Spark's size estimate ignores an ``explode``."""
+    return exploded.hint("merge")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:
