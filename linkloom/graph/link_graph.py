@@ -64,14 +64,17 @@ class LinkGraph:
         )
         max_degree = vertices.figures["max_degree"] or 0
         keys = vertices.rows.select("id", "key", "out_weight")
-        edges = lookup_ends(links.rows, ENDS, keys, largest=max_degree).select(
-            F.col("father_key").alias("src"),
-            F.col("child_key").alias("dst"),
-            (weight / F.col("father_out_weight")).alias("share"),
+        edges = materialize(
+            lookup_ends(links.rows, ENDS, keys, largest=max_degree).select(
+                F.col("father_key").alias("src"),
+                F.col("child_key").alias("dst"),
+                (weight / F.col("father_out_weight")).alias("share"),
+            )
         )
+        links.folder.remove()
         return cls(
             vertices=vertices.rows.select("id", "key", "out_degree", "in_degree"),
-            edges=materialize(edges),
+            edges=edges,
             vertex_count=vertices.count,
             edge_count=links.count,
             link_count=links.figures["copies"] or 0,

@@ -1,4 +1,12 @@
-"""The loop that the graph algorithms share: join values to links, aggregate them by target."""
+"""The loop that the graph algorithms share: join values to links, aggregate them by target.
+
+An algorithm gives the columns of a page's next state as aggregates over the page's `own` values
+and those `sent` to it. This finds the smallest label within three links above each page::
+
+    with graph.along_links() as links:
+        step = links.step(label=F.least(own("label"), F.min(sent("label"))))
+        labels = links.repeat(labels, step, times=3).rows
+"""
 
 from __future__ import annotations
 

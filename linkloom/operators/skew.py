@@ -19,6 +19,10 @@ from linkloom.settings import HOT_KEY_ROWS
 # Only the largest keys are split. Any other then holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 2048
 
+# Pieces are hashed to tasks, which balances well only if each task's share is several pieces.
+PIECES_PER_TASK = 8
+MAX_PIECES = 100_000
+
 # Key sizes are estimated from a sample in which a barely hot key has about this many rows.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -60,7 +64,8 @@ class HotKeys:
             .orderBy(F.desc("size"))
             .take(MAX_HOT_KEYS)
         )
-        return cls({row.hash: math.ceil(row.size / limit) for row in hottest})
+        piece = limit / PIECES_PER_TASK
+        return cls({row.hash: min(math.ceil(row.size / piece), MAX_PIECES) for row in hottest})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -12,6 +12,9 @@ from linkloom.sources.schemas import CONTENT_COLUMNS, DOCUMENT_COLUMNS, DOCUMENT
 from linkloom.sources.scratch import save
 from linkloom.sources.versioned import Batch, Version, VersionedTable
 
+# Beside a document, the store keeps what it needs to put writes in order: which crawl the content
+# is from, when that crawl reset the rank, and when the rank was written. All are null in a snapshot
+# that came from elsewhere. "When" is the table's version number, or a time in a time-ordered store.
 _STORED = (
     f"{DOCUMENTS}, rank_reset_at bigint, "
     "content_version struct<arrival: bigint, seq: bigint, seniority: bigint>, "
@@ -132,8 +135,12 @@ class DocumentStore:
         return self._rewrite(lambda rows: rows.join(ids.select("id"), "id", "left_anti"))
 
     def compact(self) -> int:
-        """Write a new snapshot, so that reading is a plain scan again. Returns its size."""
-        return self._rewrite(lambda rows: rows)
+        """Write a new snapshot, so that reading is a plain scan again. Returns its size.
+
+        Consumers can go on meanwhile, since a write that the snapshot already has changes nothing.
+        """
+        version = self.table.current()
+        return self.table.replace(self._rows(version), version, repeats_harmless=True)
 
     def _rows(self, version: Version) -> DataFrame:
         snapshot = self.table.scan([version.base] if version.base else [])

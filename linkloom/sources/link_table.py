@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.sources import files
 from linkloom.sources.schemas import LINKS
 from linkloom.sources.scratch import write_measured
-from linkloom.sources.versioned import Batch
+from linkloom.sources.versioned import Batch, ConcurrentRewrite
 
 
 class LinkTable:
@@ -36,10 +36,14 @@ class LinkTable:
         """Create the table or replace its content. Returns the number of rows written.
 
         The catalog is changed only when all rows are written. So ``links`` may be derived from
-        the table itself, and a failed run leaves the old content in place.
+        the table itself, and a failed run leaves the old content in place. Consumers must be
+        stopped first; if one is seen to have appended meanwhile, the run fails.
         """
+        size_before = self._bytes()
         folder = files.OwnFolder(self.spark, self._folder(), "content")
         written = write_measured(links.select("father", "child"), folder.path)
+        if self._bytes() != size_before:
+            raise ConcurrentRewrite(f"another job has written to {self.name}")
         self.point_to(folder.path)
         return written["count"]
 
@@ -81,6 +85,10 @@ class LinkTable:
         details = dict(self.spark.sql(f"DESCRIBE DATABASE {self._database}").collect())
         return f"{details['Location']}/{self._table.lower()}_files"
 
+    def _bytes(self) -> int | None:
+        location = self.spark.catalog.tableExists(self.name) and self._plain_location()
+        return files.total_bytes(self.spark, location) if location else None
+
     def _plain_location(self) -> str | None:
         """The table's folder, if it is unpartitioned Parquet with just the two link columns."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")

@@ -8,7 +8,7 @@ stream, which is how a batch that is replayed after a crash gets skipped.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,7 +24,7 @@ MERGE_FAN_IN = 16
 
 
 class ConcurrentRewrite(RuntimeError):
-    """Another writer rewrote the rows that this write was derived from."""
+    """Another job changed the rows that this write was derived from, so it had no effect."""
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,17 @@ class Version:
         """Whether the batch has been written already."""
         return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
 
+    def plus(self, folder: str, generation: int) -> Version:
+        """This version with one more appended folder."""
+        return dataclasses.replace(self, appended=self.appended | {folder: generation})
+
+    def minus(self, folders: Collection[str]) -> Version:
+        """This version without some appended folders, which it must still have."""
+        if gone := set(folders) - self.appended.keys():
+            raise ConcurrentRewrite(f"another job has rewritten {min(gone)}")
+        kept = {name: age for name, age in self.appended.items() if name not in folders}
+        return dataclasses.replace(self, appended=kept)
+
 
 class VersionedTable:
     """A table with atomic, repeatable appends and replacements.
@@ -122,66 +133,69 @@ class VersionedTable:
         if not count:
             folder.remove()
             return 0
-        self._commit(added={folder.name: 0}, batch=batch)
+        self._commit(lambda now: now.plus(folder.name, generation=0), batch)
         self._merge_small_folders()
         return count
 
     def replace(
-        self, rows: DataFrame, derived_from: Version | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        derived_from: Version | None = None,
+        batch: Batch | None = None,
+        repeats_harmless: bool = False,
     ) -> int:
-        """Make ``rows`` the content. What others append meanwhile is kept on top of it."""
+        """Make ``rows`` the content. What others append meanwhile is kept on top of it.
+
+        Their appends may have been merged with some of the rows that are replaced, which would
+        then count again. Unless that is harmless, the replacement fails.
+        """
         replaced = derived_from or self.current()
         if replaced.holds(batch):
             return 0
         folder, count = self._write(rows)
-        self._commit(base=folder.name, dropped=replaced.folders, batch=batch)
+
+        def rebase(now: Version) -> Version:
+            if now.base != replaced.base:
+                raise ConcurrentRewrite(f"another job has replaced {self.path}")
+            covered = replaced.appended.keys()
+            if repeats_harmless:
+                covered &= now.appended.keys()
+            return dataclasses.replace(now.minus(covered), base=folder.name)
+
+        self._commit(rebase, batch)
         return count
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:012d}.json"
+    def _merge_small_folders(self, generation: int = 0) -> None:
+        peers = [name for name, age in self.current().appended.items() if age == generation]
+        if len(peers) < MERGE_FAN_IN:
+            return
+        folder, _ = self._write(self._merge(self.scan(peers)))
+        try:
+            self._commit(lambda now: now.minus(peers).plus(folder.name, generation + 1))
+        except ConcurrentRewrite:
+            folder.remove()
+        self._merge_small_folders(generation + 1)
 
     def _write(self, rows: DataFrame) -> tuple[files.OwnFolder, int]:
         folder = files.OwnFolder(self.spark, f"{self.path}/data", "write")
         return folder, write_measured(rows, folder.path, self._format)["count"]
 
-    def _commit(
-        self,
-        base: str | None = None,
-        added: dict[str, int] | None = None,
-        dropped: Sequence[str] = (),
-        batch: Batch | None = None,
-    ) -> None:
-        while not (old := self.current()).holds(batch):
-            if not set(dropped) <= set(old.folders):
-                raise ConcurrentRewrite(f"{self.path} was rewritten by another job")
-            kept = {name: age for name, age in old.appended.items() if name not in dropped}
-            new = dataclasses.replace(
-                old,
-                number=old.number + 1,
-                base=base or old.base,
-                appended=kept | (added or {}),
-                batches=old.batches | ({batch.stream: batch.number} if batch else {}),
-            )
-            if self._publish(new):
+    def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> None:
+        """Apply a change to the current version, again and again while other writers are faster."""
+        while not (now := self.current()).holds(batch):
+            batches = now.batches | ({batch.stream: batch.number} if batch else {})
+            following = dataclasses.replace(change(now), number=now.number + 1, batches=batches)
+            if self._publish(following):
                 return
 
     def _publish(self, version: Version) -> bool:
-        """Make this the current version, unless another writer has taken its number."""
         file = self._version_file(version.number)
         if published := files.publish_json(self.spark, file, dataclasses.asdict(version)):
             self._known = version
         return published
 
-    def _merge_small_folders(self, generation: int = 0) -> None:
-        peers = [name for name, age in self.current().appended.items() if age == generation]
-        if len(peers) < MERGE_FAN_IN:
-            return
-        folder, _ = self._write(self._merge(self.scan(peers)))
-        try:
-            self._commit(added={folder.name: generation + 1}, dropped=peers)
-        except ConcurrentRewrite:
-            folder.remove()
-        self._merge_small_folders(generation + 1)
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
 
 def read_result(spark: SparkSession, location: str) -> DataFrame:

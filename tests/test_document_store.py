@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkloom.operators.messages import document_records, valid_messages
+from linkloom.sources import versioned
 from linkloom.sources.document_store import DocumentStore
 from tests import made_up
 from tests.comparing import assert_rows
@@ -61,6 +62,32 @@ def test_late_and_redelivered_crawls_change_nothing(spark, store, compacted):
     assert_holds(store, a=("5", 3.0), b=("6", 4.0))
 
 
+@pytest.fixture
+def busy_store(spark, store, monkeypatch):
+    """A store into which a consumer writes, merging its small folders, during any rewrite."""
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 2)
+    consumer, replace = DocumentStore(spark, store.path), store.table.replace
+    consumer.replace_documents(crawls(spark, (1, "a")))
+
+    def replace_slowly(*arguments, **options):
+        consumer.replace_documents(crawls(spark, (2, "c")))
+        return replace(*arguments, **options)
+
+    monkeypatch.setattr(store.table, "replace", replace_slowly)
+    return store
+
+
+def test_compaction_succeeds_beside_a_running_consumer(busy_store):
+    busy_store.compact()
+    assert_holds(busy_store, a=("1", 0.0), b=("t", None), c=("2", 0.0))
+
+
+def test_a_deletion_that_a_consumer_would_undo_is_refused(spark, busy_store):
+    with pytest.raises(versioned.ConcurrentRewrite):
+        busy_store.delete(ranks(spark, a=None))
+    assert_holds(busy_store, a=("1", 0.0), b=("t", None), c=("2", 0.0))
+
+
 def test_refilling_keeps_ranks_and_writes_nothing_twice(spark, store):
     archive = crawls(spark, (1, "a"), (2, "b"), (3, "c"))
     assert [store.refill_documents(archive) for _ in range(2)] == [3, 0]

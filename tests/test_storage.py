@@ -78,6 +78,20 @@ def test_the_link_table_can_be_replaced_by_rows_derived_from_it(spark, table):
     assert_rows(spark.sql(f"SELECT * FROM {table}"), [("a", "b")])
 
 
+def test_a_replacement_that_would_lose_appended_links_is_refused(spark, table, monkeypatch):
+    links = LinkTable(spark, table)
+    links.replace(links_of(spark, "ab"))
+
+    def write_slowly(*arguments):
+        links.append_once(links_of(spark, "cd"), Batch("stream", 0))
+        return scratch.write_measured(*arguments)
+
+    monkeypatch.setattr("linkloom.sources.link_table.write_measured", write_slowly)
+    with pytest.raises(ConcurrentRewrite):
+        links.replace(links.read().distinct())
+    assert_rows(links.read(), [("a", "b"), ("c", "d")])
+
+
 def test_a_table_of_another_layout_is_set_aside_with_its_data(spark, table):
     spark.range(3).write.saveAsTable(table)
     LinkTable(spark, table).replace(links_of(spark, "ab"))
