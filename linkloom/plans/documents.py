@@ -37,7 +37,7 @@ def create_store(
 
 def compact_store(spark: SparkSession, store: str) -> Figures:
     """Fold the writes since the store's last snapshot into a new one, to speed up reading."""
-    return report("compact_store", documents=DocumentStore(spark, store).compact())
+    return report("compact_store", rows=DocumentStore(spark, store).compact())
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -1,27 +1,39 @@
-"""The keyed document store: one current document per page id."""
+"""The keyed document store: one current document per page id.
 
-from __future__ import annotations
+The store is a snapshot plus the writes made since, which are applied on reading. A write therefore
+costs what it changes: a micro-batch never reads the store, and no job but `compact` copies a text.
+
+A document's content and its rank are written independently, and of each the highest version counts,
+in whatever order the writes are read. Three columns beside the document say which that is. All are
+null in a snapshot that came from elsewhere.
+
+``content_version``
+    The crawl that the content is from, and a ``revision`` for writes that share it: a redelivery
+    has a lower one than the first delivery, and erasing or refilling the content raises it.
+``rank_version``
+    When the rank was written, and its place among the ranks written then.
+``rank_reset_at``
+    When the content was written. A rank from before then reads as 0, and if the content was erased
+    then, the document is gone.
 
-from collections.abc import Callable
+"When" is the table's version number, or the write's own time in a time-ordered store.
+"""
+
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.sources import files
 from linkloom.sources.schemas import CONTENT_COLUMNS, DOCUMENT_COLUMNS, DOCUMENTS, no_rows
-from linkloom.sources.scratch import save
 from linkloom.sources.versioned import Batch, Version, VersionedTable
 
-# Beside a document, the store keeps what it needs to put writes in order: which crawl the content
-# is from, when that crawl reset the rank, and when the rank was written. All are null in a snapshot
-# that came from elsewhere. "When" is the table's version number, or a time in a time-ordered store.
 _STORED = (
     f"{DOCUMENTS}, rank_reset_at bigint, "
-    "content_version struct<arrival: bigint, seq: bigint, seniority: bigint>, "
+    "content_version struct<arrival: bigint, seq: bigint, revision: bigint>, "
     "rank_version struct<written_at: bigint, seq: bigint>"
 )
 
-# A document's content and its rank are written independently. Of each, the highest version counts.
 _VERSION_OF = {
     **dict.fromkeys([*CONTENT_COLUMNS, "rank_reset_at", "content_version"], "content_version"),
     **dict.fromkeys(["pagerank", "rank_version"], "rank_version"),
@@ -29,24 +41,23 @@ _VERSION_OF = {
 
 
 class DocumentStore:
-    """A snapshot of documents plus the writes made since, which are applied on reading.
-
-    A write therefore costs what it changes: a micro-batch never reads the store, and a rank run
-    never copies a text. `compact` turns the writes into a new snapshot.
+    """Documents that crawls replace and rank runs update.
 
     Of a page's crawls the one with the highest ``seq`` counts, whenever it was written. It resets
     the rank to 0 until a rank is written after it. In a *time-ordered* store, both of these orders
     are those of the writes' own times (``arrived_at`` and ``run_at``) instead.
+
+    Every write is atomic and returns the number of pages written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self.table = VersionedTable(spark, path, _STORED, _newest_writes)
-        version = self.table.current()
-        if not version.number:
+        properties = self.table.current().properties
+        if "time_ordered" not in properties:
             raise FileNotFoundError(f"there is no document store at {path}")
-        self.time_ordered: bool = version.properties["time_ordered"]
+        self.time_ordered: bool = properties["time_ordered"]
 
     @classmethod
     def create(
@@ -81,7 +92,8 @@ class DocumentStore:
         reset_at = F.col("rank_reset_at")
         was_reset = reset_at.isNotNull() & (ranked_at.isNull() | (ranked_at < reset_at))
         last_writer = F.when(was_reset, "crawl").when(ranked_at.isNotNull(), "rank")
-        return self._rows(self.table.current()).select(
+        not_deleted = self._rows().where(F.isnotnull("url") | ~was_reset)
+        return not_deleted.select(
             "id",
             *CONTENT_COLUMNS,
             F.when(was_reset, 0.0).otherwise(F.col("pagerank")).alias("pagerank"),
@@ -90,80 +102,78 @@ class DocumentStore:
         )
 
     def replace_documents(self, records: DataFrame, batch: Batch | None = None) -> int:
-        """Replace or insert whole documents from crawl records. Returns the pages written."""
-        return self._write(batch, self._crawl_writes(records))
+        """Replace or insert whole documents from crawl records."""
+        return self._write(self._crawl_writes(records), batch=batch)
 
     def upsert_ranks(self, ranks: DataFrame) -> int:
-        """Set ``pagerank`` by ``id`` and nothing else. Returns the pages written.
+        """Set ``pagerank`` by ``id`` and nothing else.
 
         Unknown ids become stubs. Ranks that are null or not above 0 are ignored. If an id comes
         several times, its highest ``update_seq`` counts.
         """
-        return self._write(None, self._rank_writes(ranks))
+        return self._write(self._rank_writes(ranks))
 
     def apply(self, records: DataFrame, ranks: DataFrame, batch: Batch | None = None) -> int:
-        """`replace_documents` and `upsert_ranks` as one atomic write."""
-        return self._write(batch, self._crawl_writes(records), self._rank_writes(ranks))
+        """`replace_documents` and `upsert_ranks` as one write."""
+        return self._write(self._crawl_writes(records), self._rank_writes(ranks), batch=batch)
+
+    def replace_with_ranks(self, ranks: DataFrame) -> int:
+        """Replace or insert whole rows of just ``id`` and ``pagerank``, erasing their content."""
+        positive = ranks.select("id", "pagerank").where(F.col("pagerank") > 0)
+        return self._write(self._erasures(positive), self._rank_writes(positive))
+
+    def delete(self, ids: DataFrame) -> int:
+        """Remove the documents with these ids. Their texts leave the files with `compact`."""
+        return self._write(self._erasures(ids))
 
     def refill_documents(self, records: DataFrame) -> int:
-        """Like `replace_documents`, but stored pages keep their rank."""
+        """Like `replace_documents`, but ranks stay, and a crawl that was erased comes back."""
         offered = _newest_writes(self._in_stored_layout(self._crawl_writes(records)))
-        reset_at = "if(old.id IS NULL, new.rank_reset_at, old.rank_reset_at) AS rank_reset_at"
+        crawl = F.col("new.content_version")
+        version = F.when(F.isnull("old.url"), crawl.withField("revision", _next_revision()))
+        reset_at = F.when(F.isnull("old.id"), F.col("new.rank_reset_at"))
         return self.table.append(
             offered.alias("new")
-            .join(self._rows(self.table.current()).alias("old"), F.expr("new.id = old.id"), "left")
-            .where(_is_newer("content_version"))
-            .selectExpr("new.* EXCEPT (rank_reset_at)", reset_at)
+            .join(self._rows().alias("old"), F.expr("new.id = old.id"), "left")
+            .where(_is_newer(version.otherwise(crawl), F.col("old.content_version")))
+            .select(
+                *(f"new.{name}" for name in ("id", *CONTENT_COLUMNS)),
+                reset_at.otherwise(F.col("old.rank_reset_at")).alias("rank_reset_at"),
+                version.otherwise(crawl).alias("content_version"),
+            )
         )
 
-    def replace_with_ranks(self, ranks: DataFrame) -> int:
-        """Replace or insert whole rows of just ``id`` and ``pagerank``. Returns the pages written.
-
-        This erases their content, so the store is rewritten without it.
-        """
-        stubs = save(ranks.select("id", "pagerank"))
-
-        def swap_in(rows: DataFrame) -> DataFrame:
-            others = rows.join(stubs.rows, "id", "left_anti")
-            return others.unionByName(stubs.rows, allowMissingColumns=True)
-
-        self._rewrite(swap_in)
-        return stubs.count
-
-    def delete(self, ids: DataFrame) -> int:
-        """Remove the documents with these ids. Returns the number that remain."""
-        return self._rewrite(lambda rows: rows.join(ids.select("id"), "id", "left_anti"))
-
     def compact(self) -> int:
-        """Write a new snapshot, so that reading is a plain scan again. Returns its size.
-
-        Consumers can go on meanwhile, since a write that the snapshot already has changes nothing.
-        """
+        """Write a new snapshot, so that reading is a plain scan again. Others can write on."""
         version = self.table.current()
-        return self.table.replace(self._rows(version), version, repeats_harmless=True)
+        return self.table.replace(self._rows(version), derived_from=version)
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version | None = None) -> DataFrame:
+        """One row per id in the stored layout, including the empty ones that deletions leave."""
+        version = version or self.table.current()
         snapshot = self.table.scan([version.base] if version.base else [])
         if not version.appended:
             return snapshot
         writes = _newest_writes(self.table.scan(list(version.appended)))
-        # A left and an anti join, because a full outer join always shuffles the whole snapshot,
-        # even where the writes are small enough for Spark to broadcast.
-        updated = snapshot.alias("old").join(writes.alias("new"), "id", "left")
+        wins = {
+            order: _is_newer(F.col(f"new.{order}"), F.col(f"old.{order}"))
+            for order in set(_VERSION_OF.values())
+        }
         newest = (
-            f"if({_is_newer(order)}, new.{name}, old.{name}) AS {name}"
+            F.when(wins[order], F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
             for name, order in _VERSION_OF.items()
         )
-        inserted = writes.join(snapshot, "id", "left_anti")
-        return updated.selectExpr("id", *newest).unionByName(inserted)
+        # A left and an anti join, because a full outer join always shuffles the whole snapshot,
+        # even where the writes are small enough for Spark to broadcast.
+        updated = snapshot.alias("old").join(writes.alias("new"), "id", "left")
+        return updated.select("id", *newest).unionByName(writes.join(snapshot, "id", "left_anti"))
 
     def _crawl_writes(self, records: DataFrame) -> DataFrame:
         written_at = self._clock(F.col("arrived_at"))
-        # Of two deliveries of one message the first counts, or the second would reset the rank.
         version = F.struct(
             (written_at if self.time_ordered else F.lit(0)).alias("arrival"),
             F.col("seq"),
-            (-written_at).alias("seniority"),
+            (-written_at).alias("revision"),
         )
         return records.select(
             "id",
@@ -180,6 +190,15 @@ class DocumentStore:
             "id", "pagerank", version.alias("rank_version")
         )
 
+    def _erasures(self, ids: DataFrame) -> DataFrame:
+        stored = ids.select("id").join(self._rows().alias("old"), "id", "left")
+        crawl = ("old.content_version.arrival", "old.content_version.seq")
+        return stored.select(
+            "id",
+            self._clock(F.current_timestamp()).alias("rank_reset_at"),
+            F.struct(*crawl, _next_revision().alias("revision")).alias("content_version"),
+        )
+
     def _clock(self, own_time: Column) -> Column:
         if self.time_ordered:
             return F.unix_micros(own_time)
@@ -191,20 +210,19 @@ class DocumentStore:
             rows = rows.unionByName(write, allowMissingColumns=True)
         return rows
 
-    def _write(self, batch: Batch | None, *writes: DataFrame) -> int:
+    def _write(self, *writes: DataFrame, batch: Batch | None = None) -> int:
         return self.table.append(_newest_writes(self._in_stored_layout(*writes)), batch)
 
-    def _rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        version = self.table.current()
-        return self.table.replace(change(self._rows(version)), derived_from=version)
-
 
 def _newest_writes(writes: DataFrame) -> DataFrame:
     """One row per id. An aggregate per column lets Spark skip the columns that nobody reads."""
-    newest = (F.expr(f"max_by({name}, {order}) AS {name}") for name, order in _VERSION_OF.items())
+    newest = (F.max_by(name, order).alias(name) for name, order in _VERSION_OF.items())
     return writes.groupBy("id").agg(*newest)
 
 
-def _is_newer(order: str) -> str:
-    """Whether the row ``new`` has a higher version than ``old``, which may have none."""
-    return f"coalesce(new.{order} > old.{order}, new.{order} IS NOT NULL)"
+def _is_newer(new: Column, old: Column) -> Column:
+    return F.coalesce(new > old, new.isNotNull())
+
+
+def _next_revision() -> Column:
+    return F.zeroifnull("old.content_version.revision") + 1

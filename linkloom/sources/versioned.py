@@ -138,16 +138,12 @@ class VersionedTable:
         return count
 
     def replace(
-        self,
-        rows: DataFrame,
-        derived_from: Version | None = None,
-        batch: Batch | None = None,
-        repeats_harmless: bool = False,
+        self, rows: DataFrame, derived_from: Version | None = None, batch: Batch | None = None
     ) -> int:
         """Make ``rows`` the content. What others append meanwhile is kept on top of it.
 
-        Their appends may have been merged with some of the rows that are replaced, which would
-        then count again. Unless that is harmless, the replacement fails.
+        So are any earlier appends that have been merged with theirs. A table that is appended to
+        while it is replaced therefore needs a ``merge`` to which repeated rows make no difference.
         """
         replaced = derived_from or self.current()
         if replaced.holds(batch):
@@ -157,9 +153,7 @@ class VersionedTable:
         def rebase(now: Version) -> Version:
             if now.base != replaced.base:
                 raise ConcurrentRewrite(f"another job has replaced {self.path}")
-            covered = replaced.appended.keys()
-            if repeats_harmless:
-                covered &= now.appended.keys()
+            covered = replaced.appended.keys() & now.appended.keys()
             return dataclasses.replace(now.minus(covered), base=folder.name)
 
         self._commit(rebase, batch)

@@ -62,30 +62,19 @@ def test_late_and_redelivered_crawls_change_nothing(spark, store, compacted):
     assert_holds(store, a=("5", 3.0), b=("6", 4.0))
 
 
-@pytest.fixture
-def busy_store(spark, store, monkeypatch):
-    """A store into which a consumer writes, merging its small folders, during any rewrite."""
-    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 2)
-    consumer, replace = DocumentStore(spark, store.path), store.table.replace
-    consumer.replace_documents(crawls(spark, (1, "a")))
+def test_compaction_succeeds_while_a_consumer_writes_and_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 3)
+    other, replace = DocumentStore(spark, store.path), store.table.replace
+    other.replace_documents(crawls(spark, (1, "a"), (2, "b")))
+    other.delete(ranks(spark, b=None))
 
     def replace_slowly(*arguments, **options):
-        consumer.replace_documents(crawls(spark, (2, "c")))
+        other.replace_documents(crawls(spark, (3, "c")))
         return replace(*arguments, **options)
 
     monkeypatch.setattr(store.table, "replace", replace_slowly)
-    return store
-
-
-def test_compaction_succeeds_beside_a_running_consumer(busy_store):
-    busy_store.compact()
-    assert_holds(busy_store, a=("1", 0.0), b=("t", None), c=("2", 0.0))
-
-
-def test_a_deletion_that_a_consumer_would_undo_is_refused(spark, busy_store):
-    with pytest.raises(versioned.ConcurrentRewrite):
-        busy_store.delete(ranks(spark, a=None))
-    assert_holds(busy_store, a=("1", 0.0), b=("t", None), c=("2", 0.0))
+    store.compact()
+    assert_holds(store, a=("1", 0.0), c=("3", 0.0))
 
 
 def test_refilling_keeps_ranks_and_writes_nothing_twice(spark, store):
@@ -94,12 +83,34 @@ def test_refilling_keeps_ranks_and_writes_nothing_twice(spark, store):
     assert_holds(store, a=("1", 1.0), b=("2", None), c=("3", 0.0))
 
 
+@pytest.mark.parametrize("time_ordered", [False, True])
+def test_an_erased_crawl_returns_by_refilling_but_not_by_redelivery(spark, tmp_path, time_ordered):
+    store = DocumentStore.create(spark, str(tmp_path), time_ordered=time_ordered)
+    store.replace_documents(crawls(spark, (5, "a"), (6, "b")))
+    store.replace_with_ranks(ranks(spark, a=3.0, b=4.0))
+    store.replace_documents(crawls(spark, (5, "a")))
+    assert_holds(store, a=(None, 3.0), b=(None, 4.0))
+    archive = crawls(spark, (5, "a"), (1, "b"))
+    assert [store.refill_documents(archive) for _ in range(2)] == [1, 0]
+    assert_holds(store, a=("5", 3.0), b=(None, 4.0))
+
+
 def test_deleting_leaves_the_snapshot_that_the_store_began_with(spark, store, tmp_path):
-    assert store.delete(ranks(spark, a=None, z=None)) == 1
+    store.delete(ranks(spark, a=None, z=None))
+    assert_holds(store, b=("t", None))
+    store.compact()
     assert_holds(store, b=("t", None))
     assert spark.read.parquet(str(tmp_path / "snapshot")).count() == 2
 
 
+def test_only_a_newer_write_brings_a_deleted_page_back(spark, store):
+    store.replace_documents(crawls(spark, (5, "c")))
+    store.replace_with_ranks(ranks(spark, z=2.0))
+    store.delete(ranks(spark, a=None, b=None, c=None, z=None))
+    store.apply(crawls(spark, (-1, "a"), (5, "c")), ranks(spark, b=3.0))
+    assert_holds(store, a=("-1", 0.0), b=(None, 3.0))
+
+
 def test_a_store_is_neither_invented_nor_overwritten(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         DocumentStore(spark, str(tmp_path / "mistyped"))
