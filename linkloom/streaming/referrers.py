@@ -37,8 +37,9 @@ def track_referrers(
 ) -> StreamingQuery:
     """Keep referrer counts, beginning with those of the store as it is at the first start.
 
-    Spark's state holds each page's current links, filled by streaming the stored ones in once.
-    A batch then writes only the differences that it makes and never reads the store.
+    Spark's state holds each page's current links, filled by streaming the stored ones in once;
+    until that has caught up, ``referrers_now`` is too low. A batch then writes only the differences
+    that it makes and never reads the store.
     """
     counts = _counts(spark, output)
     baseline = VersionedTable(spark, f"{output}/baseline", _LISTS)
