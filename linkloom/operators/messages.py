@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import strict_json
 from linkloom.functions.text import summary_of
 from linkloom.functions.urls import page_id
+from linkloom.operators.skew import drop_repeats
 
 # The required keys of a payload, in the order in which faults are reported, and their columns.
 PAYLOAD_COLUMNS = {
@@ -77,7 +78,7 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 
 def once_per_seq(messages: DataFrame) -> DataFrame:
     """Drop redeliveries. Select the needed columns first, as all of them are shuffled."""
-    return messages.dropDuplicates(["seq"])
+    return drop_repeats(messages, ["seq"])
 
 
 def document_records(valid: DataFrame) -> DataFrame:

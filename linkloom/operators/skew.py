@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +136,24 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
+def drop_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, of a table or of a stream.
+
+    For a table, Spark removes most repeats before the shuffle. For a stream it would send them all
+    to the task that holds the key's state, so each chunk of rows is thinned out first.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            numbered = pa.table(chunk).append_column("_row", [np.arange(len(chunk))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield chunk.take(firsts["_row_min"].combine_chunks())
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(key)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.times import floor_time, micros, micros_between
 from linkloom.operators.messages import decode, is_valid, once_per_seq
+from linkloom.operators.skew import drop_repeats
 from linkloom.sources.messages import stream_messages
 from linkloom.sources.schemas import CRAWL_MESSAGES
 from linkloom.sources.streams import Source, open_stream
@@ -93,7 +94,7 @@ def track_health(
     )
     is_message = F.isnotnull("seq")
     totals = (
-        sightings.dropDuplicates(["hour_start", "seq", "url"])
+        drop_repeats(sightings, ["hour_start", "seq", "url"])
         .groupBy("hour_start")
         .agg(
             F.count("seq").alias("messages"),

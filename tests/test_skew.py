@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.ordered import Sequences, with_ordered_key
-from linkloom.operators.skew import SALT, HotKeys, lookup, top_per_group
+from linkloom.operators.skew import SALT, HotKeys, drop_repeats, lookup, top_per_group
 from linkloom.session import sibling_session
 from linkloom.settings import HOT_KEY_ROWS
 from linkloom.sources.scratch import materialize
+from tests import made_up
 from tests.comparing import assert_rows, assert_same_table, rows_of
 
 
@@ -56,6 +57,17 @@ def test_sliced_sequences_equal_a_plain_window(skewed):
     assert_same_table(sliced, plain)
 
 
+def test_a_streams_repeats_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    schema, different = "key bigint, name string", [(2**62 + 1, "a"), (2**62, "a"), (None, None)]
+    source = made_up.land(tmp_path / "in", schema, different * 500)
+    kept = drop_repeats(spark.readStream.schema(schema).parquet(source), ["key", "name"])
+    output, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    stream = kept.writeStream.trigger(availableNow=True).start(output, checkpointLocation=progress)
+    stream.awaitTermination()
+    assert_rows(spark.read.parquet(output), different)
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_top_per_group_numbers_the_best_rows(skewed):
     best = top_per_group(skewed.where("key = 0"), ["key"], [F.desc("id")], 2)
     assert_rows(best.select("place", "id"), [(1, 1197), (2, 1194)])
