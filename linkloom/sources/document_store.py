@@ -67,6 +67,8 @@ class DocumentStore:
 
         The snapshot is neither copied nor changed, and must stay until the first `compact`.
         """
+        if snapshot and not files.exists(spark, snapshot):
+            raise FileNotFoundError(f"there is no snapshot at {snapshot}")
         table = VersionedTable(spark, path)
         if files.names_in(spark, path) or not table.initialize(snapshot, time_ordered=time_ordered):
             raise FileExistsError(f"{path} is not empty")

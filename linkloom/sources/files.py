@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def age_of(spark: SparkSession, path: str) -> timedelta:
+    """How long ago a file or folder was last changed."""
+    system, target = _locate(spark, path)
+    changed_at = system.getFileStatus(target).getModificationTime() / 1000
+    return timedelta(seconds=time.time() - changed_at)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with scheme and root, so that it means the same in every process."""
     system, target = _locate(spark, path)

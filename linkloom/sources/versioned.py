@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,14 +201,17 @@ def read_result(spark: SparkSession, location: str) -> DataFrame:
     return table.read()
 
 
-def list_unused(spark: SparkSession, location: str) -> list[str]:
+def list_unused(spark: SparkSession, location: str, min_age_hours: float = 48) -> list[str]:
     """The folders that a store or result table no longer uses.
 
-    The library never deletes them. They can go once no job that began before now is running.
+    The library never deletes them. They can go once the jobs that are reading the table now have
+    ended. Young folders are left out, because a job may still be writing them: ``min_age_hours``
+    must be longer than any write takes.
     """
     table = VersionedTable(spark, location)
     present = files.names_in(spark, f"{table.path}/data")
     version = table.current()
     if not version.number:
         raise FileNotFoundError(f"no table has been written to {location}")
-    return [table.locate(name) for name in present if name not in version.folders]
+    unused = (table.locate(name) for name in present if name not in version.folders)
+    return [path for path in unused if files.age_of(spark, path) >= timedelta(hours=min_age_hours)]

@@ -166,7 +166,7 @@ def _odd_links(rng: random.Random, urls: list[str]) -> list[tuple]:
 
 
 def _odd_lines(rng: random.Random, urls: list[str]) -> list[tuple]:
-    separators = [" ", "\t", " \t ", "\x0b", "\x0c", ",", " "]
+    separators = [" ", "\t", " \t ", "\x0b", "\x0c", ",", "\u00a0"]
     lines = [
         page_id(url) + rng.choice(separators) + page_id(to) + rng.choice(["", " ", " third"])
         for url in urls

@@ -114,6 +114,9 @@ def test_only_a_newer_write_brings_a_deleted_page_back(spark, store):
 def test_a_store_is_neither_invented_nor_overwritten(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         DocumentStore(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError):
+        DocumentStore.create(spark, str(tmp_path / "new"), snapshot=str(tmp_path / "mistyped"))
+    assert not (tmp_path / "new").exists()
     for taken in (store.path, str(tmp_path / "snapshot")):
         with pytest.raises(FileExistsError):
             DocumentStore.create(spark, taken)

@@ -70,6 +70,11 @@ def test_a_strict_consumer_halts_until_each_invalid_message_is_waived(spark, tmp
     assert stored_urls(spark, tmp_path) == ["a", "b"]
 
 
+def test_a_consumer_does_not_start_without_its_link_table(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="no link table"):
+        consume(spark, tmp_path, table=table)
+
+
 def test_starting_at_the_latest_position_skips_the_backlog_only_once(spark, tmp_path):
     made_up.land(tmp_path / "in", "crawl_messages", [message(1, payload("backlog"))])
     consume(spark, tmp_path, start_at=ingest.LATEST)

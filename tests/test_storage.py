@@ -37,7 +37,8 @@ def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, tmp_p
     table.replace(old.select((F.col("id") + 1).alias("id")))
     assert_rows(old, [(0,)])
     assert_rows(versioned.read_result(spark, table.path), [(1,)])
-    assert versioned.list_unused(spark, table.path) == [old_folder]
+    assert versioned.list_unused(spark, table.path) == []
+    assert versioned.list_unused(spark, table.path, min_age_hours=0) == [old_folder]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
