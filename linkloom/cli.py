@@ -1,7 +1,7 @@
 """Run a job, stream or report: ``python -m linkloom COMMAND --help`` tells what each one needs.
 
-A command is a library function. Its parameters are the options and its docstring is the help, so
-listing a function in `COMMANDS` is all it takes to add one.
+A command is a library function. Its parameters are the options and its docstring is the help. To
+add one, list it in `COMMANDS` and describe any new option in `_OPTION_HELP`.
 """
 
 from __future__ import annotations
@@ -186,6 +186,31 @@ _OPTION_HELP = {
     "text": "link text file, or a folder of them",
     "quarantine": "folder for the input that is rejected",
     "output": "folder for the result",
+    "location": "folder of the store or result table",
+    "snapshot": "Parquet documents with unique ids",
+    "updates": "Parquet rank updates",
+    "host_labels": "Parquet verdicts on hosts",
+    "start_pages": "Parquet list of the crawler's start urls",
+    "run": "folder of the traced run",
+    "model_path": "folder of the model",
+    "start_at": "earliest, latest or an ISO time",
+    "train_before": "ISO time at which the training data ends",
+    "strict": "stop at an invalid message",
+    "up_to_seq": "last stream position to waive",
+    "time_ordered": "apply writes in the order of their own times",
+    "erase_content": "replace whole documents by their id and rank",
+    "tolerance": "smallest gain that a page still passes on",
+    "accuracy": "largest relative error of any rank",
+    "tolerated_drift": "relative change up to which a rank is not stale",
+    "iterations": "how many iterations to run",
+    "pause_after": "iterations after which to stop for now",
+    "places": "how many of the best to keep",
+    "percents": "which quantiles to estimate",
+    "share": "part of all rows from which a target is reported",
+    "block_size": "longest child list that is paired in one task",
+    "min_messages": "fetches in one minute that make a burst",
+    "min_neighbours": "neighbours that a page needs within the core",
+    "min_age_hours": "age below which a folder is not listed",
 }
 
 
@@ -238,7 +263,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         dest=parameter.name,
         required=required,
         default=None if required else parameter.default,
-        help=_OPTION_HELP.get(option, "") + default_note,
+        help=_OPTION_HELP[option] + default_note,
         **_PARSING.get(parameter.annotation, {"metavar": option.upper()}),
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +84,8 @@ class LinkTable:
 
     def _folder(self) -> str:
         details = dict(self.spark.sql(f"DESCRIBE DATABASE {self._database}").collect())
-        return f"{details['Location']}/{self._table.lower()}_files"
+        # Unlike a table's location, a database's is reported with URL escapes.
+        return f"{unquote(details['Location'])}/{self._table.lower()}_files"
 
     def _bytes(self) -> int | None:
         location = self.spark.catalog.tableExists(self.name) and self._plain_location()

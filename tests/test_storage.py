@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.sources import files, scratch, versioned
 from linkloom.sources.link_file import read_lines, write_lines
-from linkloom.sources.link_table import LinkTable
+from linkloom.sources.link_table import LinkTable, sql_string
 from linkloom.sources.versioned import Batch, ConcurrentRewrite, VersionedTable
 from tests import made_up
 from tests.comparing import assert_rows
@@ -120,6 +120,16 @@ def test_an_append_that_died_halfway_is_completed_and_not_doubled(spark, table,
     assert_rows(links.read(), map(tuple, ["ab", "ab", "cd", "ef"]))
 
 
+def test_link_files_stay_in_their_databases_folder_whatever_its_name(spark, table, tmp_path):
+    home = tmp_path / "it's 100%20 é"
+    spark.sql(f"CREATE DATABASE {table} LOCATION {sql_string(str(home))}")
+    links = LinkTable(spark, f"{table}.links")
+    links.replace(links_of(spark, "ab"))
+    links.append_once(links_of(spark, "cd"), Batch("stream", 0))
+    assert_rows(links.read(), [("a", "b"), ("c", "d")])
+    assert list(tmp_path.iterdir()) == [home]
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark):
     with pytest.raises(ValueError, match="database.table"):
         LinkTable(spark, "links; DROP TABLE other")
