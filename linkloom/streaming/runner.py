@@ -30,6 +30,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State keeps the partitions of its first start, when a cluster may not have all its cores yet.
+MIN_CLUSTER_PARTITIONS = 200
+
 _starting = threading.Lock()
 
 
@@ -102,9 +105,9 @@ class ResultTable:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the user left open, just while a starting stream copies them."""
-    defaults = dict(_STATE_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}
     with _starting:
         left_open = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
