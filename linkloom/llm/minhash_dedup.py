@@ -247,7 +247,8 @@ def _verified(tiles: DataFrame, search: BandedSearch) -> DataFrame:
             shingles = np.concatenate([bags.occurrences() for bags in chunks])
             offsets, roots = offsets_of(sizes), []
             for first, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-                similar = weighted_jaccard(shingles[offsets[first] : offsets[end]], sizes[first:end])
+                in_tile = shingles[offsets[first] : offsets[end]]
+                similar = weighted_jaccard(in_tile, sizes[first:end])
                 pairs = np.nonzero(np.triu(similar >= search.similarity, 1))
                 roots.append(ids[first + local_roots(end - first, *pairs)])
             root = np.concatenate(roots)

@@ -91,7 +91,7 @@ class Mixture:
         return spans.rewritten(self._excerpts(wanted), "excerpt")
 
     def blocks(self) -> DataFrame:
-        """The mix for training: ``shard``, ``slot``, ``source``, ``doc_ids`` and their ``texts``."""
+        """The mix for training: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``texts``."""
         part = F.struct("wanted.offset", "document.doc_id", "excerpt")
         return (
             self._excerpts(self._parts())
@@ -105,7 +105,7 @@ class Mixture:
         return self.slots.select("shard", "slot", "stream", "epoch", F.inline("parts"))
 
     def _excerpts(self, wanted: DataFrame) -> DataFrame:
-        """Each ``wanted`` span with its ``document`` and ``excerpt``. A text is joined only once."""
+        """Each ``wanted`` span with its ``document`` and ``excerpt``. A text is joined once."""
         span = F.struct(*(name for name in wanted.columns if name not in ("key", "stream")))
         by_text = wanted.groupBy("key", "stream").agg(F.collect_list(span).alias("wanted"))
         keyed = self.docs.select(

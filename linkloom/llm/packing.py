@@ -96,9 +96,9 @@ def pack_documents(
 def pack_pieces(pieces: DataFrame, sizes: BinSizes, pools: int) -> DataFrame:
     """A row per sequence: ``sequence_id``, ``capacity``, ``n_tokens`` and its ``pieces`` in order.
 
-    A piece is a row with ``n_tokens`` and any payload, such as a tokenizer's ids; one without tokens
-    is skipped. ``pools`` should be large enough for a task to hold one pool's rows. Ties are broken
-    by a hash of the row, so the result does not depend on how the rows are ordered or partitioned.
+    A piece is a row with ``n_tokens`` and any payload, such as a tokenizer's ids; one without
+    tokens is skipped. There must be enough ``pools`` for a task to hold one pool's rows. A hash of
+    the row breaks ties, so the result does not depend on how rows are ordered or partitioned.
     """
 
     def pack_pool(pool: pa.Table) -> pa.Table:

@@ -147,10 +147,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document, and what is left."""
+    """What each document loses and keeps when all repeated strings of 400 bytes are removed."""
     marked = with_repeated_spans(read_table(spark, folder, "documents"), RepeatSearch(400))
     text, no_bytes = F.col("document.text"), F.lit(0).cast("bigint")
-    removed = F.aggregate("spans", no_bytes, lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("spans", no_bytes, lambda total, run: total + run["end"] - run["start"])
     return marked.select(
         "document.doc_id",
         F.coalesce(F.octet_length(text), no_bytes).alias("n_bytes"),

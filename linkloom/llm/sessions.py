@@ -20,4 +20,5 @@ def in_corpus_session(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if all(spark.conf.get(name) == value for name, value in _CORPUS_SETTINGS.items()):
         return rows
-    return rebind(rows.select("*"), sibling_session(spark, _CORPUS_SETTINGS))
+    # Rebinding uncaches the very plan that it is given, so it gets one that only reads from it.
+    return rebind(rows.where("true"), sibling_session(spark, _CORPUS_SETTINGS))

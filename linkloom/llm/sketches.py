@@ -24,8 +24,8 @@ FRACTION = 1 / 4
 def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int = 5) -> Column:
     """The sketch of a whole text. Case, white space and repeats of a shingle don't matter.
 
-    A text shorter than a shingle has one of all its words, and a null text counts as empty. Sketches
-    of texts with only a few shingles are often empty.
+    A text shorter than a shingle has one of all its words, and a null text counts as empty.
+    Sketches of texts with only a few shingles are often empty.
     """
     threshold = _threshold(fraction)
 
@@ -68,7 +68,7 @@ def as_text(hashes: Column) -> Column:
 
 
 def collection_sketch(rows: DataFrame, hashes: Column) -> DataFrame:
-    """The united sketch of all rows. It grows with them, so it is a table with a row per ``hash``."""
+    """The united sketch of all rows. It grows with them, so it has a row per ``hash``."""
     return rows.select(F.explode(hashes).alias("hash")).distinct()
 
 

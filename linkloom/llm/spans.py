@@ -12,7 +12,7 @@ def document_key() -> Column:
 
 
 def merged(spans: Column) -> Column:
-    """Join the spans that overlap or touch. They must be sorted, and none may lie within another."""
+    """Join spans that overlap or touch. They must be sorted, and none may lie within another."""
 
     def opens_run(span: Column, index: Column) -> Column:
         return (index == 0) | (span["start"] > F.get(spans, index - 1)["end"])
@@ -33,7 +33,7 @@ def collected() -> Column:
 
 
 def rewritten(rows: DataFrame, text: str) -> DataFrame:
-    """The fields of the struct ``document`` with a new text, and its ``n_chars`` if there is one."""
+    """The fields of the struct ``document`` with a new text, and a new ``n_chars`` if any."""
     document = F.col("document").withField("text", F.col(text))
     fields = rows.schema["document"].dataType
     if "n_chars" in fields.names:

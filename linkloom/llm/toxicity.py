@@ -66,7 +66,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic.
 
-        A null, empty or blank text has the zero vector, and so the score of a text of neutral words.
+        A null, empty or blank text has the zero vector, and so the score of neutral words.
         """
 
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -81,9 +81,9 @@ class ToxicityModel:
     def of_shares(
         self, count: int, text: np.ndarray, subword: np.ndarray, share: np.ndarray
     ) -> np.ndarray:
-        """The softmax's second class. Both layers are linear, so the output layer is applied first."""
+        """The softmax's second class. Both layers are linear, so the last is applied first."""
         logits = self.embeddings @ self.output
-        clean, toxic = (np.bincount(text, share * of_class[subword], count) for of_class in logits.T)
+        clean, toxic = (np.bincount(text, share * column[subword], count) for column in logits.T)
         return sigmoid(toxic - clean + self.bias[1] - self.bias[0])
 
 
@@ -148,7 +148,7 @@ def train(examples: pa.Table, subwords: np.ndarray, training: ToxicityTraining)
 def subword_shares(
     texts: pa.Array, subwords: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place in the sorted ``subwords`` and share of that text's n-grams, where it is not 0."""
+    """Text, place in the sorted ``subwords`` and share of that text's n-grams, unless it is 0."""
     known = np.zeros(2**_BUCKET_BITS, bool)
     known[subwords] = True
     totals, cells = np.zeros(len(texts)), []
@@ -238,7 +238,7 @@ def _examples(sample: DataFrame, subwords: np.ndarray) -> pa.Table:
         return pa.StructArray.from_arrays(lists, ["subword", "share"])
 
     sparse = by_chunk(shares, "subword array<bigint>, share array<double>")("text")
-    rows = sample.select(F.xxhash64("text", "toxic").alias("order"), "toxic", sparse.alias("sparse"))
+    rows = sample.withColumns({"order": F.xxhash64("text", "toxic"), "sparse": sparse})
     return rows.select("order", "toxic", "sparse.*").toArrow().sort_by("order")
 
 
