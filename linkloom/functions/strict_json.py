@@ -1,14 +1,19 @@
-"""Strict JSON checks on top of ``from_json``.
+"""Strict JSON checks on top of ``from_json``, with no limit on the size or depth of anything.
 
-Left alone, ``from_json`` accepts single quotes, turns numbers into strings and ignores whatever
-follows the first value. Options cure the first fault and reading fields as variants the second.
-For the third, the text is parsed as the first element of an array whose second element is a
-seal derived from the text: the seal comes back in its place only if exactly one value precedes it.
+Left alone, ``from_json`` accepts single quotes, turns any value into a string, ignores whatever
+follows the first value and refuses very long keys, numbers and strings or deep nesting. Options
+cure some of that. For the rest, the text is changed in two ways before it is parsed:
+
+* The text is made the first element of an array whose second is a seal derived from the text. The
+  seal comes back in its place only if exactly one value precedes it.
+* Every key is tagged with the kind of its value. The parser then converts only well-formed values
+  of the wanted kind, and merely checks and skips all others. Tagging stops at a malformed string,
+  which leaves the seal's key untagged and so unread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +23,25 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
 }
 
+# A tag is a character that the pattern captures. Values of any other kind get the colon.
+_TAG_OF_TYPE = {"string": "", "array<string>": "["}
+_NULL_TAG = "n"
+
+_PLAIN, _ESCAPE = r'[^"\\\x00-\x1f]', r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING, _GAP = f'"(?:{_PLAIN}++|{_ESCAPE})*+"', r"[ \t\r\n]*+"
+_STRINGS = f"{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*+)?"
+_NEXT_KEY = (
+    rf'\G((?:[^"]++|{_STRING}(?!{_GAP}:))*+)'
+    rf'"((?:{_PLAIN}|{_ESCAPE}){{0,64}}+)(?:{_PLAIN}|{_ESCAPE})*+"'
+    rf'(?={_GAP}(?::{_GAP}(?:"|(n)|(\[){_STRINGS}\])|(:)))'
+)
+# "key": value becomes "key?": "tag", "key!tag": value. A key too long to be wanted is cut short.
+_TAGGED_KEY = '$1"$2?":"$3$4$5","$2!$3$4$5"'
+
 
 def utf8_text(payload: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD for those that are not."""
@@ -27,55 +49,50 @@ def utf8_text(payload: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one standard JSON value of any type."""
-    values = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    intact = _let(values, lambda pair: (F.size(pair) == 2) & F.get(pair, 1).contains(_seal(text)))
-    return F.coalesce(intact, F.lit(False))
+    """Whether the text is exactly one standard JSON value of any type.
 
+    Nothing else can stand both as a member's value and as an array's element.
+    """
+    as_value, as_element = (
+        _only_object(F.concat(F.lit(before), text, F.lit(after)), []).isNotNull()
+        for before, after in (('{"":', "}"), ('{"":[', "]}"))
+    )
+    return as_value & as_element
 
-def starts_object(text: Column) -> Column:
-    """Whether a JSON text is an object."""
-    return text.rlike(r"^\s*\{")
 
+def object_fields(text: Column, types: Mapping[str, str]) -> Column:
+    """Some top-level keys of a text; null unless it is exactly one JSON object.
 
-def object_fields(text: Column, keys: Collection[str]) -> Column:
-    """A struct with one variant per key; null unless the text is exactly one JSON object."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    values = F.from_json(_sealed(text), f"array<struct<{fields}, _seal: string>>", _STANDARD_JSON)
-
-    def first_if_sealed(pair: Column) -> Column:
-        intact = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == _seal(text))
-        return F.when(intact, F.get(pair, 0))
-
-    return _let(values, first_if_sealed)
+    ``types`` maps keys to ``string`` or ``array<string>``. The result has a struct for each, about
+    the key's last occurrence: its ``value``, null unless it is of just that type without nulls in
+    it, and whether it is ``absent`` or null.
+    """
+    stored_as = {key: f"{key}!{_TAG_OF_TYPE[kind]}" for key, kind in types.items()}
 
+    def field(parsed: Column, key: str) -> Column:
+        tag = F.coalesce(parsed[f"{key}?"], F.lit(_NULL_TAG))
+        value = F.when(tag == _TAG_OF_TYPE[types[key]], parsed[stored_as[key]])
+        return F.struct(value.alias("value"), (tag == _NULL_TAG).alias("absent")).alias(key)
 
-def first_absent_key(text: Column, keys: Collection[str]) -> Column:
-    """The first of ``keys`` that a JSON object lacks or sets to null, if any."""
-    fields = F.from_json(text, ", ".join(f"`{key}` string" for key in keys), _STANDARD_JSON)
-    return _let(fields, lambda found: F.coalesce(*(F.when(found[k].isNull(), k) for k in keys)))
+    fields = [f"`{key}?`: string, `{stored_as[key]}`: {kind}" for key, kind in types.items()]
+    return let(
+        _only_object(text, fields),
+        lambda parsed: F.when(parsed.isNotNull(), F.struct(*(field(parsed, key) for key in types))),
+    )
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text; null if it is anything but a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_strings(value: Column) -> Column:
-    """A variant's elements; null if it is anything but an array of JSON strings."""
-    is_list = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    strings = F.when(is_list, value.cast("array<string>"))
-    return _let(strings, lambda found: F.when(F.forall(found, F.isnotnull), found))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is mentioned."""
     return F.transform(F.array(value), use)[0]
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _only_object(text: Column, fields: list[str]) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    tagged = F.regexp_replace(sealed, _NEXT_KEY, _TAGGED_KEY)
+    schema = f"array<struct<{', '.join([*fields, '`seal!`: string'])}>>"
 
+    def first_if_sealed(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["seal!"] == seal), F.get(pair, 0))
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
+    return let(F.from_json(tagged, schema, _STANDARD_JSON), first_if_sealed)

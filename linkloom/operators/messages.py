@@ -18,21 +18,16 @@ PAYLOAD_COLUMNS = {
     "documentType": "document_type",
     "urls": "urls",
 }
+_PAYLOAD_TYPES = dict.fromkeys(PAYLOAD_COLUMNS, "string") | {"urls": "array<string>"}
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the payload's five fields. One that is absent or of the wrong type is null."""
     texts = messages.withColumn("_text", strict_json.utf8_text(F.col("payload")))
-    fields = strict_json.object_fields(F.col("_text"), PAYLOAD_COLUMNS)
+    fields = strict_json.object_fields(F.col("_text"), _PAYLOAD_TYPES)
 
     def typed(found: Column) -> Column:
-        readers = {"urls": strict_json.as_strings}
-        return F.struct(
-            *(
-                readers.get(key, strict_json.as_string)(found[key]).alias(name)
-                for key, name in PAYLOAD_COLUMNS.items()
-            )
-        )
+        return F.struct(*(found[key]["value"].alias(name) for key, name in PAYLOAD_COLUMNS.items()))
 
     # As a generator the payload is parsed once. As a projection, Spark would copy the parsing
     # into every filter on the fields.
@@ -51,18 +46,22 @@ def with_status(decoded: DataFrame) -> DataFrame:
     or valid. Only invalid payloads are parsed again to tell these apart.
     """
     text = strict_json.utf8_text(F.col("payload"))
-    absent = strict_json.first_absent_key(text, PAYLOAD_COLUMNS)
-    status = (
-        F.when(is_valid(), "valid")
-        .when(~strict_json.is_json(text), "not_json")
-        .when(~strict_json.starts_object(text), "not_object")
-        .when(absent.isNotNull(), "missing_field")
-        .otherwise("wrong_type")
-    )
-    bad_field = F.when(F.col("status") == "missing_field", absent).when(
-        F.col("status") == "wrong_type", _first_unusable_key()
-    )
-    return decoded.withColumn("status", status).withColumn("bad_field", bad_field)
+
+    def verdict(status: Column, bad_field: Column) -> Column:
+        return F.struct(status.alias("status"), bad_field.cast("string").alias("bad_field"))
+
+    def fault(found: Column) -> Column:
+        absent = F.coalesce(*(F.when(found[key]["absent"], key) for key in PAYLOAD_COLUMNS))
+        no_object = F.when(strict_json.is_json(text), "not_object").otherwise("not_json")
+        return (
+            F.when(found.isNull(), verdict(no_object, F.lit(None)))
+            .when(absent.isNotNull(), verdict(F.lit("missing_field"), absent))
+            .otherwise(verdict(F.lit("wrong_type"), _first_unusable_key()))
+        )
+
+    invalid = strict_json.let(strict_json.object_fields(text, _PAYLOAD_TYPES), fault)
+    judged = F.when(is_valid(), verdict(F.lit("valid"), F.lit(None))).otherwise(invalid)
+    return decoded.select("*", F.inline(F.array(judged)))
 
 
 def check(messages: DataFrame) -> DataFrame:

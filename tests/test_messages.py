@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from linkloom.operators.messages import check, document_records, valid_messages
 from tests import brute_force, made_up
 from tests.comparing import assert_rows
@@ -15,7 +17,7 @@ GOOD = payload("http://a.test/", ["/b"])
 VERDICTS = {
     GOOD: ("valid", None),
     b" \r\n" + GOOD + b"\t\n": ("valid", None),
-    payload("", [], title="", extra={"url": 1}, _seal=[1], big=10**60): ("valid", None),
+    payload("", [], title="", extra={"url": 1}, seal=[1], big=10**60): ("valid", None),
     GOOD.replace(b'"t"', b'"\xff\xe2\x82"'): ("valid", None),
     b'{"url": null, "urls": 1, ' + GOOD[1:]: ("valid", None),
     b'{"other": {"a": 1, "a": 2}, ' + GOOD[1:]: ("valid", None),
@@ -24,7 +26,7 @@ VERDICTS = {
     GOOD + GOOD: ("not_json", None),
     GOOD + b"," + GOOD: ("not_json", None),
     GOOD + b"]": ("not_json", None),
-    GOOD + b',{"_seal":"0"}]': ("not_json", None),
+    GOOD + b',{"seal":"0"}]': ("not_json", None),
     GOOD[:-1] + b",}": ("not_json", None),
     GOOD.replace(b'"', b"'"): ("not_json", None),
     GOOD.replace(b'"t"', b'"\t"'): ("not_json", None),
@@ -46,6 +48,13 @@ VERDICTS = {
     payload("u", [None]): ("wrong_type", "urls"),
     payload("u", ["a", 2]): ("wrong_type", "urls"),
     payload("u", [["a"]]): ("wrong_type", "urls"),
+    GOOD[:-1] + b',"title":{"a":1,"a":2}}': ("wrong_type", "title"),
+    GOOD[:-1] + b',"urls":{"a":1,"a":2}}': ("wrong_type", "urls"),
+    GOOD[:-1] + b',"\\u0074itle" : 1}': ("wrong_type", "title"),
+    GOOD.replace(b'"t"', b'{"z":{"a":1,"a":2}}'): ("wrong_type", "title"),
+    b'{"title":{"z":{"a":1,"a":2}},' + GOOD[1:]: ("valid", None),
+    GOOD[:-1] + b',"url?":"n","url!":7,"a\\"title":0,"x":["a",": b"]}': ("valid", None),
+    b'1,"a":2': ("not_json", None),
 }
 
 
@@ -63,6 +72,30 @@ def test_each_fault_gets_its_status(spark):
     assert_rows(verdicts_of(spark, VERDICTS), expected)
 
 
+def test_no_number_key_or_nesting_is_too_large(spark):
+    number, nested, key = b"9" * 100_000, b'[{"a":' * 20_000 + b"0" + b"}]" * 20_000, b"k" * 60_000
+    verdicts = {
+        b'{"%b":0,' % key + GOOD[1:]: ("valid", None),
+        b'{"%b\\x":0,' % key + GOOD[1:]: ("not_json", None),
+        b'[{"%b":0}]' % key: ("not_object", None),
+        nested[:-1]: ("not_json", None),
+    }
+    for value in (number, nested):
+        verdicts[b'{"other":%b,"title":%b,' % (value, value) + GOOD[1:]] = ("valid", None)
+        verdicts[GOOD.replace(b'"t"', value)] = ("wrong_type", "title")
+        verdicts[value] = ("not_object", None)
+    expected = [(seq, *verdict) for seq, verdict in enumerate(verdicts.values())]
+    assert_rows(verdicts_of(spark, verdicts), expected)
+
+
+def test_a_page_of_135_megabytes_is_valid(spark):
+    before, after = map(F.lit, GOOD.split(b'"d"'))
+    text = F.repeat(F.col("id").cast("string"), 135_000_000).cast("binary")
+    body = F.concat(before, F.lit(b'"'), text, F.lit(b'"'), after).alias("payload")
+    valid = valid_messages(spark.range(1).select(body))
+    assert_rows(valid.select(F.octet_length("document_text")), [(135_000_000,)])
+
+
 def test_mangled_payloads_are_judged_as_a_standard_parser_judges_them(spark):
     rng = random.Random(0)
     pieces = [b"", b"", b" ", b"null", b"\xff", b"\\u00e9", *map(str.encode, '{}[]",:\\01-.e/\0')]
