@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import PIECES, HotKeys
 
 MAX_SLICES = 4096
 
@@ -53,7 +53,7 @@ class Sequences:
         earlier_slices = _earlier([self._key], _SLICE)
         before = F.struct(*(fn(n).over(earlier_slices).alias(n) for n, fn, _ in measures))
         carried = (
-            sliced.where(self._hot.contains(self._key))
+            sliced.where(_is_hot())
             .groupBy(*piece)
             .agg(*(fn(value).alias(n) for n, fn, value in measures))
             .select(F.struct(*piece).alias("_piece"), before.alias("_before"))
@@ -65,20 +65,20 @@ class Sequences:
             .join(carried, same_piece, "left")
             .withColumns({n: F.zeroifnull(n) + F.zeroifnull(f"_before.{n}") for n in sums})
             .withColumns({n: F.greatest(n, f"_before.{n}") for n in maxima})
-            .drop(_SLICE, "_piece", "_before")
+            .drop(_SLICE, PIECES, "_piece", "_before")
         )
 
     def _place_cuts(self, rows: DataFrame) -> list[float]:
-        slices = min(sum(self._hot.pieces.values()), MAX_SLICES)
+        slices = min(self._hot.total_pieces, MAX_SLICES)
         shares = [index / slices for index in range(1, slices)]
-        hot_rows = rows.where(self._hot.contains(self._key))
+        hot_rows = self._hot.with_pieces(rows, self._key).where(_is_hot())
         return sorted(set(hot_rows.approxQuantile(self._order, shares, 0.25 / slices)))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         splits = [-math.inf, *self._cuts, math.inf]
         sliced = Bucketizer(splits=splits, inputCol=self._order, outputCol=_SLICE).transform(rows)
-        own_slice = F.when(self._hot.contains(self._key), F.col(_SLICE).cast("int")).otherwise(0)
-        return sliced.withColumn(_SLICE, own_slice)
+        own_slice = F.when(_is_hot(), F.col(_SLICE).cast("int")).otherwise(0)
+        return self._hot.with_pieces(sliced, self._key).withColumn(_SLICE, own_slice)
 
 
 def with_ordered_key(rows: DataFrame, order: str, name: str = "key") -> DataFrame:
@@ -90,5 +90,9 @@ def with_ordered_key(rows: DataFrame, order: str, name: str = "key") -> DataFram
     return ranged.withColumn(name, F.monotonically_increasing_id())
 
 
+def _is_hot() -> Column:
+    return F.col(PIECES) > 1
+
+
 def _earlier(group: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

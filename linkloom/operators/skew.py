@@ -6,10 +6,9 @@ pages. Plain aggregations need no help, as Spark combines their rows before the
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.settings import HOT_KEY_ROWS
+from linkloom.sources.scratch import materialize, save
 
-# Only the largest keys are split. Any other then holds under 1/MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 2048
+# At most this many hot keys, the largest, are broadcast. Any other holds under a millionth of the
+# rows, so it can be looked up in a shuffled join.
+BROADCAST_KEYS = 2**20
 
 # Pieces are hashed to tasks, which balances well only if each task's share is several pieces.
 PIECES_PER_TASK = 8
@@ -29,16 +30,19 @@ MAX_PIECES = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 SALT = "_salt"
+PIECES = "_pieces"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces to split each hot key, by the key's hash.
+    """A stored ``table`` of the ``count`` hot keys' hashes, and into how many pieces to split each.
 
     It only steers which task gets a row: results are the same whichever keys it holds.
     """
 
-    pieces: dict[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+    count: int = 0
+    total_pieces: int = 0
 
     @classmethod
     def find(
@@ -57,45 +61,55 @@ class HotKeys:
         if largest is not None and largest <= limit:
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        hottest = (
-            rows.select(F.xxhash64(key).alias("hash"))
+        pieces = F.least(F.ceil(F.col("size") * PIECES_PER_TASK / limit), F.lit(MAX_PIECES))
+        hot = save(
+            rows.select(F.xxhash64(key).alias("_hash"))
             .sample(fraction, seed=0)
-            .groupBy("hash")
+            .groupBy("_hash")
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > limit)
-            .orderBy(F.desc("size"))
-            .take(MAX_HOT_KEYS)
+            .select("_hash", pieces.cast("int").alias(PIECES)),
+            pieces=F.zeroifnull(F.sum(PIECES)),
         )
-        piece = limit / PIECES_PER_TASK
-        return cls({row.hash: min(math.ceil(row.size / piece), MAX_PIECES) for row in hottest})
+        return cls(hot.rows, hot.count, hot.figures["pieces"])
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
-
-    def contains(self, key: Column | str) -> Column:
-        """Whether a row's key is hot."""
-        return F.xxhash64(key).isin(list(self.pieces))
+        return bool(self.count)
+
+    def with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the number of `PIECES` of each row's key, which is 1 unless the key is hot."""
+        own_hash = F.xxhash64(key)
+        largest, crowded = self.table, self.count > BROADCAST_KEYS
+        if crowded:
+            largest = materialize(largest.orderBy(F.desc(PIECES), "_hash").limit(BROADCAST_KEYS))
+        rows = rows.withColumn("_hash", own_hash).join(F.broadcast(largest), "_hash", "left")
+        if crowded:
+            # Rows that have their answer already are scattered, so as not to meet in one task.
+            asked = F.when(F.isnull(PIECES), own_hash).otherwise(_scattered(rows))
+            others = self.table.toDF("_hash", "_other").hint("merge")
+            rows = rows.withColumn("_hash", asked).join(others, "_hash", "left")
+            rows = rows.withColumn(PIECES, F.coalesce(PIECES, "_other"))
+        return rows.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop("_hash", "_other")
 
     def spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal a hot key's rows out to its pieces.
-
-        The salt hashes the row with its input partition, which parts even identical rows. A retried
-        task must deal the same way, so nothing is random, and floating-point columns are left out:
-        a sum can come out differently the second time.
-        """
-        exact = [name for name, kind in rows.dtypes if not re.search("double|float", kind)]
-        scattered = F.hash(*exact, F.spark_partition_id())
-        return rows.withColumn(SALT, F.pmod(scattered, self._pieces_of(key)))
+        """Deal a hot key's rows out to its pieces."""
+        sized = self.with_pieces(rows.withColumn(SALT, _scattered(rows)), key)
+        return sized.withColumn(SALT, F.pmod(SALT, F.col(PIECES))).drop(PIECES)
 
     def replicate(self, table: DataFrame, key: str) -> DataFrame:
         """Give each piece of a hot key its own copy of the key's row."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        return self.with_pieces(table, key).withColumn(SALT, every_piece).drop(PIECES)
 
-    def _pieces_of(self, key: str) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self.pieces)
-        entries = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        own = f"xxhash64(`{key}`)"
-        return F.expr(f"IF({own} IN ({hashes}), map({entries})[{own}], 1)")
+
+def _scattered(rows: DataFrame) -> Column:
+    """A hash of the row and its input partition, which parts even identical rows.
+
+    A retried task must deal the same way, so nothing is random, and floating-point columns are left
+    out: a sum can come out differently the second time.
+    """
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+    return F.hash(*exact, F.spark_partition_id())
 
 
 def lookup(

@@ -32,10 +32,20 @@ def test_lookup_equals_a_plain_join(strained, skewed, how):
 def test_no_piece_of_a_hot_key_is_much_larger_than_the_limit(skewed):
     hot = HotKeys.find(skewed, "key")
     sizes = hot.spread(skewed, "key").groupBy("key", SALT).count()
-    assert len(hot.pieces) == 2
+    assert hot.count == 2
     assert sizes.agg(F.max("count")).first()[0] <= 2 * HOT_KEY_ROWS.of(skewed.sparkSession)
 
 
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_thousands_of_hot_keys_are_all_split(strained, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("linkloom.operators.skew.BROADCAST_KEYS", broadcast_keys)
+    rows = strained.range(3000 * 40).withColumn("key", F.col("id") % 3000)
+    hot = HotKeys.find(rows, "key")
+    sizes = hot.spread(rows, "key").groupBy("key", SALT).count()
+    assert sizes.agg(F.max("count")).first()[0] <= HOT_KEY_ROWS.of(strained)
+    assert lookup(rows, strained.range(3000).toDF("key"), "key", hot=hot).count() == rows.count()
+
+
 def test_even_identical_rows_are_spread(skewed):
     copies = skewed.select("key")
     spread = HotKeys.find(copies, "key").spread(copies, "key")
