@@ -1,12 +1,16 @@
 """Related pages: those that the same documents link to.
 
 Pairing all entries of a portal's list would be quadratic, and leaving portals out would be wrong.
-The exact answer is found without either. Each page sets aside the few longest lists that it is
-in, its *portals*, and a list that is a portal of two pages never pairs them. Instead:
+The exact answer is found without either. Only short lists are simply paired. For the long ones:
 
-* Pairs that meet in some other list are counted there, and their common portals are added.
-* Pairs that share nothing but a set of portals all tie, and ties go to the smallest ids. So of
-  the pages in a set of portals, only the first few can be anybody's answer.
+* Pages that are in just the same long lists form a group. They all tie, and ties go to the smallest
+  ids, so only a group's first few, its *leaders*, are compared. The last of these stands in for the
+  rest of its group. However many long lists cover the same pages, these are a handful of leaders.
+* Each leader sets aside the few longest lists that it is in, its *portals*, and a list that is a
+  portal of two leaders never pairs them. Of those that share nothing but a set of portals, again
+  only the first few can be anybody's answer.
+
+What is left to pair are the groups, not the pages, that differ in more long lists than that.
 """
 
 from __future__ import annotations
@@ -21,71 +25,54 @@ from linkloom.sources.scratch import materialize
 
 MIN_SHARED_REFERRERS = 2
 
-# A longer list can be a portal. Where it still has to be paired, it is cut into blocks this size.
+# A list with more entries is long. Where it still has to be paired, it is cut into such blocks.
 BLOCK_SIZE = 64
 
-# A page's further long lists are paired like short ones, as the sets of portals double with each.
+# A leader's further long lists are paired, as the sets of its portals double with each.
 PORTALS_PER_PAGE = 6
 
 
 def most_cocited(documents: DataFrame, places: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each ``id``, the ``related_id`` values with the most ``shared_referrers``."""
-    entries = _list_entries(documents)
-    pages = materialize(_pages_with_portals(entries, block_size))
+    entries = _list_entries(documents, block_size)
+    pages = _pages_with_stand_ins(entries, places)
     cited = materialize(lookup(entries, pages, "id").drop("id"))
-    pairs = (
-        _pairs_within_lists(cited, block_size)
-        .unionByName(_pairs_with_portal_leaders(pages, places))
+    in_long_lists = cited.where(F.col("long") & (F.col("key") == F.col("stand_in")))
+    leaders = materialize(_leaders_with_portals(in_long_lists))
+    long_pairs = materialize(
+        pairs_within_long_lists(in_long_lists, leaders, block_size)
+        .unionByName(_pairs_with_first_in_portals(leaders, places))
         .groupBy(F.least("key", "other").alias("low"), F.greatest("key", "other").alias("high"))
-        .agg((F.sum("in_lists") + F.max("in_portals")).alias("shared_referrers"))
-        .where(F.col("shared_referrers") >= MIN_SHARED_REFERRERS)
-    )
-    from_both_sides = pairs.select(
-        F.stack(F.lit(2), "low", "high", "high", "low").alias("page", "related"), "shared_referrers"
-    )
-    best = top_per_group(from_both_sides, ["page"], [F.desc("shared_referrers"), "related"], places)
-    named = lookup_ends(materialize(best), ("page", "related"), pages.select("key", "id"))
-    return named.select(F.col("page_id").alias("id"), "place", "related_id", "shared_referrers")
-
-
-def _list_entries(documents: DataFrame) -> DataFrame:
-    """The entries of each different list. Documents with the same list count as its ``copies``."""
-    lists = materialize(
-        documents.groupBy(F.sort_array(cited_pages()).alias("cited"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("list", F.monotonically_increasing_id())
+        .agg(F.sum("in_lists").alias("in_lists"), F.max("in_portals").alias("in_portals"))
     )
-    sized = lists.withColumn("size", F.size("cited")).where(F.col("size") > 1)
-    return sized.select("list", "copies", "size", F.explode("cited").alias("id"))
-
 
-def _pages_with_portals(entries: DataFrame, block_size: int) -> DataFrame:
-    """``id``, ``key`` and ``portals`` of the pages with enough referrers to be related to any."""
-    in_long_lists = entries.where(F.col("size") > block_size)
-    portals = (
-        top_per_group(in_long_lists, ["id"], [F.desc("size"), "list"], PORTALS_PER_PAGE)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("list", "copies"))).alias("portals"))
+    by_long_lists = _best(_both_ways(long_pairs, F.col("in_lists") + F.col("in_portals")), places)
+    inherited = lookup(pages, by_long_lists.withColumnRenamed("page", "stand_in"), "stand_in")
+    candidates = (
+        _pairs_within_short_lists(cited.where(~F.col("long")), leaders, long_pairs)
+        .union(inherited.select("key", "related", "shared_referrers"))
+        .groupBy("page", "related")
+        .agg(F.max("shared_referrers").alias("shared_referrers"))
     )
-    referrers = entries.groupBy("id").agg(F.sum("copies").alias("referrers"))
-    pages = referrers.where(F.col("referrers") >= MIN_SHARED_REFERRERS).join(portals, "id", "left")
-    return with_ordered_key(pages.drop("referrers"), "id")
+    best = materialize(_best(candidates, places))
+    named = lookup_ends(best, ("page", "related"), pages.select("key", "id"))
+    return named.select(F.col("page_id").alias("id"), "place", "related_id", "shared_referrers")
 
 
-def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
-    """The pairs in each list that is not a portal of both pages, one block of it per task."""
-    blocks = F.ceil(F.col("size") / block_size).cast("int")
-    set_aside = F.coalesce(F.array_contains("portals.list", F.col("list")), F.lit(False))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+def pairs_within_long_lists(cited: DataFrame, leaders: DataFrame, block_size: int) -> DataFrame:
+    """The pairs of leaders in each list that is not a portal of both, one block of it per task."""
+    sizes = cited.groupBy("list").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    cited = materialize(lookup(materialize(lookup(cited, sizes, "list")), leaders, "key"))
+    set_aside = F.array_contains("portals.list", F.col("list"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     seekers = never_broadcast(cited.where(~set_aside).withColumn("block", every_block))
     partners = cited.select(
         "list",
-        F.pmod(F.hash("key"), blocks).alias("block"),
+        F.pmod(F.hash("key"), F.col("blocks")).alias("block"),
         F.col("key").alias("other"),
         F.col("portals").alias("other_portals"),
         set_aside.alias("passive"),
     )
-    common_portals = F.array_intersect("portals", "other_portals")
     return (
         seekers.join(partners, ["list", "block"])
         .where(F.col("passive") | (F.col("key") < F.col("other")))
@@ -93,31 +80,74 @@ def _pairs_within_lists(cited: DataFrame, block_size: int) -> DataFrame:
             "key",
             "other",
             F.col("copies").alias("in_lists"),
-            F.zeroifnull(_copies_in(common_portals)).alias("in_portals"),
+            _copies_in(F.array_intersect("portals", "other_portals")).alias("in_portals"),
+        )
+    )
+
+
+def _list_entries(documents: DataFrame, block_size: int) -> DataFrame:
+    """The entries of each different list. Documents with the same list count as its ``copies``."""
+    lists = materialize(
+        documents.groupBy(F.sort_array(cited_pages()).alias("cited"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("list", F.monotonically_increasing_id())
+    )
+    marked = lists.where(F.size("cited") > 1).withColumn("long", F.size("cited") > block_size)
+    return marked.select("list", "copies", "long", F.explode("cited").alias("id"))
+
+
+def _pages_with_stand_ins(entries: DataFrame, places: int) -> DataFrame:
+    """The pages with enough referrers to be related to any.
+
+    Each has its ``id``, its ``key``, the key of the leader that is its ``stand_in`` and its
+    ``long_referrers``. A group is known by 128 bits of hashes, which can be combined in any order.
+    """
+    long_list = F.col("long")
+    hashes = (F.bit_xor(F.when(long_list, F.xxhash64(F.lit(half), "list"))) for half in (1, 2))
+    counted = entries.groupBy("id").agg(
+        F.sum("copies").alias("referrers"),
+        F.sum(F.when(long_list, F.col("copies")).otherwise(0)).alias("long_referrers"),
+        F.array(*hashes).alias("group"),
+    )
+    related = counted.where(F.col("referrers") >= MIN_SHARED_REFERRERS)
+    pages = materialize(with_ordered_key(related, "id"))
+    leaders = top_per_group(pages, ["group"], ["key"], places + 1)
+    last_leaders = leaders.groupBy("group").agg(F.max("key").alias("last"))
+    return materialize(
+        lookup(pages, last_leaders, "group").select(
+            "id", "key", F.least("key", "last").alias("stand_in"), "long_referrers"
         )
     )
 
 
-def _pairs_with_portal_leaders(pages: DataFrame, places: int) -> DataFrame:
-    """Each page with the smallest pages of every set of its portals."""
+def _leaders_with_portals(cited: DataFrame) -> DataFrame:
+    sized = lookup(cited, cited.groupBy("list").agg(F.count("*").alias("size")), "list")
+    return (
+        top_per_group(sized, ["key"], [F.desc("size"), "list"], PORTALS_PER_PAGE)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("list", "copies"))).alias("portals"))
+    )
+
+
+def _pairs_with_first_in_portals(leaders: DataFrame, places: int) -> DataFrame:
+    """Each leader with the smallest leaders of every set of its portals."""
     every_choice = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("portals")).cast("int") - 1)
     chosen = F.filter("portals", lambda _, index: F.getbit("choice", index) == 1)
     members = (
-        pages.where(F.isnotnull("portals"))
-        .withColumn("choice", F.explode(every_choice))
+        leaders.withColumn("choice", F.explode(every_choice))
         .select("key", chosen.alias("shared"))
         .where(_copies_in(F.col("shared")) >= MIN_SHARED_REFERRERS)
     )
-    leaders = (
+    firsts = (
         top_per_group(members, ["shared"], ["key"], places + 1)
         .groupBy("shared")
-        .agg(F.collect_list("key").alias("leaders"))
+        .agg(F.collect_list("key").alias("firsts"))
     )
     return (
-        lookup(never_broadcast(members), leaders, "shared")
+        lookup(never_broadcast(members), firsts, "shared")
         .select(
             "key",
-            F.explode("leaders").alias("other"),
+            F.explode("firsts").alias("other"),
             F.lit(0).alias("in_lists"),
             _copies_in(F.col("shared")).alias("in_portals"),
         )
@@ -125,5 +155,41 @@ def _pairs_with_portal_leaders(pages: DataFrame, places: int) -> DataFrame:
     )
 
 
+def _pairs_within_short_lists(
+    cited: DataFrame, leaders: DataFrame, long_pairs: DataFrame
+) -> DataFrame:
+    """The pairs that meet in a short list, both ways, with all the referrers that they share."""
+    others = cited.select("list", F.col("key").alias("high"), F.col("stand_in").alias("other"))
+    pairs = materialize(
+        cited.join(others, "list")
+        .where(F.col("key") < F.col("high"))
+        .groupBy(F.col("key").alias("low"), "high", "stand_in", "other", "long_referrers")
+        .agg(F.sum("copies").alias("in_short_lists"))
+        .withColumn("stand_ins", F.sort_array(F.array("stand_in", "other")))
+    )
+    paired = long_pairs.where("in_lists > 0").select(
+        F.array("low", "high").alias("stand_ins"), "in_lists"
+    )
+    pairs = materialize(lookup(pairs, paired, "stand_ins", "left"))
+    in_portals = _copies_in(F.array_intersect("stand_in_portals", "other_portals"))
+    in_long_lists = F.when(F.col("stand_in") == F.col("other"), F.col("long_referrers")).otherwise(
+        F.zeroifnull("in_lists") + F.zeroifnull(in_portals)
+    )
+    with_portals = lookup_ends(pairs, ("stand_in", "other"), leaders, "left")
+    return _both_ways(with_portals, F.col("in_short_lists") + in_long_lists)
+
+
+def _both_ways(pairs: DataFrame, shared: Column) -> DataFrame:
+    ends = F.stack(F.lit(2), "low", "high", "high", "low").alias("page", "related")
+    counted = pairs.select("low", "high", shared.alias("shared_referrers"))
+    return counted.where(F.col("shared_referrers") >= MIN_SHARED_REFERRERS).select(
+        ends, "shared_referrers"
+    )
+
+
+def _best(candidates: DataFrame, places: int) -> DataFrame:
+    return top_per_group(candidates, ["page"], [F.desc("shared_referrers"), "related"], places)
+
+
 def _copies_in(lists: Column) -> Column:
     return F.aggregate(lists, F.lit(0).cast("bigint"), lambda total, one: total + one["copies"])
