@@ -13,15 +13,15 @@ from linkloom.operators.skew import HotKeys, lookup, lookup_ends
 from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import materialize, save
 
+REGIONS = ("core", "upstream", "downstream", "apart")
+
 _ENDS = ("src", "dst")
 _SMALLEST_LONG = -(2**63)
 
 
 def weak_components(graph: LinkGraph) -> DataFrame:
     """``id``, ``component`` and ``component_size``, where direction does not matter."""
-    edges = both_ways(graph.edges).drop("forward")
-    labels = _merge_connected(edges, graph.vertices, 2 * graph.edge_count, graph.max_degree)
-    return _components(graph, labels).drop("label")
+    return _components(graph, _weak_labels(graph)).drop("label")
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -38,6 +38,39 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return _components(graph, labels, traps).fillna({"rank_trap": False}).drop("label")
 
 
+def bow_tie(graph: LinkGraph) -> DataFrame:
+    """Every page's ``region``, the ``region_size`` and whether it is ``connected`` to the core.
+
+    The core is the largest strong component; of equals, the one with the smallest id. Other pages
+    are upstream if they reach it, downstream if it reaches them, and otherwise apart.
+    """
+    components = _strong_labels(graph).groupBy("label").agg(F.count("*"), F.min("key").alias("key"))
+    in_core = components.orderBy(F.desc("count(1)"), "key").select(F.xxhash64("key")).first()
+    label = _label_with_smallest_on(in_core[0] if in_core else 0)
+    sizes = graph.edge_count, graph.max_degree
+    bounds = _smallest_above_and_below(graph.edges, graph.vertices, label, *sizes)
+    reached, reaches = (F.col(bound) == _SMALLEST_LONG for bound in ("above", "below"))
+    region = (
+        F.when(reached & reaches, "core")
+        .when(reaches, "upstream")
+        .when(reached, "downstream")
+        .otherwise("apart")
+    )
+    pages = graph.with_ids(bounds).join(_weak_labels(graph), "key")
+    placed = save(
+        pages.select("id", region.alias("region"), "label"),
+        island=F.max(F.when(F.col("region") == "core", F.col("label"))),
+        **{name: F.count_if(F.col("region") == name) for name in REGIONS},
+    )
+    size_of = F.map_from_arrays(F.lit(list(REGIONS)), F.lit([*map(placed.figures.get, REGIONS)]))
+    return placed.rows.select(
+        "id",
+        "region",
+        size_of[F.col("region")].cast("bigint").alias("region_size"),
+        (F.col("label") == F.lit(placed.figures["island"])).alias("connected"),
+    )
+
+
 def communities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
     """``id``, ``community`` and ``community_size``; a community is named after one page's id."""
     labels = community_labels(graph, iterations)
@@ -64,7 +97,7 @@ def community_labels(graph: LinkGraph, iterations: int) -> DataFrame:
         return links.repeat(start, vote, iterations).rows
 
 
-def _merge_connected(edges: DataFrame, keys: DataFrame, edge_count: int, largest: int) -> DataFrame:
+def connected_labels(edges: DataFrame, keys: DataFrame, edge_count: int, largest: int) -> DataFrame:
     """Give connected keys one ``label``: spread the smallest a few steps, contract, and repeat.
 
     Labels are hashed keys (the hash is one-to-one on 64 bits). In that random order even a plain
@@ -87,11 +120,16 @@ def _merge_connected(edges: DataFrame, keys: DataFrame, edge_count: int, largest
     if not between.count:
         return labels
     groups = materialize(labels.select(F.col("label").alias("key")).distinct())
-    merged = _merge_connected(between.rows, groups, between.count, between.count)
+    merged = connected_labels(between.rows, groups, between.count, between.count)
     relabelled = lookup(labels, merged.toDF("label", "merged"), "label")
     return materialize(relabelled.select("key", F.col("merged").alias("label")))
 
 
+def _weak_labels(graph: LinkGraph) -> DataFrame:
+    edges = both_ways(graph.edges).drop("forward")
+    return connected_labels(edges, graph.vertices, 2 * graph.edge_count, graph.max_degree)
+
+
 def _strong_labels(graph: LinkGraph) -> DataFrame:
     """``key`` and ``label`` by forward-backward search from many pages at once.
 
@@ -121,8 +159,11 @@ def _strong_labels(graph: LinkGraph) -> DataFrame:
 def _label_with_smallest_on_busiest_page(graph: LinkGraph) -> Column:
     """A one-to-one hash of ``key``, shifted so that the first pass finds the giant component."""
     busiest = F.max_by(F.xxhash64("key"), F.least("in_degree", "out_degree"))
-    shift = (graph.vertices.agg(busiest).first()[0] or 0) ^ _SMALLEST_LONG
-    return F.xxhash64("key").bitwiseXOR(F.lit(shift))
+    return _label_with_smallest_on(graph.vertices.agg(busiest).first()[0] or 0)
+
+
+def _label_with_smallest_on(key_hash: int) -> Column:
+    return F.xxhash64("key").bitwiseXOR(F.lit(key_hash ^ _SMALLEST_LONG))
 
 
 def _smallest_above_and_below(

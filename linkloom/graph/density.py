@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.graph.components import connected_labels
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.propagation import own, sent
 from linkloom.operators.skew import HotKeys, lookup, lookup_ends, never_broadcast
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, save
+
+# Pages that unravel one after the other average under twice the minimum of neighbours. A page is
+# fragile if it has under this many times the minimum.
+_FRAGILE_BELOW = 3
+
+# The links among fragile pages that one task peels in memory.
+_LINKS_PER_PEEL = 2**21
 
 
 def dense_core(graph: LinkGraph, min_neighbours: int = 5) -> DataFrame:
     """The largest set of pages that each have ``min_neighbours`` neighbours within it.
 
     Returns ``id``, ``core_neighbours`` and ``neighbours``. A page that falls below the minimum
-    tells its neighbours once, so no step has to count the remaining links again.
+    tells its neighbours once, so no step has to count the remaining links again. What the first
+    steps leave unfinished are long bands that lose a few pages at a time; tasks peel these whole.
     """
     neighbours = materialize(graph.neighbours().drop("mutual"))
     degrees = neighbours.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("neighbours"))
-    start = degrees.withColumns(
-        {"core_neighbours": F.col("neighbours"), "leaving": F.col("neighbours") < min_neighbours}
-    )
-    remaining = own("core_neighbours") - F.count(sent("key"))
+    falls = F.col("neighbours") < min_neighbours
+    start = degrees.withColumns({"core_neighbours": F.col("neighbours"), "leaving": falls})
+    # A page that has told its neighbours has no count any more.
+    remaining = own(F.when(~F.col("leaving"), F.col("core_neighbours"))) - F.count(sent("key"))
     with graph.along(neighbours) as links:
         step = links.step(
             F.col("leaving"),
             neighbours=own("neighbours"),
             core_neighbours=remaining,
-            leaving=(own("core_neighbours") >= min_neighbours) & (remaining < min_neighbours),
+            leaving=remaining < min_neighbours,
         )
-        state = links.settle(start, step, F.col("leaving"))
-    core = state.where(F.col("core_neighbours") >= min_neighbours)
+        unravel = partial(_unravel, graph=graph, neighbours=neighbours, minimum=min_neighbours)
+        core = links.settle(start, step, F.col("leaving"), unravel).dropna()
     return graph.with_ids(core).select("id", "core_neighbours", "neighbours")
 
 
@@ -54,6 +67,50 @@ def local_clustering(graph: LinkGraph) -> DataFrame:
     )
 
 
+def _unravel(state: DataFrame, graph: LinkGraph, neighbours: DataFrame, minimum: int) -> DataFrame:
+    """Drop the peeled pages, and mark as ``leaving`` all that must follow those already so marked.
+
+    Each connected group of fragile pages goes to one task, or in pieces to several if it is too
+    large. A task can only miss pages, never mark one wrongly, and later steps find the rest.
+    """
+
+    def peel(links: pa.Table) -> pa.Table:
+        others, remaining, doomed = defaultdict(list), {}, set()
+        columns = (links[name].to_numpy() for name in ("src", "dst", "remaining", "leaving"))
+        for page, other, count, leaving in zip(*columns):
+            others[page].append(other)
+            remaining[page] = count
+            if leaving:
+                doomed.add(page)
+        untold = list(doomed)
+        while untold:
+            for other in (remaining.keys() & others[untold.pop()]) - doomed:
+                remaining[other] -= 1
+                if remaining[other] < minimum:
+                    doomed.add(other)
+                    untold.append(other)
+        return pa.table({"doomed": pa.array(doomed, pa.int64())})
+
+    alive = state.dropna()
+    fragile = alive.where(F.col("core_neighbours") < _FRAGILE_BELOW * minimum)
+    keys = fragile.select("key")
+    among = save(lookup_ends(neighbours, ("src", "dst"), keys, "left_semi", graph.max_degree))
+    labels = connected_labels(among.rows, keys, among.count, _FRAGILE_BELOW * minimum)
+    members = materialize(fragile.join(labels, "key"))
+    pieces = F.greatest(F.ceil(F.sum("core_neighbours") / _LINKS_PER_PEEL), F.lit(1))
+    groups = members.groupBy("label").agg(F.when(F.bool_or("leaving"), pieces).alias("pieces"))
+    doomed = (
+        lookup(members, groups.dropna(), "label")
+        .withColumnsRenamed({"key": "src", "core_neighbours": "remaining"})
+        .join(among.rows, "src")
+        .groupBy("label", F.pmod(F.xxhash64("src"), F.col("pieces")))
+        .applyInArrow(peel, "doomed bigint")
+    )
+    marked = alive.join(doomed, F.col("key") == F.col("doomed"), "left")
+    leaving = F.col("leaving") | F.isnotnull("doomed")
+    return materialize(marked.withColumn("leaving", leaving).drop("doomed"))
+
+
 def _triangles(neighbours: DataFrame, degrees: DataFrame, max_degree: int) -> DataFrame:
     """Triangles per ``key``, each found once from its corner of lowest degree.
 

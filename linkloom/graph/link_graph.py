@@ -16,12 +16,15 @@ from linkloom.operators.links import (
     page_degrees,
 )
 from linkloom.operators.ordered import with_ordered_key
-from linkloom.operators.skew import lookup_ends
+from linkloom.operators.skew import HotKeys, lookup, lookup_ends
 from linkloom.sources import files
 from linkloom.sources.scratch import materialize, save
 
 _SIZES = ("vertex_count", "edge_count", "link_count", "max_degree")
 
+# In a part of a graph, this key stands for all pages outside it.
+OUTSIDE = -1
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -102,9 +105,29 @@ class LinkGraph:
             .agg((F.count("*") == 2).alias("mutual"))
         )
 
-    def along_links(self) -> Propagation:
-        """Send values from fathers to children."""
-        return Propagation(self.edges, self.vertices, self.edge_count, self.max_degree)
+    def along_links(self, *facts: str) -> Propagation:
+        """Send values from fathers to children. A page knows these columns of its vertex."""
+        return Propagation(self.edges, self.vertices, self.edge_count, self.max_degree, facts)
+
+    def links_of(self, fathers: DataFrame) -> LinkGraph:
+        """The part of the graph that the pages with these ``key`` values link to.
+
+        Its other pages have one link to `OUTSIDE` in place of any of their own, so an algorithm can
+        tell whether it needed those.
+        """
+        sources = fathers.select(F.col("key").alias("src"))
+        hubs = HotKeys.find(self.edges, "src", self.max_degree)
+        kept = save(lookup(self.edges, sources, "src", "left_semi", hubs))
+        vertices = save(self.vertices.join(keys_of(kept.rows), "key", "left_semi"))
+        exits = (
+            vertices.rows.where(F.col("out_degree") > 0)
+            .join(fathers, "key", "left_anti")
+            .select("key", F.lit(OUTSIDE), F.lit(1.0))
+        )
+        outside = self.edges.sparkSession.range(OUTSIDE, OUTSIDE + 1, numPartitions=1).toDF("key")
+        pages = vertices.rows.unionByName(outside, allowMissingColumns=True).distinct()
+        edges, count = kept.rows.union(exits), kept.count + vertices.count
+        return LinkGraph(pages, edges, vertices.count, count, count, self.max_degree)
 
     def along(self, two_way_edges: DataFrame) -> Propagation:
         """Send values over this graph's `neighbours`, or over its links taken `both_ways`."""

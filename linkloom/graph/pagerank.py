@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.link_graph import LinkGraph
-from linkloom.graph.propagation import STEPS_PER_SAVE, own, sent
+from linkloom.graph.link_graph import OUTSIDE, LinkGraph
+from linkloom.graph.propagation import STEPS_PER_SAVE, fits_one_task, own, sent
 from linkloom.sources.scratch import save
 
 # The rank that every page has by itself, and the part of a rank that is passed on.
@@ -23,6 +23,9 @@ DAMPING = 0.85
 TOLERANCE = 0.0001
 FIXED_ITERATIONS = 10
 
+# The links are cut down when no more than this share of their pages is still gaining.
+_NARROW_AT = 0.5
+
 
 def inflow(value: str) -> Column:
     """In a step: the damped sum of the shares that a page receives."""
@@ -34,21 +37,42 @@ def converged_ranks(graph: LinkGraph, tolerance: float = TOLERANCE) -> DataFrame
 
     Pages pass on only their ``delta``, what they received in the last step, so nearly all of them
     fall silent long before the end. At each save the silent ones leave the state: the later steps
-    sort, shuffle and write only the pages that still send or receive.
+    sort, shuffle and write only the pages that still send or receive. Once few pages are left, the
+    steps also read only these pages' links. Should another page then have to send after all, the
+    steps since the last save are done again over all links, so the result is the same.
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
     sends = F.col("delta") > tolerance
     received = inflow("delta")
+    gaining = F.col("gain") > tolerance
+    figures = {
+        "unsettled": F.count_if(sends & F.col("is_father")),
+        "gaining": F.count_if(gaining),
+        "escaped": F.count_if(F.col("key") == OUTSIDE),
+    }
     states = [graph.vertices.select("key", F.lit(RESET).alias("gain"), F.lit(RESET).alias("delta"))]
-    with graph.along_links() as links:
-        step = links.step(sends, gain=F.zeroifnull(own("gain")) + received, delta=received)
-        unsettled = graph.vertex_count
-        while unsettled:
-            senders = states[-1].where(sends).withColumn("gain", F.lit(0.0))
-            saved = links.repeat(senders, step, STEPS_PER_SAVE, unsettled=F.count_if(sends))
-            states.append(saved.rows)
-            unsettled = saved.figures["unsettled"]
+
+    def run_within(part: LinkGraph) -> LinkGraph | None:
+        """Add states until the end, or until the part that is returned suits better."""
+        with part.along_links("out_degree") as links:
+            gain = F.zeroifnull(own("gain")) + received
+            step = links.step(sends, gain=gain, delta=received, is_father=own("out_degree") > 0)
+            while True:
+                senders = states[-1].where(sends).withColumn("gain", F.lit(0.0))
+                saved = links.repeat(senders, step, STEPS_PER_SAVE, **figures)
+                if saved.figures["escaped"]:
+                    return graph
+                states.append(saved.rows.drop("is_father"))
+                if not saved.figures["unsettled"]:
+                    return None
+                few_left = saved.figures["gaining"] <= _NARROW_AT * part.vertex_count
+                if few_left and not fits_one_task(saved.rows.sparkSession, part.edge_count):
+                    return part.links_of(saved.rows.where(gaining))
+
+    part = graph
+    while part:
+        part = run_within(part)
     ranks = reduce(DataFrame.union, states).groupBy("key").agg(F.sum("gain").alias("pagerank"))
     return graph.with_ids(ranks)
 

@@ -11,7 +11,7 @@ and those `sent` to it. This finds the smallest label within three links above e
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,11 +67,17 @@ class Propagation:
     and a popular target needs no care because sums and minima are combined before the shuffle.
 
     Every page also gets a *home* link to itself, over which it keeps its own values. A step thus
-    reads the state once, and a chain of steps is a plan of linear size.
+    reads the state once, and a chain of steps is a plan of linear size. The columns of ``keys``
+    that are named as ``facts`` lie on that link, to be read with `own`.
     """
 
     def __init__(
-        self, edges: DataFrame, keys: DataFrame, edge_count: int, largest: int | None = None
+        self,
+        edges: DataFrame,
+        keys: DataFrame,
+        edge_count: int,
+        largest: int | None = None,
+        facts: Sequence[str] = (),
     ) -> None:
         self._caller = edges.sparkSession
         partitions = _partitions_for(self._caller, edge_count)
@@ -79,7 +85,7 @@ class Propagation:
         self._session = sibling_session(self._caller, settings)
         self._hubs = HotKeys.find(edges, "src", largest, task_rows=edge_count // partitions)
 
-        home = keys.selectExpr("key AS src", "key AS dst", "true AS home")
+        home = keys.selectExpr("key AS src", "key AS dst", "true AS home", *facts)
         away = edges.withColumn("home", F.lit(False))
         routes = rebind(away.unionByName(home, allowMissingColumns=True), self._session)
         layout, self._is_sender = ["src"], F.col("key") == F.col("src")
@@ -146,6 +152,11 @@ class Propagation:
         return save(state, read_with=self._caller, **figures)
 
 
+def fits_one_task(spark: SparkSession, edge_count: int) -> bool:
+    """Whether a step over so many links is as quick as a step can be."""
+    return edge_count <= min(MIN_TASK_LINKS, LINKS_PER_TASK.of(spark))
+
+
 def _partitions_for(spark: SparkSession, edge_count: int) -> int:
     to_use_cores = min(spark.sparkContext.defaultParallelism, edge_count // MIN_TASK_LINKS)
     return max(2, to_use_cores, math.ceil(edge_count / LINKS_PER_TASK.of(spark)))

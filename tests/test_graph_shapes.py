@@ -55,9 +55,11 @@ def test_depth_has_no_limit_and_ties_go_to_the_smallest_url(spark):
     )
 
 
-def test_a_band_unravels_from_its_ends_while_a_closed_one_stays_in_the_core(spark):
-    band, ring = pages("band", 60), pages("ring", 8)
-    links = [(band[at - gap], band[at]) for gap in (1, 2, 3) for at in range(gap, 60)]
+@pytest.mark.parametrize("length, links_per_peel", [(9000, 2**21), (80, 100)])
+def test_a_band_unravels_while_a_closed_one_stays(spark, monkeypatch, length, links_per_peel):
+    monkeypatch.setattr(density, "_LINKS_PER_PEEL", links_per_peel)
+    band, ring = pages("band", length), pages("ring", 8)
+    links = [(band[at - gap], band[at]) for gap in (1, 2, 3) for at in range(gap, length)]
     links += [(ring[at - gap], ring[at]) for gap in (1, 2, 3) for at in range(8)]
     core = density.dense_core(graph_of(spark, [*links, (band[30], ring[0])]))
     assert_rows(core, [(page, 6, 7 if page == ring[0] else 6) for page in ring])
@@ -82,3 +84,21 @@ def test_related_pages_are_exact_however_many_lists_count_as_long(spark, block_s
     rows = [{"id": name, "children": children} for name, children in lists.items()]
     related = cocitation.most_cocited(made_up.frame(spark, "document_store", rows), 5, block_size)
     assert_rows(related, brute_force.most_cocited(lists, 5))
+
+
+@pytest.mark.parametrize("count", [7, 20])
+def test_more_pages_under_the_same_long_lists_add_no_pairs(spark, monkeypatch, count):
+    paired, pair = [], cocitation.pairs_within_long_lists
+
+    def counting_pairs(*arguments):
+        paired.append(pair(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(cocitation, "pairs_within_long_lists", counting_pairs)
+    for names in pages("page", 400), pages("page", 800):
+        lists = {f"portal {number}": names[10 * number :] for number in range(count)}
+        lists["short"] = names[5::100]
+        rows = [{"id": name, "children": children} for name, children in lists.items()]
+        related = cocitation.most_cocited(made_up.frame(spark, "document_store", rows))
+        assert_rows(related, brute_force.most_cocited(lists, 5))
+    assert paired[0].count() == paired[1].count()

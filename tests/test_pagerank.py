@@ -62,6 +62,39 @@ def test_split_hubs_and_a_lost_cache_change_no_rank(strained, hub_links, monkeyp
     assert by_id(ranks) == pytest.approx(brute_force.converged_ranks(hub_links), rel=1e-9)
 
 
+@pytest.fixture
+def links_read(monkeypatch):
+    """The number of links that each job of steps runs over."""
+    counts, repeat = [], propagation.Propagation.repeat
+
+    def counting_repeat(links, *arguments, **figures):
+        counts.append(links._routes.where("NOT home").count())
+        return repeat(links, *arguments, **figures)
+
+    monkeypatch.setattr(propagation.Propagation, "repeat", counting_repeat)
+    monkeypatch.setattr(propagation, "MIN_TASK_LINKS", 100)
+    return counts
+
+
+def test_late_steps_read_only_the_links_of_pages_that_still_gain(spark, links_read):
+    links = ["xy", "yx", "yz", "zx", *((f"leaf {n}", f"end {n}") for n in range(300))]
+    ranks = pagerank.converged_ranks(graph_of(spark, links))
+    assert by_id(ranks) == pytest.approx(brute_force.converged_ranks(links), rel=1e-9)
+    assert links_read[:2] == [304, 304] and set(links_read[2:]) == {4}
+
+
+def test_steps_that_needed_more_links_are_done_again(spark, links_read, monkeypatch):
+    links, links_of = ["xy", "yx", *((str(n), "end") for n in range(300))], LinkGraph.links_of
+
+    def too_few_links(graph, fathers):
+        return links_of(graph, fathers.where("key % 2 = 0"))
+
+    monkeypatch.setattr(LinkGraph, "links_of", too_few_links)
+    ranks = pagerank.converged_ranks(graph_of(spark, links), 0.01)
+    assert by_id(ranks) == pytest.approx(brute_force.converged_ranks(links, 0.01), rel=1e-9)
+    assert links_read == [302, 2, 302]
+
+
 def test_refined_ranks_keep_their_bound_however_wrong_the_guesses(spark, hub_links):
     wrong = [("hub", 0.0), ("x", 1e300), ("1", -5.0), ("2", None), ("3", 250.0), ("gone", 1.0)]
     guesses = made_up.frame(spark, "id string, pagerank double", wrong)
