@@ -7,8 +7,10 @@ import re
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SESSION_SETTINGS = {
@@ -16,6 +18,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A job generates more classes than the default 100, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bucketed snapshots have one sorted file per bucket, so joins need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python line of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,7 +46,9 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     inherited = sibling.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings)).items():
         if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+            # Joining a session can leave settings of the context in it, which no session may set.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
     return sibling
 
 

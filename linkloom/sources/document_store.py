@@ -1,22 +1,25 @@
 """The keyed document store: one current document per page id.
 
 The store is a snapshot plus the writes made since, which are applied on reading. A write therefore
-costs what it changes: a micro-batch never reads the store, and no job but `compact` copies a text.
+costs what it changes, and a micro-batch never reads the store. The snapshot is bucketed by id, so
+reading brings the writes to its buckets and never shuffles the snapshot's texts.
 
-A document's content and its rank are written independently, and of each the highest version counts,
-in whatever order the writes are read. Three columns beside the document say which that is. All are
-null in a snapshot that came from elsewhere.
+A document's content and its ranks are written independently, and of each the highest version
+counts, in whatever order the writes are read. Some columns beside the document say which that is.
+All are null in a snapshot that came from elsewhere.
 
 ``content_version``
     The crawl that the content is from, and a ``revision`` for writes that share it: a redelivery
     has a lower one than the first delivery, and erasing or refilling the content raises it.
+``update_version``
+    Likewise, the numbered update that ``updated_rank`` is from.
 ``rank_version``
-    When the rank was written, and its place among the ranks written then.
+    When a ranking job wrote ``pagerank``. Of the two ranks, the one written later counts.
 ``rank_reset_at``
     When the content was written. A rank from before then reads as 0, and if the content was erased
     then, the document is gone.
 
-"When" is the table's version number, or the write's own time in a time-ordered store.
+"When" is the table version that a write's commit got, or its own time in a time-ordered store.
 """
 
 from __future__ import annotations
@@ -25,20 +28,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.sources import files
+from linkloom.sources.catalog import Buckets
 from linkloom.sources.schemas import CONTENT_COLUMNS, DOCUMENT_COLUMNS, DOCUMENTS, no_rows
 from linkloom.sources.versioned import Batch, Version, VersionedTable
 
+_NUMBERED = "struct<arrival: bigint, seq: bigint, revision: bigint>"
 _STORED = (
-    f"{DOCUMENTS}, rank_reset_at bigint, "
-    "content_version struct<arrival: bigint, seq: bigint, revision: bigint>, "
-    "rank_version struct<written_at: bigint, seq: bigint>"
+    f"{DOCUMENTS}, rank_reset_at bigint, content_version {_NUMBERED}, "
+    f"rank_version struct<written_at: bigint>, updated_rank double, update_version {_NUMBERED}"
 )
 
 _VERSION_OF = {
     **dict.fromkeys([*CONTENT_COLUMNS, "rank_reset_at", "content_version"], "content_version"),
     **dict.fromkeys(["pagerank", "rank_version"], "rank_version"),
+    **dict.fromkeys(["updated_rank", "update_version"], "update_version"),
 }
 
+# Stands in the files for the version that their commit will get.
+_AT_COMMIT = 2**63 - 1
+
 
 class DocumentStore:
     """Documents that crawls replace and rank runs update.
@@ -53,7 +61,7 @@ class DocumentStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.table = VersionedTable(spark, path, _STORED, _newest_writes)
+        self.table = VersionedTable(spark, path, _STORED, _newest_writes, _with_commit_time)
         properties = self.table.current().properties
         if "time_ordered" not in properties:
             raise FileNotFoundError(f"there is no document store at {path}")
@@ -61,18 +69,27 @@ class DocumentStore:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, snapshot: str | None = None, time_ordered: bool = False
+        cls,
+        spark: SparkSession,
+        path: str,
+        snapshot: str | None = None,
+        time_ordered: bool = False,
+        in_place: bool = False,
     ) -> DocumentStore:
         """Start a store in an empty folder, from Parquet documents with unique ids if given.
 
-        The snapshot is neither copied nor changed, and must stay until the first `compact`.
+        They are copied into buckets and never changed. A store that will hardly be written to can
+        read them ``in_place`` instead; they must then stay until the first `compact`.
         """
         if snapshot and not files.exists(spark, snapshot):
             raise FileNotFoundError(f"there is no snapshot at {snapshot}")
         table = VersionedTable(spark, path)
         if files.names_in(spark, path) or not table.initialize(snapshot, time_ordered=time_ordered):
             raise FileExistsError(f"{path} is not empty")
-        return cls(spark, path)
+        store = cls(spark, path)
+        if snapshot and not in_place:
+            store.compact()
+        return store
 
     @classmethod
     def open_or_create(
@@ -90,7 +107,9 @@ class DocumentStore:
 
     def read_with_origin(self) -> DataFrame:
         """The documents, their crawl's ``seq`` and ``last_writer``: crawl, rank or none."""
-        ranked_at = F.col("rank_version.written_at")
+        updated_at = -F.col("update_version.revision")
+        ranked_at = F.greatest("rank_version.written_at", updated_at)
+        rank = F.when(ranked_at == updated_at, F.col("updated_rank")).otherwise(F.col("pagerank"))
         reset_at = F.col("rank_reset_at")
         was_reset = reset_at.isNotNull() & (ranked_at.isNull() | (ranked_at < reset_at))
         last_writer = F.when(was_reset, "crawl").when(ranked_at.isNotNull(), "rank")
@@ -98,7 +117,7 @@ class DocumentStore:
         return not_deleted.select(
             "id",
             *CONTENT_COLUMNS,
-            F.when(was_reset, 0.0).otherwise(F.col("pagerank")).alias("pagerank"),
+            F.when(was_reset, 0.0).otherwise(rank).alias("pagerank"),
             F.col("content_version.seq").alias("seq"),
             last_writer.otherwise("none").alias("last_writer"),
         )
@@ -110,8 +129,8 @@ class DocumentStore:
     def upsert_ranks(self, ranks: DataFrame) -> int:
         """Set ``pagerank`` by ``id`` and nothing else.
 
-        Unknown ids become stubs. Ranks that are null or not above 0 are ignored. If an id comes
-        several times, its highest ``update_seq`` counts.
+        Unknown ids become stubs. Ranks that are null or not above 0 are ignored. Of an id's ranks
+        that have an ``update_seq``, the highest counts, in whichever call it came.
         """
         return self._write(self._rank_writes(ranks))
 
@@ -148,15 +167,19 @@ class DocumentStore:
     def compact(self) -> int:
         """Write a new snapshot, so that reading is a plain scan again. Others can write on."""
         version = self.table.current()
-        return self.table.replace(self._rows(version), derived_from=version)
+        size = sum(files.total_bytes(self.spark, self.table.locate(f)) for f in version.folders)
+        buckets = Buckets.for_size(self.spark, "id", size)
+        return self.table.replace(self._rows(version), derived_from=version, buckets=buckets)
 
     def _rows(self, version: Version | None = None) -> DataFrame:
         """One row per id in the stored layout, including the empty ones that deletions leave."""
         version = version or self.table.current()
-        snapshot = self.table.scan([version.base] if version.base else [])
+        snapshot = self.table.scan_base(version)
         if not version.appended:
             return snapshot
-        writes = _newest_writes(self.table.scan(list(version.appended)))
+        appended = self.table.scan(version, list(version.appended))
+        if version.buckets:
+            appended = Buckets(*version.buckets).deal(appended)
         wins = {
             order: _is_newer(F.col(f"new.{order}"), F.col(f"old.{order}"))
             for order in set(_VERSION_OF.values())
@@ -165,31 +188,32 @@ class DocumentStore:
             F.when(wins[order], F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
             for name, order in _VERSION_OF.items()
         )
-        # A left and an anti join, because a full outer join always shuffles the whole snapshot,
-        # even where the writes are small enough for Spark to broadcast.
-        updated = snapshot.alias("old").join(writes.alias("new"), "id", "left")
-        return updated.select("id", *newest).unionByName(writes.join(snapshot, "id", "left_anti"))
+        writes = _newest_writes(appended).alias("new")
+        return snapshot.alias("old").join(writes, "id", "full").select("id", *newest)
 
     def _crawl_writes(self, records: DataFrame) -> DataFrame:
         written_at = self._clock(F.col("arrived_at"))
-        version = F.struct(
-            (written_at if self.time_ordered else F.lit(0)).alias("arrival"),
-            F.col("seq"),
-            (-written_at).alias("revision"),
-        )
         return records.select(
             "id",
             *CONTENT_COLUMNS,
             written_at.alias("rank_reset_at"),
-            version.alias("content_version"),
+            self._numbered("seq", written_at).alias("content_version"),
         )
 
     def _rank_writes(self, ranks: DataFrame) -> DataFrame:
         run_at = F.col("run_at") if "run_at" in ranks.columns else F.current_timestamp()
-        seq = F.col("update_seq") if "update_seq" in ranks.columns else F.lit(0)
-        version = F.struct(self._clock(run_at).alias("written_at"), seq.alias("seq"))
-        return ranks.where(F.col("pagerank") > 0).select(
-            "id", "pagerank", version.alias("rank_version")
+        positive = ranks.where(F.col("pagerank") > 0)
+        if "update_seq" in ranks.columns:
+            version = self._numbered("update_seq", self._clock(run_at)).alias("update_version")
+            return positive.select("id", F.col("pagerank").alias("updated_rank"), version)
+        version = F.struct(self._clock(run_at).alias("written_at")).alias("rank_version")
+        return positive.select("id", "pagerank", version)
+
+    def _numbered(self, seq: str, written_at: Column) -> Column:
+        return F.struct(
+            (written_at if self.time_ordered else F.lit(0)).alias("arrival"),
+            F.col(seq).alias("seq"),
+            (-written_at).alias("revision"),
         )
 
     def _erasures(self, ids: DataFrame) -> DataFrame:
@@ -202,9 +226,7 @@ class DocumentStore:
         )
 
     def _clock(self, own_time: Column) -> Column:
-        if self.time_ordered:
-            return F.unix_micros(own_time)
-        return F.lit(self.table.current().number + 1)
+        return F.unix_micros(own_time) if self.time_ordered else F.lit(_AT_COMMIT)
 
     def _in_stored_layout(self, *writes: DataFrame) -> DataFrame:
         rows = no_rows(self.spark, _STORED)
@@ -222,6 +244,23 @@ def _newest_writes(writes: DataFrame) -> DataFrame:
     return writes.groupBy("id").agg(*newest)
 
 
+def _with_commit_time(writes: DataFrame, commit: int) -> DataFrame:
+    def filled_in(time: str, sign: int = 1) -> Column:
+        return F.expr(f"if({time} = {sign * _AT_COMMIT}, {sign * commit}, {time})")
+
+    def with_field(version: str, name: str, sign: int) -> Column:
+        return F.col(version).withField(name, filled_in(f"{version}.{name}", sign))
+
+    return writes.withColumns(
+        {
+            "rank_reset_at": filled_in("rank_reset_at"),
+            "content_version": with_field("content_version", "revision", -1),
+            "update_version": with_field("update_version", "revision", -1),
+            "rank_version": with_field("rank_version", "written_at", 1),
+        }
+    )
+
+
 def _is_newer(new: Column, old: Column) -> Column:
     return F.coalesce(new > old, new.isNotNull())
 

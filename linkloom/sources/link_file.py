@@ -4,21 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.sources.versioned import VersionedTable
+from linkloom.sources.exports import publish_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` column of a text file, a folder of them, or the newest export at ``path``."""
-    export = _export(spark, path)
-    return export.read() if export.current().number else spark.read.text(path).toDF("line")
+    """The ``line`` column of a text file or a folder of them."""
+    return spark.read.text(path).toDF("line")
 
 
-def write_lines(lines: DataFrame, path: str) -> tuple[str, int]:
-    """Replace the export at ``path``. Returns the folder of the text files and the line count."""
-    export = _export(lines.sparkSession, path)
-    count = export.replace(lines.select("line"))
-    return export.locate(export.current().base), count
-
-
-def _export(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "line string", file_format="text")
+def write_lines(lines: DataFrame, path: str) -> int:
+    """Replace the export at ``path``. Returns the number of lines."""
+    return publish_lines(lines.select("line"), path)["count"]

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkloom.session import is_local
 from linkloom.sources import files
-from linkloom.sources.schemas import LINKS
-from linkloom.sources.scratch import write_measured
-from linkloom.sources.versioned import Batch, ConcurrentRewrite
+from linkloom.sources.catalog import details_of, location_clause, passing_name, sql_string
+from linkloom.sources.schemas import LINKS, no_rows
+from linkloom.sources.scratch import shared_folder
+from linkloom.sources.versioned import Batch, ConcurrentRewrite, VersionedTable
+
+_HOME_PROPERTY = "linkloom.home"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LinkTable:
-    """An ordinary external Parquet table, so that any SQL client can read it by name.
+    """An ordinary catalog table, so that any SQL client can read it by name.
 
-    Its files are kept in ``<table>_files`` within the folder of its database.
+    What the library keeps for it lies in its `home`: by default ``<table>_files`` within the folder
+    of its database. The home records which folder holds the content that the library last wrote, so
+    a process without the catalog entry finds it again. A table that someone else has defined can be
+    read and appended to, whatever its format, partitions and buckets.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -28,81 +38,154 @@ class LinkTable:
         self._database = database or spark.catalog.currentDatabase()
         self.name = f"{self._database}.{self._table}"
 
+    @classmethod
+    def attach(cls, spark: SparkSession, name: str, location: str) -> LinkTable:
+        """Enter the table whose home is ``location`` into the catalog. A new home starts empty."""
+        table, home = cls(spark, name), files.qualified(spark, location)
+        if spark.catalog.tableExists(table.name) and table._recorded_home() != home:
+            raise ValueError(f"the name {table.name} is taken by another table")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table._database}")
+        table.home = home
+        if not table.exists():
+            table.replace(no_rows(spark, LINKS))
+        table.finish_appends()
+        return table
+
+    @cached_property
+    def home(self) -> str:
+        """The folder for the table's content and for the records of its appends."""
+        if recorded := self._recorded_home():
+            return recorded
+        details = dict(self.spark.sql(f"DESCRIBE DATABASE {self._database}").collect())
+        # Unlike a table's location, a database's is reported with URL escapes.
+        folder = f"{unquote(details['Location'])}/{self._table.lower()}_files"
+        if folder.startswith("file:") and not is_local(self.spark):
+            if not folder.startswith(files.qualified(self.spark, shared_folder(self.spark)) + "/"):
+                raise ValueError(f"executors cannot share {folder}; attach the table elsewhere")
+        return folder
+
+    def exists(self) -> bool:
+        """Whether there is such a table. This brings its catalog entry in line with its home."""
+        if not self.spark.catalog.databaseExists(self._database):
+            return False
+        if self._recorded_home() or not self.spark.catalog.tableExists(self.name):
+            content = VersionedTable(self.spark, self.home)
+            if not (newest := content.current().base):
+                return False
+            self._enter(content.locate(newest))
+        return True
+
+    def require(self) -> None:
+        """Fail unless the table `exists`."""
+        if not self.exists():
+            raise ValueError(f"there is no link table {self.name}; rebuild, load or attach it")
+
     def read(self) -> DataFrame:
         """All rows, including those that other sessions have just added."""
+        self.require()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select("father", "child")
 
     def replace(self, links: DataFrame) -> int:
-        """Create the table or replace its content. Returns the number of rows written.
+        """Create the table or replace its content, as plain Parquet. Returns the number of rows.
 
-        The catalog is changed only when all rows are written. So ``links`` may be derived from
+        The change takes effect only when all rows are written. So ``links`` may be derived from
         the table itself, and a failed run leaves the old content in place. Consumers must be
         stopped first; if one is seen to have appended meanwhile, the run fails.
         """
         size_before = self._bytes()
-        folder = files.OwnFolder(self.spark, self._folder(), "content")
-        written = write_measured(links.select("father", "child"), folder.path)
-        if self._bytes() != size_before:
-            raise ConcurrentRewrite(f"another job has written to {self.name}")
-        self.point_to(folder.path)
-        return written["count"]
 
-    def point_to(self, path: str) -> None:
-        """Make existing Parquet files the table's content. The earlier files stay where they are.
+        def confirm() -> None:
+            if self._bytes() != size_before:
+                raise ConcurrentRewrite(f"another job has written to {self.name}")
 
-        An earlier table of another layout is renamed, as dropping it could delete its data.
-        """
-        location = sql_string(files.qualified(self.spark, path))
-        if self.spark.catalog.tableExists(self.name):
-            if self._plain_location():
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-                return
-            retired = f"{self.name}_retired_{uuid.uuid4().hex[:8]}"
-            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
-        self.spark.sql(f"CREATE TABLE {self.name} ({LINKS}) USING parquet LOCATION {location}")
+        content = VersionedTable(self.spark, self.home)
+        written = content.replace(links.select("father", "child"), confirm=confirm)
+        self._enter(content.locate(content.current().base))
+        return written
 
     def append_once(self, links: DataFrame, batch: Batch) -> None:
         """Append a micro-batch's links exactly once, however often the batch is retried.
 
-        The rows are staged first, and a receipt fixes which attempt counts. Its files are then
+        The table's columns are filled by name, with null where ``links`` has none. Spark stages the
+        rows in the table's own layout, and a receipt fixes which attempt counts. Its files are then
         moved into the table; a retry moves only those that are left.
         """
-        location = self._plain_location()
-        if location is None:
-            raise ValueError(f"{self.name} is not a plain Parquet link table; compact it first")
-        staging = f"{self._folder()}/appends/{batch.stream}"
-        receipt = f"{staging}/{batch.number}.json"
-        if not files.exists(self.spark, receipt):
-            attempt = files.OwnFolder(self.spark, staging, str(batch.number))
-            links.select("father", "child").hint("rebalance").write.parquet(attempt.path)
-            files.publish_json(self.spark, receipt, attempt.name)
-        staged = f"{staging}/{files.read_json(self.spark, receipt)}"
-        for name in files.names_in(self.spark, staged):
-            files.move(self.spark, f"{staged}/{name}", f"{location}/{name}")
+        label = f"{batch.stream}_{batch.number}"
+        attempt = files.OwnFolder(self.spark, f"{self.home}/staged", label)
+        if not files.exists(self.spark, self._receipt(label)):
+            self._stage(links, attempt.path)
+            files.publish_json(self.spark, self._receipt(label), attempt.name)
+        self._finish(label)
+        attempt.remove()
+
+    def finish_appends(self) -> None:
+        """Complete the appends that had their receipt when their process died."""
+        for attempt in files.names_in(self.spark, f"{self.home}/staged"):
+            label, _, _ = attempt.rpartition("-")
+            if files.exists(self.spark, self._receipt(label)):
+                self._finish(label)
+
+    def _receipt(self, label: str) -> str:
+        return f"{self.home}/receipts/{label}.json"
+
+    def _stage(self, links: DataFrame, path: str) -> None:
+        values = (
+            (F.col(field.name) if field.name.lower() in links.columns else F.lit(None))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in self.spark.table(self.name).schema
+        )
+        with passing_name(self.spark) as staging:
+            location = location_clause(self.spark, path)
+            self.spark.sql(f"CREATE TABLE {staging} LIKE {self.name} {location}")
+            links.select(*values).hint("rebalance").write.insertInto(staging)
+
+    def _finish(self, label: str) -> None:
+        staged = f"{self.home}/staged/{files.read_json(self.spark, self._receipt(label))}"
+        self._move_in(staged, [])
         self.spark.catalog.refreshTable(self.name)
 
-    def _folder(self) -> str:
-        details = dict(self.spark.sql(f"DESCRIBE DATABASE {self._database}").collect())
-        # Unlike a table's location, a database's is reported with URL escapes.
-        return f"{unquote(details['Location'])}/{self._table.lower()}_files"
-
-    def _bytes(self) -> int | None:
-        location = self.spark.catalog.tableExists(self.name) and self._plain_location()
-        return files.total_bytes(self.spark, location) if location else None
-
-    def _plain_location(self) -> str | None:
-        """The table's folder, if it is unpartitioned Parquet with just the two link columns."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        details = dict(described.select("col_name", "data_type").collect())
-        plain = (
-            details.get("Provider", "").lower() == "parquet"
-            and not {"# Partition Information", "Num Buckets"} & details.keys()
-            and self.spark.table(self.name).dtypes == [("father", "string"), ("child", "string")]
+    def _move_in(self, folder: str, partition: list[str]) -> None:
+        """Move a folder's files to the table or its ``partition``; subfolders are partitions."""
+        destination = None
+        for name in files.names_in(self.spark, folder):
+            if "=" in name:
+                column, value = map(unquote, name.split("="))
+                literal = "NULL" if value == _NULL_PARTITION else sql_string(value)
+                self._move_in(f"{folder}/{name}", [*partition, f"`{column}` = {literal}"])
+            else:
+                destination = destination or self._location_of(partition)
+                files.move(self.spark, f"{folder}/{name}", f"{destination}/{name}")
+
+    def _location_of(self, partition: list[str]) -> str:
+        clause = f"PARTITION ({', '.join(partition)})" if partition else ""
+        if partition:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clause}")
+        return details_of(self.spark, f"{self.name} {clause}")["Location"]
+
+    def _enter(self, path: str) -> None:
+        """Point the catalog to content in the home.
+
+        Someone else's table of that name is renamed, as dropping it could delete its data.
+        """
+        location = location_clause(self.spark, path)
+        if self._recorded_home():
+            if self._location_of([]) != files.qualified(self.spark, path):
+                self.spark.sql(f"ALTER TABLE {self.name} SET {location}")
+            return
+        if self.spark.catalog.tableExists(self.name):
+            retired = f"{self.name}_retired_{uuid.uuid4().hex[:8]}"
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({LINKS}) USING parquet {location} "
+            f"TBLPROPERTIES ('{_HOME_PROPERTY}' = {sql_string(self.home)})"
         )
-        return details["Location"] if plain else None
 
+    def _recorded_home(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_HOME_PROPERTY)
 
-def sql_string(text: str) -> str:
-    """A string literal, for the statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _bytes(self) -> int | None:
+        return files.total_bytes(self.spark, self._location_of([])) if self.exists() else None

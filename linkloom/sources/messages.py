@@ -24,6 +24,12 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """A stream, whose micro-batches are only a few files each."""
+    """A stream that is parsed before its micro-batches' sizes are known."""
     cores = spark.sparkContext.defaultParallelism
     return open_stream(spark, source, CRAWL_MESSAGES).repartition(cores)
+
+
+def dealt_out(batch: DataFrame) -> DataFrame:
+    """A micro-batch. Spark splits only a large one into more parts than there are cores."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores)

@@ -14,6 +14,7 @@ DOCUMENTS = (
 )
 LINKS = "father string, child string"
 RANK_UPDATES = "update_seq bigint, run_at timestamp, id string, pagerank double"
+MESSAGE_REPAIRS = "repair_seq bigint, seq bigint, payload binary"
 HOST_LABELS = "host string, is_spam boolean"
 START_PAGES = "url string, topic string"
 

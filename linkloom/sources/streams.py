@@ -1,8 +1,9 @@
-"""Input streams: folders into which Parquet files land, or any other streaming DataFrame."""
+"""Input streams: folders into which files land, or any other source that Spark can stream."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,50 @@ from pyspark.sql.types import StructType
 from linkloom.settings import BYTES_PER_BATCH
 from linkloom.sources import files
 
-Source = str | DataFrame | Sequence[str | DataFrame]
+# The formats of landing folders. Unlike a broker's connector, they must be told the columns.
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream source by its ``format`` and reader ``options``; a folder is the option ``path``.
+
+    ``columns`` are SQL expressions for those columns that the source names otherwise, such as
+    ``{"payload": "value"}`` for a broker. Where to start in a broker is one of its own options.
+    """
+
+    format: str
+    options: Mapping[str, str]
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+Source = str | Feed | DataFrame | Sequence[str | Feed | DataFrame]
 
 
 def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """One stream with the columns of ``schema``; several sources, such as shards, are united.
 
-    To read from a message broker, pass its connector's DataFrame with the columns renamed.
+    A plain path is a folder into which Parquet files land.
     """
+    names = StructType.fromDDL(schema).names
+    if isinstance(source, str):
+        source = Feed("parquet", {"path": source})
+    if isinstance(source, Feed):
+        values = (f"{source.columns.get(name, name)} AS {name}" for name in names)
+        return _load(spark, source, schema).selectExpr(*values)
     if isinstance(source, DataFrame):
-        return source.select(*StructType.fromDDL(schema).names)
-    if not isinstance(source, str):
-        return reduce(DataFrame.unionByName, (open_stream(spark, s, schema) for s in source))
-    if files.is_file(spark, source):
+        return source.select(*names)
+    return reduce(DataFrame.unionByName, (open_stream(spark, one, schema) for one in source))
+
+
+def _load(spark: SparkSession, feed: Feed, schema: str) -> DataFrame:
+    reader = spark.readStream.format(feed.format).options(**feed.options)
+    if feed.format not in FILE_FORMATS:
+        return reader.load()
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, feed.options)):
+        reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.of(spark))
+    if files.is_file(spark, feed.options["path"]):
         # Spark's file source takes a folder or a pattern, so one file is named by a pattern.
-        folder, _, name = files.qualified(spark, source).rpartition("/")
-        source = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH.of(spark)).parquet(source)
+        folder, _, name = files.qualified(spark, feed.options["path"]).rpartition("/")
+        reader.option("path", f"{folder}/{{{name}}}")
+    return reader.schema(schema).load()

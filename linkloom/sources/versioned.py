@@ -11,11 +11,13 @@ import dataclasses
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import files
+from linkloom.sources.catalog import Buckets
 from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import write_measured
 
@@ -38,13 +40,19 @@ class Batch:
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment: a base folder and the folders appended since, by generation."""
+    """A table at one moment: a base folder and the folders appended since, by generation.
+
+    ``commits`` has the version in which each folder of the first generation took effect, and
+    ``buckets`` the key and number of the base's buckets, if it has any.
+    """
 
     number: int = 0
     base: str | None = None
     appended: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    commits: dict[str, int] = field(default_factory=dict)
+    buckets: tuple[str, int] | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -57,14 +65,17 @@ class Version:
 
     def plus(self, folder: str, generation: int) -> Version:
         """This version with one more appended folder."""
-        return dataclasses.replace(self, appended=self.appended | {folder: generation})
+        appended = self.appended | {folder: generation}
+        commits = self.commits if generation else self.commits | {folder: self.number + 1}
+        return dataclasses.replace(self, appended=appended, commits=commits)
 
     def minus(self, folders: Collection[str]) -> Version:
         """This version without some appended folders, which it must still have."""
         if gone := set(folders) - self.appended.keys():
             raise ConcurrentRewrite(f"another job has rewritten {min(gone)}")
         kept = {name: age for name, age in self.appended.items() if name not in folders}
-        return dataclasses.replace(self, appended=kept)
+        commits = {name: number for name, number in self.commits.items() if name in kept}
+        return dataclasses.replace(self, appended=kept, commits=commits)
 
 
 class VersionedTable:
@@ -72,6 +83,9 @@ class VersionedTable:
 
     ``merge`` reduces appended rows to the table's content, for instance to the newest row per
     key. It must keep the schema and give the same result when applied to parts first.
+
+    A writer cannot know which version its rows will get. Rows that depend on it hold a placeholder,
+    and ``stamp`` is given them with that number when they are read.
     """
 
     def __init__(
@@ -80,13 +94,13 @@ class VersionedTable:
         path: str,
         schema: str | None = None,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        file_format: str = "parquet",
+        stamp: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
         self._merge = merge
-        self._format = file_format
+        self._stamp = stamp
         self._known = Version()
 
     def current(self) -> Version:
@@ -103,16 +117,27 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not affect the returned DataFrame."""
-        return self._merge(self.scan(self.current().folders))
+        version = self.current()
+        return self._merge(self.scan(version, version.folders))
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The unmerged rows of some of the table's folders."""
+    def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The unmerged rows of some of a version's folders."""
         if not folders and self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if not folders:
             return no_rows(self.spark, self._schema)
-        paths = [self.locate(folder) for folder in folders]
-        return self.spark.read.load(paths, format=self._format, schema=self._schema)
+        unstamped = [name for name in folders if self._stamp and name in version.commits]
+        parts = [self._stamp(self._load([name]), version.commits[name]) for name in unstamped]
+        if finished := [name for name in folders if name not in unstamped]:
+            parts.append(self._load(finished))
+        return reduce(DataFrame.union, parts)
+
+    def scan_base(self, version: Version) -> DataFrame:
+        """The rows of a version's base. If it has buckets, a join on their key won't shuffle it."""
+        if version.buckets:
+            path = self.locate(version.base)
+            return Buckets(*version.buckets).read(self.spark, path, self._schema)
+        return self.scan(version, [version.base] if version.base else [])
 
     def locate(self, folder: str) -> str:
         """The full path of a folder that a version names."""
@@ -139,41 +164,57 @@ class VersionedTable:
         return count
 
     def replace(
-        self, rows: DataFrame, derived_from: Version | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        derived_from: Version | None = None,
+        batch: Batch | None = None,
+        buckets: Buckets | None = None,
+        confirm: Callable[[], None] = lambda: None,
     ) -> int:
         """Make ``rows`` the content. What others append meanwhile is kept on top of it.
 
         So are any earlier appends that have been merged with theirs. A table that is appended to
         while it is replaced therefore needs a ``merge`` to which repeated rows make no difference.
+
+        ``confirm`` is called when all rows are written, and can still stop them by raising.
         """
         replaced = derived_from or self.current()
         if replaced.holds(batch):
             return 0
-        folder, count = self._write(rows)
+        folder, count = self._write(rows, buckets)
+        confirm()
 
         def rebase(now: Version) -> Version:
             if now.base != replaced.base:
                 raise ConcurrentRewrite(f"another job has replaced {self.path}")
             covered = replaced.appended.keys() & now.appended.keys()
-            return dataclasses.replace(now.minus(covered), base=folder.name)
+            return dataclasses.replace(now.minus(covered), base=folder.name, buckets=buckets)
 
         self._commit(rebase, batch)
         return count
 
     def _merge_small_folders(self, generation: int = 0) -> None:
-        peers = [name for name, age in self.current().appended.items() if age == generation]
+        version = self.current()
+        peers = [name for name, age in version.appended.items() if age == generation]
         if len(peers) < MERGE_FAN_IN:
             return
-        folder, _ = self._write(self._merge(self.scan(peers)))
+        folder, _ = self._write(self._merge(self.scan(version, peers)))
         try:
             self._commit(lambda now: now.minus(peers).plus(folder.name, generation + 1))
         except ConcurrentRewrite:
             folder.remove()
         self._merge_small_folders(generation + 1)
 
-    def _write(self, rows: DataFrame) -> tuple[files.OwnFolder, int]:
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.load(list(map(self.locate, folders)), "parquet", self._schema)
+
+    def _write(
+        self, rows: DataFrame, buckets: Buckets | None = None
+    ) -> tuple[files.OwnFolder, int]:
         folder = files.OwnFolder(self.spark, f"{self.path}/data", "write")
-        return folder, write_measured(rows, folder.path, self._format)["count"]
+        if buckets:
+            return folder, buckets.write(rows, folder.path)
+        return folder, write_measured(rows, folder.path)["count"]
 
     def _commit(self, change: Callable[[Version], Version], batch: Batch | None = None) -> None:
         """Apply a change to the current version, again and again while other writers are faster."""
@@ -202,7 +243,7 @@ def read_result(spark: SparkSession, location: str) -> DataFrame:
 
 
 def list_unused(spark: SparkSession, location: str, min_age_hours: float = 48) -> list[str]:
-    """The folders that a store or result table no longer uses.
+    """The folders that a store, a link table or a result table no longer uses.
 
     The library never deletes them. They can go once the jobs that are reading the table now have
     ended. Young folders are left out, because a job may still be writing them: ``min_age_hours``

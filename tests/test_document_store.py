@@ -62,6 +62,38 @@ def test_late_and_redelivered_crawls_change_nothing(spark, store, compacted):
     assert_holds(store, a=("5", 3.0), b=("6", 4.0))
 
 
+def test_the_highest_numbered_update_wins_across_calls_until_a_job_ranks_anew(spark, store):
+    def update(*numbered):
+        rows = [(seq, made_up.START, page_id(url), float(seq)) for seq, url in numbered]
+        store.upsert_ranks(made_up.frame(spark, "rank_updates", rows))
+
+    update((10, "a"), (1, "b"))
+    store.compact()
+    update((5, "a"), (2, "b"))
+    assert_holds(store, a=("old", 10.0), b=("t", 2.0))
+    store.upsert_ranks(ranks(spark, a=0.5, b=0.5))
+    update((10, "a"), (3, "b"))
+    assert_holds(store, a=("old", 0.5), b=("t", 3.0))
+
+
+@pytest.mark.parametrize("crawl_is_slow", [True, False])
+def test_of_two_overlapping_writes_the_last_to_commit_counts(spark, store, crawl_is_slow):
+    writes = [
+        lambda target: target.upsert_ranks(ranks(spark, a=7.0)),
+        lambda target: target.replace_documents(crawls(spark, (1, "a"))),
+    ]
+    fast, slow = writes if crawl_is_slow else writes[::-1]
+    append = store.table.append
+
+    def append_slowly(*arguments):
+        fast(DocumentStore(spark, store.path))
+        return append(*arguments)
+
+    store.table.append = append_slowly
+    slow(store)
+    assert_holds(store, a=("1", 0.0 if crawl_is_slow else 7.0), b=("t", None))
+
+
 def test_compaction_succeeds_while_a_consumer_writes_and_merges(spark, store, monkeypatch):
     monkeypatch.setattr(versioned, "MERGE_FAN_IN", 3)
     other, replace = DocumentStore(spark, store.path), store.table.replace

@@ -14,6 +14,8 @@ from linkloom.operators.links import document_links
 from linkloom.operators.messages import document_records, valid_messages
 from linkloom.queries import search
 from linkloom.queries.dataset import Dataset
+from linkloom.reports.search import best_pages
+from linkloom.session import sibling_session
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,19 @@ def test_links_are_read_from_a_changed_store_without_its_texts(data):
     assert "document_text" not in plan_of(document_links(store.read()), "formatted")
 
 
+@pytest.mark.parametrize("report", [lambda documents: documents, best_pages])
+def test_a_changed_store_is_read_in_one_scan_without_shuffling_its_snapshot(data, report):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "99"}
+    data = Dataset(sibling_session(data.spark, settings), data.folder)
+    store = data.working_store()
+    store.replace_documents(document_records(valid_messages(data.read("crawl_messages"))))
+    store.upsert_ranks(store.read().select("id", F.lit(1.0).alias("pagerank")))
+    plan = plan_of(report(store.read()))
+    above_snapshot, writes = plan.split("Bucketed: true")
+    assert "Exchange" not in above_snapshot and "Sort [id" not in above_snapshot
+    assert writes.count("Exchange") == 1
+
+
 def test_a_step_adds_one_shuffle_and_leaves_the_callers_settings_alone(data):
     graph, settings = LinkGraph.from_links(data.read("relationships")), data.spark.conf.getAll
     with graph.along_links() as links:

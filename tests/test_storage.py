@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkloom.sources import files, scratch, versioned
+from linkloom.sources.catalog import sql_string
 from linkloom.sources.link_file import read_lines, write_lines
-from linkloom.sources.link_table import LinkTable, sql_string
+from linkloom.sources.link_table import LinkTable
 from linkloom.sources.versioned import Batch, ConcurrentRewrite, VersionedTable
 from tests import made_up
 from tests.comparing import assert_rows
@@ -87,7 +88,7 @@ def test_a_replacement_that_would_lose_appended_links_is_refused(spark, table, m
         links.append_once(links_of(spark, "cd"), Batch("stream", 0))
         return scratch.write_measured(*arguments)
 
-    monkeypatch.setattr("linkloom.sources.link_table.write_measured", write_slowly)
+    monkeypatch.setattr("linkloom.sources.versioned.write_measured", write_slowly)
     with pytest.raises(ConcurrentRewrite):
         links.replace(links.read().distinct())
     assert_rows(links.read(), [("a", "b"), ("c", "d")])
@@ -101,14 +102,23 @@ def test_a_table_of_another_layout_is_set_aside_with_its_data(spark, table):
     assert_rows(spark.table(table), [("a", "b")])
 
 
-def test_an_append_that_died_halfway_is_completed_and_not_doubled(spark, table, monkeypatch):
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "parquet",
+        "orc",
+        "parquet CLUSTERED BY (father) INTO 8 BUCKETS",
+        "json PARTITIONED BY (unknown, child)",
+    ],
+)
+def test_an_append_that_died_halfway_is_completed_once(spark, table, monkeypatch, layout):
+    spark.sql(f"CREATE TABLE {table} (Father string, unknown int, child string) USING {layout}")
     links, batch, move = LinkTable(spark, table), Batch("stream", 0), files.move
-    links.replace(links_of(spark))
-    rows = links_of(spark, "ab", "ab", "cd", "ef").repartition(3)
+    rows = links_of(spark, "ab", "ab", "c/", "e=").repartition(3)
 
     def move_then_die(session, source, destination):
         moved = move(session, source, destination)
-        if destination.endswith(".parquet"):
+        if "/part-" in destination:
             raise OSError("made up for the test")
         return moved
 
@@ -117,7 +127,33 @@ def test_an_append_that_died_halfway_is_completed_and_not_doubled(spark, table,
         links.append_once(rows, batch)
     for _ in range(2):
         links.append_once(rows, batch)
-    assert_rows(links.read(), map(tuple, ["ab", "ab", "cd", "ef"]))
+    assert_rows(links.read(), map(tuple, ["ab", "ab", "c/", "e="]))
+    assert_rows(spark.sql(f"SELECT child FROM {table} WHERE father = 'c'"), [("/",)])
+
+
+def test_a_table_is_found_again_without_its_catalog_entry(spark, table, tmp_path):
+    LinkTable(spark, table).replace(links_of(spark, "ab"))
+    spark.sql(f"DROP TABLE {table}")
+    assert_rows(LinkTable(spark, table).read(), [("a", "b")])
+    with pytest.raises(ValueError, match="is taken"):
+        LinkTable.attach(spark, table, str(tmp_path))
+
+
+def test_attached_names_share_one_home_and_a_failed_rebuild_leaves_it(spark, table, tmp_path):
+    one, other = (LinkTable.attach(spark, f"{table}.{name}", str(tmp_path)) for name in "ab")
+    one.replace(links_of(spark, "ab"))
+    with pytest.raises(PySparkException, match="made up"):
+        one.replace(failing(one.read()))
+    assert_rows(other.read(), [("a", "b")])
+    other.append_once(links_of(spark, "cd"), Batch("stream", 0))
+    assert LinkTable.attach(spark, table, str(tmp_path)).read().count() == one.read().count() == 2
+    assert versioned.list_unused(spark, str(tmp_path), min_age_hours=0)
+
+
+def test_a_cluster_refuses_a_warehouse_on_one_machine(spark, table, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="cannot share"):
+        LinkTable(spark, table).replace(links_of(spark, "ab"))
 
 
 def test_link_files_stay_in_their_databases_folder_whatever_its_name(spark, table, tmp_path):
@@ -135,11 +171,16 @@ def test_a_table_name_cannot_smuggle_in_sql(spark):
         LinkTable(spark, "links; DROP TABLE other")
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
+def test_an_export_folder_holds_just_the_newest_complete_export(spark, tmp_path):
+    folder = tmp_path / "export"
     for line in ("a\tb", "é\t😀"):
-        folder, _ = write_lines(made_up.frame(spark, "link_lines", [(line,)]), str(tmp_path))
-    assert_rows(read_lines(spark, str(tmp_path)), [("é\t😀",)])
-    assert b"".join(map(Path.read_bytes, Path(folder).glob("part-*"))) == "é\t😀\n".encode()
+        write_lines(made_up.frame(spark, "link_lines", [(line,)]), str(folder))
+    with pytest.raises(PySparkException, match="made up"):
+        write_lines(failing(read_lines(spark, str(folder))), str(folder))
+    assert_rows(spark.read.text(str(folder)), [("é\t😀",)])
+    assert b"".join(map(Path.read_bytes, folder.rglob("part-*"))) == "é\t😀\n".encode()
+    with pytest.raises(FileExistsError):
+        write_lines(read_lines(spark, str(folder)), str(tmp_path))
 
 
 def test_a_scope_removes_what_was_saved_in_it_and_nothing_else(spark):
