@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,7 @@ def track_discoveries(
     limit = micros(REACTION_LIMIT)
 
     def match(changed: DataFrame, batch: Batch) -> None:
-        new_crawls = changed.where(F.isnotnull("crawled")).select("url", "crawled")
+        new_crawls = changed.where(F.isnotnull("crawled")).select("url", "crawled").distinct()
         crawls.append(new_crawls.hint("rebalance"), batch)
         first, last = new_crawls.agg(F.min("crawled"), F.max("crawled")).first()
         in_span = crawls.read().where(F.col("crawled").between(first, last + limit))
@@ -52,9 +52,11 @@ def track_discoveries(
         )
         matches.append(_earliest_match(discoveries.unionByName(reactions)), batch)
 
-    events = _mentions_and_crawls(valid_messages(stream_messages(spark, source)))
-    earliest = events.groupBy("url", "crawled").agg(F.min("mentioned").alias("discovered"))
-    return start(earliest, match, progress, trigger, "update")
+    messages = valid_messages(stream_messages(spark, source))
+    visits = messages.select("url", F.unix_micros("arrived_at").alias("crawled"))
+    earliest = _mentions(messages).groupBy("url").agg(F.min("mentioned").alias("discovered"))
+    both = visits.unionByName(earliest, allowMissingColumns=True)
+    return start(both, match, progress, trigger, "update")
 
 
 def read_discoveries(spark: SparkSession, output: str) -> DataFrame:
@@ -69,16 +71,11 @@ def read_discoveries(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _mentions_and_crawls(messages: DataFrame) -> DataFrame:
-    """Per message: its crawl, its links, and an empty mention that recalls its own discovery."""
-    url, arrived, never = F.col("url"), F.unix_micros("arrived_at"), F.lit(None).cast("bigint")
-
-    def event(link: Column, mentioned: Column, crawled: Column) -> Column:
-        return F.struct(link.alias("url"), mentioned.alias("mentioned"), crawled.alias("crawled"))
-
-    links = F.transform(F.array_remove("urls", url), lambda link: event(link, arrived, never))
-    own = F.array(event(url, never, arrived), event(url, never, never))
-    return messages.select(F.inline(F.concat(own, links)))
+def _mentions(messages: DataFrame) -> DataFrame:
+    """Per message: its links, and a mention without a time that recalls its own discovery."""
+    links = messages.withColumn("link", F.explode(F.array_append("urls", F.col("url"))))
+    time = F.when(F.col("link") != F.col("url"), F.unix_micros("arrived_at"))
+    return links.select(F.col("link").alias("url"), time.alias("mentioned"))
 
 
 def _matches(spark: SparkSession, output: str) -> VersionedTable:

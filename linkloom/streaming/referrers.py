@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linkloom.operators.links import cited_pages
 from linkloom.operators.messages import document_records, valid_messages
+from linkloom.operators.skew import newest_per_key
+from linkloom.sources import files
+from linkloom.sources.catalog import Buckets
 from linkloom.sources.document_store import DocumentStore
-from linkloom.sources.messages import stream_messages
+from linkloom.sources.schemas import CRAWL_MESSAGES
+from linkloom.sources.scratch import materialize
 from linkloom.sources.streams import Source, open_stream
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
 
-Chunks = Iterator[pd.DataFrame]
-
 _LISTS = "id string, seq bigint, cited array<string>"
 _COUNTS = "id string, referrers_before bigint, referrers_now bigint"
 
-# The position given to the stored documents, so that any message supersedes them.
-_BEFORE_ALL = -(2**63)
-
 
 def track_referrers(
     spark: SparkSession,
@@ -37,29 +32,29 @@ def track_referrers(
 ) -> StreamingQuery:
     """Keep referrer counts, beginning with those of the store as it is at the first start.
 
-    Spark's state holds each page's current links, filled by streaming the stored ones in once;
-    until that has caught up, ``referrers_now`` is too low. A batch then writes only the differences
-    that it makes and never reads the store.
+    Each page's current links are kept in a table that is bucketed by id. A batch looks up the pages
+    that it recrawls, and writes only their new lists and the differences that these make.
     """
-    counts = _counts(spark, output)
-    baseline = VersionedTable(spark, f"{output}/baseline", _LISTS)
-    once = Batch("baseline", 0)
-    stored = DocumentStore(spark, store).read().withColumn("seq", F.lit(_BEFORE_ALL))
-    baseline.replace(_link_lists(stored).where(F.size("cited") > 0), batch=once)
-    before = baseline.read().select(
-        F.explode("cited").alias("id"),
-        F.lit(1).alias("referrers_before"),
-        F.lit(0).alias("referrers_now"),
-    )
-    counts.append(_summed(before), once)
-
-    def count(replacements: DataFrame, batch: Batch) -> None:
+    counts, once = _counts(spark, output), Batch("baseline", 0)
+    lists = VersionedTable(spark, f"{output}/lists", _LISTS, _newest_lists)
+    if not counts.current().holds(once):
+        stored = DocumentStore(spark, store).read().withColumn("seq", F.lit(None).cast("bigint"))
+        buckets = Buckets.for_size(spark, "id", files.total_bytes(spark, store))
+        lists.replace(_link_lists(stored).where(F.size("cited") > 0), batch=once, buckets=buckets)
+        links = lists.scan_base(lists.current()).select(F.explode("cited").alias("id"))
+        both = links.withColumns({"referrers_before": F.lit(1), "referrers_now": F.lit(1)})
+        counts.append(_summed(both), once)
+
+    def parse(messages: DataFrame) -> DataFrame:
+        return _newest_lists(_link_lists(document_records(valid_messages(messages))))
+
+    def count(crawled: DataFrame, batch: Batch) -> None:
+        replacements = materialize(_replacements(lists, crawled))
+        # The lists go last, so that a retry finds the same differences.
         counts.append(_summed(_differences(replacements)), batch)
+        lists.append(replacements.drop("old"), batch)
 
-    crawled = document_records(valid_messages(stream_messages(spark, source)))
-    stored_lists = baseline.locate(baseline.current().base)
-    lists = open_stream(spark, [stored_lists, _link_lists(crawled)], _LISTS)
-    return start(_replacements(lists), count, progress, trigger)
+    return start(open_stream(spark, source, CRAWL_MESSAGES), count, progress, trigger, parse=parse)
 
 
 def read_referrers(spark: SparkSession, output: str) -> DataFrame:
@@ -71,40 +66,27 @@ def _link_lists(documents: DataFrame) -> DataFrame:
     return documents.select("id", "seq", cited_pages().alias("cited"))
 
 
-def _replacements(lists: DataFrame) -> DataFrame:
-    """A page's ``old`` and ``new`` list, as JSON, whenever a newer one than its last arrives."""
-
-    def newest_per_page(chunks: Chunks) -> Chunks:
-        for chunk in chunks:
-            yield chunk.sort_values("seq").drop_duplicates("id", keep="last")
+def _newest_lists(lists: DataFrame) -> DataFrame:
+    """Stored documents have no ``seq``, so any message supersedes them."""
+    return newest_per_key(lists, ["id"], "seq")
 
-    def replace(_: tuple, chunks: Chunks, state: GroupState) -> Chunks:
-        seq, new = max(offer for chunk in chunks for offer in zip(chunk["seq"], chunk["cited"]))
-        last_seq, old = state.getOption or (None, "[]")
-        if last_seq is None or seq > last_seq:
-            state.update((seq, new))
-            yield pd.DataFrame([(old, new)], columns=["old", "new"])
 
-    packed = lists.withColumn("cited", F.to_json("cited"))
-    # Thinning each chunk first keeps a much-crawled page's messages out of the shuffle.
-    return (
-        packed.mapInPandas(newest_per_page, packed.schema)
-        .groupBy("id")
-        .applyInPandasWithState(
-            replace,
-            outputStructType="old string, new string",
-            stateStructType="seq bigint, cited string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+def _replacements(lists: VersionedTable, crawled: DataFrame) -> DataFrame:
+    """The crawled lists that are newer than their page's current one, which is added as ``old``."""
+    version, ids = lists.current(), crawled.select("id")
+    first, later = (
+        part.join(ids, "id", "left_semi")
+        for part in (lists.scan_base(version), lists.scan(version, list(version.appended)))
     )
+    current = _newest_lists(first.union(later)).toDF("id", "old_seq", "old")
+    newer = crawled.join(current, "id", "left").where("old_seq IS NULL OR seq > old_seq")
+    return newer.select("id", "seq", "cited", F.coalesce("old", F.array()).alias("old"))
 
 
 def _differences(replacements: DataFrame) -> DataFrame:
-    lists = replacements.select(*(F.from_json(n, "array<string>").alias(n) for n in ("old", "new")))
-    gained, lost = F.array_except("new", "old"), F.array_except("old", "new")
+    gained, lost = F.array_except("cited", "old"), F.array_except("old", "cited")
     by_sign = F.create_map(F.lit(1), gained, F.lit(-1), lost)
-    return lists.select(F.explode(by_sign).alias("referrers_now", "pages")).select(
+    return replacements.select(F.explode(by_sign).alias("referrers_now", "pages")).select(
         F.explode("pages").alias("id"), F.lit(0).alias("referrers_before"), "referrers_now"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.figures import report
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.pagerank import refined_ranks
-from linkloom.operators.links import complete_links
+from linkloom.operators.links import ENDS, complete_links
 from linkloom.sources.schemas import LINKS
 from linkloom.sources.streams import Source, open_stream
 from linkloom.sources.versioned import Batch, VersionedTable
@@ -25,16 +25,21 @@ def track_ranks(
 ) -> StreamingQuery:
     """After each batch of links, publish ranks for all links so far; see `read_ranks`.
 
-    One new link can move every rank, so each batch passes over the whole graph. It starts from
-    the ranks last published, and so needs fewer passes the less has changed.
+    A batch of known links costs one scan and changes nothing. One new link can move every rank, so
+    a batch that has any passes over the whole graph. It starts from the ranks last published, and
+    so needs fewer passes the less has changed.
     """
-    seen = VersionedTable(spark, f"{output}/links", LINKS, DataFrame.distinct)
+    seen = VersionedTable(spark, f"{output}/links", LINKS)
     published = _published(spark, output)
 
     def rerank(links: DataFrame, batch: Batch) -> None:
         if published.current().holds(batch):
             return
-        seen.append(links.distinct(), batch)
+        offered = links.distinct()
+        known = seen.read().join(offered, list(ENDS), "left_semi")
+        seen.append(offered.join(known, list(ENDS), "left_anti"), batch)
+        if not seen.current().holds(batch):
+            return
         graph = LinkGraph.from_links(seen.read())
         ranks = refined_ranks(graph, published.read(), accuracy)
         published.replace(ranks.select("id", "out_degree", "pagerank"), batch=batch)

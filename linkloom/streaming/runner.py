@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.operators.skew import newest_per_key
 from linkloom.session import is_local, rebind
 from linkloom.sources import files
+from linkloom.sources.messages import dealt_out
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.versioned import Batch, VersionedTable
 
@@ -42,21 +43,23 @@ def start(
     progress: str,
     trigger: str,
     output_mode: str = "append",
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` on every micro-batch that has rows, resuming from ``progress``.
 
     After a crash the last batch comes again under the same `Batch`, which lets writers skip it.
     The batch is computed once, so ``handle`` may read it any number of times, or not at all.
+    Costly work on each row can be left to ``parse``, which gets the batch spread over all cores.
     """
     spark = rows.sparkSession
 
     def on_batch(frame: DataFrame, number: int) -> None:
-        frame = rebind(frame, spark).persist()
+        frame = rebind(frame, spark)
+        frame = (parse(dealt_out(frame)) if parse else frame).persist()
         try:
             if frame.count():
-                stream = files.read_json(spark, f"{progress}/metadata")["id"]
                 with scratch_scope(spark):
-                    handle(frame, Batch(stream, number))
+                    handle(frame, Batch(stream_id(spark, progress), number))
         finally:
             frame.unpersist()
 
@@ -66,6 +69,11 @@ def start(
         return writer.foreachBatch(on_batch).option("checkpointLocation", progress).start()
 
 
+def stream_id(spark: SparkSession, progress: str) -> str:
+    """What identifies the stream with this progress folder, across restarts."""
+    return files.read_json(spark, f"{progress}/metadata")["id"]
+
+
 @dataclass(frozen=True)
 class ResultTable:
     """The layout of a table to which each micro-batch adds its changed rows; the newest count."""

@@ -14,13 +14,16 @@ from linkloom.operators.messages import valid_messages
 from linkloom.operators.ordered import Sequences
 from linkloom.operators.skew import lookup
 from linkloom.sources.messages import stream_messages
-from linkloom.sources.scratch import save
+from linkloom.sources.scratch import Saved, save
 from linkloom.sources.streams import Source
 from linkloom.sources.versioned import Batch, VersionedTable
 from linkloom.streaming.runner import EVERY_TWO_SECONDS, start
 
 _CRAWLS = "seq bigint, url string, sent bigint"
 
+# Up to this many urls are named in the scan of the history, so that it can skip the others'.
+_URLS_IN_FILTER = 1000
+
 
 def track_stale_overwrites(
     spark: SparkSession,
@@ -31,27 +34,36 @@ def track_stale_overwrites(
 ) -> StreamingQuery:
     """Find the messages that follow a fresher crawl of their page.
 
-    An earlier batch's message matters only if it was sent after one of the new ones, or stands
-    after one in the stream. Both tests reach the Parquet statistics, so a batch reads back only as
-    far as its own messages are late, and no watermark has to cut anything off.
+    Spark's state holds each url's newest message and its latest ``sent_at``, which settles every
+    message that comes in order. Only for one that has been overtaken is its url's history read, and
+    only as far back as it is late. No watermark has to cut anything off.
     """
-    history = VersionedTable(spark, f"{output}/history", _CRAWLS)
+    history = VersionedTable(spark, f"{output}/history", _CRAWLS, _by_url)
     newest, findings = _newest_crawls(spark, output), _findings(spark, output)
 
-    def judge(deliveries: DataFrame, batch: Batch) -> None:
-        history.append(deliveries.distinct(), batch)
-        crawls = save(_crawls_to_compare(history.read(), deliveries))
-        stale = (
-            Sequences(crawls.rows, "url", "seq", largest=crawls.count)
-            .with_preceding(crawls.rows, maxima={"fresher": F.col("sent")})
-            .where(F.col("fresher") > F.col("sent"))
-        )
-        newest.append(_highest_seq(deliveries), batch)
-        findings.append(stale, batch)
+    def judge(rows: DataFrame, batch: Batch) -> None:
+        latest = rows.where("summary").drop("summary")
+        deliveries = rows.where(F.isnull("summary")).select("seq", "url", "sent").distinct()
+        history.append(_by_url(deliveries), batch)
+        judged, overtaken = latest, save(deliveries.join(latest, "seq", "left_anti"))
+        if overtaken.count:
+            crawls = save(_crawls_to_compare(history.read(), overtaken))
+            by_url = Sequences(crawls.rows, "url", "seq", largest=crawls.count)
+            compared = by_url.with_preceding(crawls.rows, maxima={"fresher": F.col("sent")})
+            judged = latest.unionByName(compared)
+        newest.append(latest.select("url", "seq"), batch)
+        findings.append(judged.where(F.col("fresher") > F.col("sent")), batch)
 
     messages = valid_messages(stream_messages(spark, source))
     times = messages.select("seq", "url", F.unix_micros("sent_at").alias("sent"))
-    return start(times, judge, progress, trigger)
+    summaries = times.groupBy("url").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("sent", "seq").alias("sent"),
+        F.max("sent").alias("fresher"),
+        F.lit(True).alias("summary"),
+    )
+    both = times.unionByName(summaries, allowMissingColumns=True)
+    return start(both, judge, progress, trigger, "update")
 
 
 def read_stale_overwrites(spark: SparkSession, output: str) -> DataFrame:
@@ -71,19 +83,25 @@ def read_stale_overwrites(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _crawls_to_compare(history: DataFrame, new: DataFrame) -> DataFrame:
+def _crawls_to_compare(history: DataFrame, new: Saved) -> DataFrame:
     """The crawls that bear on the new ones. A page's crawls before all these become one row."""
-    first_seq, first_sent = new.agg(F.min("seq"), F.min("sent")).first()
-    to_judge = F.col("seq") >= first_seq
+    first_seq, first_sent = new.rows.agg(F.min("seq"), F.min("sent")).first()
+    to_judge, urls = F.col("seq") >= first_seq, new.rows.select("url").distinct()
     recent = history.where(to_judge | (F.col("sent") > F.lit(first_sent)))
+    if new.count <= _URLS_IN_FILTER:
+        recent = recent.where(F.col("url").isin([url for (url,) in urls.collect()]))
     return (
-        lookup(recent, new.select("url").distinct(), "url", "left_semi")
+        lookup(recent, urls, "url", "left_semi")
         .groupBy("url", F.when(to_judge, F.col("seq")).alias("judged"))
         .agg(F.max("seq").alias("seq"), F.max("sent").alias("sent"))
         .drop("judged")
     )
 
 
+def _by_url(crawls: DataFrame) -> DataFrame:
+    return crawls.sortWithinPartitions("url")
+
+
 def _highest_seq(crawls: DataFrame) -> DataFrame:
     return crawls.groupBy("url").agg(F.max("seq").alias("seq"))
 
