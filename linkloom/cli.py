@@ -21,13 +21,14 @@ from linkloom.graph import cocitation, components, density, hits, reach, seeded
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.learning import link_suggestions, page_changes, rank_estimates, spam_hosts
 from linkloom.operators.links import child_lists
-from linkloom.plans import convergence, documents, end_to_end, links, ranking
-from linkloom.reports import crawls, estimates, quality, ranks, search, sites, what_if
+from linkloom.plans import convergence, documents, end_to_end, index_export, links, ranking, repairs
+from linkloom.reports import agreement, crawls, estimates, quality, ranks, search, sites, what_if
 from linkloom.session import build_session
 from linkloom.sources import schemas
 from linkloom.sources.link_file import read_lines
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.messages import read_messages
+from linkloom.sources.streams import Feed
 from linkloom.sources.versioned import list_unused, read_result
 from linkloom.streaming import discoveries, ingest, monitors, referrers, rerank, stale_overwrites
 
@@ -39,17 +40,23 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     documents.backfill_store,
     documents.purge_spam,
     documents.prune_stubs,
+    index_export.export_changes,
+    index_export.read_changes,
     list_unused,
     # Ingest
     ingest.ingest,
     ingest.read_rejected,
     ingest.waive_rejected,
+    repairs.replay_repairs,
     ingest.merge_crawls_and_ranks,
     documents.validate_messages,
     documents.write_records,
     documents.write_history,
+    documents.schedule_recrawls,
     # The link table
     links.rebuild_links,
+    links.attach_links,
+    links.resolve_links,
     links.count_links,
     links.compact_links,
     links.refresh_links,
@@ -104,6 +111,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     ranks.percentiles,
     ranks.movers,
     ranks.residuals,
+    agreement.run_agreement,
     what_if.ranks_without_spam,
     what_if.ranks_of_merged_variants,
     quality.document_problems,
@@ -122,6 +130,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     hits.hub_and_authority_scores,
     components.weak_components,
     components.strong_components,
+    components.bow_tie,
     components.communities,
     density.dense_core,
     density.local_clustering,
@@ -173,20 +182,23 @@ _PARSING: dict[str, dict[str, Any]] = {
     "float": {"type": float},
     "datetime": {"type": parse_time},
     "Sequence[int]": {"type": int, "nargs": "+"},
-    "Source": {"nargs": "+"},
+    "Source": {"nargs": "*"},
 }
 
 _OPTION_HELP = {
     "store": "folder of the document store",
     "table": "catalog name of the link table",
-    "source": "folders into which Parquet files land, such as one per shard",
+    "source": "folders into which files land, such as one per shard; none for a broker",
+    "home": "folder in which the link table is kept",
+    "indexed": "folder of the store that the search index holds",
+    "repairs": "Parquet attempts at correcting quarantined messages",
     "progress": "folder in which the stream saves its position",
     "trigger": "interval of the micro-batches, or 'until caught up'",
     "messages": "Parquet archive of crawl messages",
     "text": "link text file, or a folder of them",
     "quarantine": "folder for the input that is rejected",
     "output": "folder for the result",
-    "location": "folder of the store or result table",
+    "location": "folder of the store, link table or result table",
     "snapshot": "Parquet documents with unique ids",
     "updates": "Parquet rank updates",
     "host_labels": "Parquet verdicts on hosts",
@@ -220,6 +232,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     spark = build_session(f"linkloom {options.command}")
+    for name, home in options.attach:
+        LinkTable.attach(spark, name, home)
     parameters = inspect.signature(options.function).parameters.values()
     result = options.function(*(_value_of(one, options, spark) for one in parameters))
 
@@ -236,6 +250,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all `COMMANDS`."""
     parser = argparse.ArgumentParser("linkloom", description=_help_of(__doc__).splitlines()[0])
+    _add_pairs(parser, "--attach", "TABLE=HOME", "first attach the link table kept in a folder")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for function in COMMANDS:
         description, signature = _help_of(function.__doc__), inspect.signature(function)
@@ -266,12 +281,30 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         help=_OPTION_HELP[option] + default_note,
         **_PARSING.get(parameter.annotation, {"metavar": option.upper()}),
     )
+    if parameter.annotation == "Source":
+        command.add_argument(f"--{option}-format", default="parquet", help="(default: parquet)")
+        _add_pairs(command, f"--{option}-option", "NAME=VALUE", "an option of that format's reader")
+        _add_pairs(command, f"--{option}-column", "NAME=SQL", "a column that it names otherwise")
+
+
+def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        name, _, value = text.partition("=")
+        return name, value
+
+    command.add_argument(flag, type=pair, action="append", default=[], metavar=form, help=meaning)
 
 
 def _value_of(parameter: inspect.Parameter, given: argparse.Namespace, spark: SparkSession) -> Any:
     if parameter.annotation == "SparkSession":
         return spark
     value = getattr(given, parameter.name)
+    if parameter.annotation == "Source":
+        source_format, options, columns = (
+            getattr(given, f"{parameter.name}_{part}") for part in ("format", "option", "column")
+        )
+        paths = [{"path": path} for path in value] or [{}]
+        return [Feed(source_format, path | dict(options), dict(columns)) for path in paths]
     return _INPUTS[parameter.name].read(spark, value) if _takes_data(parameter) else value
 
 

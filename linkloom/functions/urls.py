@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkloom.functions.strict_json import let
+
+# The five parts of any reference, each with its delimiter (RFC 3986, appendix B).
+_PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
+_PARTS = r"(?s)^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+
 
 def page_id(url: Column | str) -> Column:
     """Lower-case hex MD5 of the url as written: two spellings are two pages."""
@@ -40,3 +46,47 @@ def canonical_url(url: Column | str) -> Column:
     kept = F.array_join(F.filter(F.split(query, "&"), lambda pair: ~pair.startswith("utm_")), "&")
     joined = F.concat_ws("?", F.concat(F.lower(host), path), F.nullif(kept, F.lit("")))
     return F.when(bare.isNotNull(), F.rtrim(joined, F.lit("/")))
+
+
+def resolved(base: Column, reference: Column) -> Column:
+    """A link as an absolute url, by the strict rules of RFC 3986, section 5.2.
+
+    An empty fragment is dropped. Nothing is trimmed, escaped, decoded or changed in case.
+    """
+
+    def target(both: Column) -> Column:
+        page, link = both[0], both[1]
+        absolute = (link["scheme"] != "") | (link["authority"] != "")
+        same_page = ~absolute & (link["path"] == "")
+        folder = F.when((page["authority"] != "") & (page["path"] == ""), "/").otherwise(
+            F.regexp_extract(page["path"], "(?s)^.*/", 0)
+        )
+        prefix = F.when(absolute | link["path"].startswith("/"), "").otherwise(folder)
+        path = let(F.concat(prefix, link["path"]), _without_dot_segments)
+        return F.concat(
+            F.when(link["scheme"] != "", link["scheme"]).otherwise(page["scheme"]),
+            F.when(absolute, link["authority"]).otherwise(page["authority"]),
+            F.when(same_page, page["path"]).otherwise(path),
+            F.when(same_page & (link["query"] == ""), page["query"]).otherwise(link["query"]),
+            F.when(link["fragment"] == "#", "").otherwise(link["fragment"]),
+        )
+
+    return let(F.transform(F.array(base, reference), _parts_of), target)
+
+
+def _parts_of(url: Column) -> Column:
+    numbered = enumerate(_PART_NAMES, 1)
+    return F.struct(*(F.regexp_extract(url, _PARTS, group).alias(name) for group, name in numbered))
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        down = F.array_append(kept, segment)
+        return F.when(segment == "/..", up).when(segment == "/.", kept).otherwise(down)
+
+    # Leading dots lead nowhere, and a path that ends in dots names a folder.
+    rest = F.regexp_replace(path, r"^(?:\.\.?(?:/|\z))++", "")
+    rest = F.regexp_replace(rest, r"/\.\.?\z", "$0/")
+    segments = F.regexp_extract_all(rest, F.lit("/[^/]*|[^/]+"), 0)
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "")

@@ -17,7 +17,7 @@ from linkloom.operators.messages import (
     valid_messages,
 )
 from linkloom.operators.skew import lookup_ends, newest_per_key
-from linkloom.reports.crawls import page_versions
+from linkloom.reports.crawls import fetch_order, page_versions
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.messages import read_messages
@@ -49,12 +49,12 @@ def validate_messages(spark: SparkSession, messages: str, quarantine: str) -> Da
     """Quarantine the invalid messages; return each message's verdict and number of deliveries."""
     verdicts = save(
         check(read_messages(spark, messages))
-        .groupBy("seq", "status", "bad_field", "payload")
+        .groupBy("seq", "status", "bad_field", "payload", "arrived_at")
         .agg(F.count("*").alias("deliveries"))
     )
     invalid = Quarantine(spark, quarantine).add(verdicts.rows.where(F.col("status") != "valid"))
     report("validate_messages", messages=verdicts.count, invalid=invalid)
-    return verdicts.rows.drop("payload")
+    return verdicts.rows.drop("payload", "arrived_at")
 
 
 def write_records(spark: SparkSession, messages: str, output: str) -> Figures:
@@ -71,6 +71,13 @@ def write_history(spark: SparkSession, messages: str, output: str) -> Figures:
         return report("write_history", versions=VersionedTable(spark, output).replace(versions))
 
 
+def schedule_recrawls(spark: SparkSession, messages: str, store: str, output: str) -> Figures:
+    """Replace the table that orders each site's pages for their next fetch."""
+    with scratch_scope(spark):
+        order = fetch_order(read_messages(spark, messages), DocumentStore(spark, store).read())
+        return report("schedule_recrawls", pages=VersionedTable(spark, output).replace(order))
+
+
 def backfill_store(spark: SparkSession, messages: str, store: str, quarantine: str) -> DataFrame:
     """Merge archived crawls into the store without resetting ranks.
 

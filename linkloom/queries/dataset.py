@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import files, schemas
+from linkloom.sources.catalog import location_clause
 from linkloom.sources.document_store import DocumentStore
-from linkloom.sources.link_table import LinkTable, sql_string
+from linkloom.sources.link_table import LinkTable
 from linkloom.sources.messages import read_messages
 from linkloom.sources.scratch import scratch_folder
 
@@ -19,6 +20,7 @@ TABLES = {
     "relationships": schemas.LINKS,
     "link_lines": "line string",
     "rank_updates": schemas.RANK_UPDATES,
+    "message_repairs": schemas.MESSAGE_REPAIRS,
     "host_labels": schemas.HOST_LABELS,
     "start_pages": schemas.START_PAGES,
 }
@@ -48,8 +50,8 @@ class Dataset:
     def new_table_name(self) -> str:
         """An unused catalog name, in a database that keeps its files in a `new_location`."""
         database = f"linkloom_{uuid.uuid4().hex}"
-        location = files.qualified(self.spark, self.new_location("database"))
-        self.spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(location)}")
+        location = location_clause(self.spark, self.new_location("database"))
+        self.spark.sql(f"CREATE DATABASE {database} {location}")
         return f"{database}.links"
 
     def working_store(self, time_ordered: bool = False) -> DocumentStore:
@@ -57,13 +59,19 @@ class Dataset:
         snapshot = self.path("document_store")
         return DocumentStore.create(self.spark, self.new_location("store"), snapshot, time_ordered)
 
+    def given_store(self) -> str:
+        """The location of a store of the given documents in place, for jobs that only read."""
+        path, snapshot = self.new_location("store"), self.path("document_store")
+        return DocumentStore.create(self.spark, path, snapshot, in_place=True).path
+
     def working_link_table(self, appendable: bool = False) -> LinkTable:
         """A new catalog table of the given links. Only appending needs the files to be copied."""
         table = LinkTable(self.spark, self.new_table_name())
         if appendable:
             table.replace(self.read("relationships"))
         else:
-            table.point_to(self.path("relationships"))
+            location = location_clause(self.spark, self.path("relationships"))
+            self.spark.sql(f"CREATE TABLE {table.name} ({schemas.LINKS}) USING parquet {location}")
         return table
 
     def link_file(self) -> str:

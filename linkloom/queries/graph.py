@@ -117,6 +117,28 @@ SELECT *, count(*) OVER (PARTITION BY component) AS component_size,
 FROM members"""
 
 
+def bow_tie_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is in the largest strong component, before it, after it or apart."""
+    return components.bow_tie(_graph(spark, folder))
+
+
+BOW_TIE_SQL = f"""WITH RECURSIVE {GRAPH},
+core AS (
+    SELECT id FROM ({STRONG_COMPONENTS_SQL})
+    QUALIFY rank() OVER (ORDER BY component_size DESC, component) = 1
+),
+downstream(id) AS (FROM core UNION SELECT child FROM downstream JOIN links ON father = id),
+upstream(id) AS (FROM core UNION SELECT father FROM upstream JOIN links ON child = id),
+island(id) AS (FROM core UNION SELECT other FROM island JOIN neighbours USING (id))
+SELECT id, region, count(*) OVER (PARTITION BY region) AS region_size,
+    id IN (FROM island) AS connected
+FROM (
+    SELECT id, CASE WHEN id IN (FROM core) THEN 'core' WHEN id IN (FROM upstream) THEN 'upstream'
+        WHEN id IN (FROM downstream) THEN 'downstream' ELSE 'apart' END AS region
+    FROM pages
+)"""
+
+
 def link_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Pages grouped into communities of dense mutual linking."""
     return components.communities(_graph(spark, folder))

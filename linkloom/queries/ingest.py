@@ -6,13 +6,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.links import ENDS, count_copies
+from linkloom.operators.links import ENDS, count_copies, page_degrees
 from linkloom.operators.skew import HotKeys, lookup
-from linkloom.plans import documents
+from linkloom.plans import documents, index_export, repairs
 from linkloom.queries.dataset import Dataset
 from linkloom.queries.sql_parts import CRAWLS, INGESTED, listed_links
 from linkloom.reports import crawls
 from linkloom.sources.document_store import DocumentStore
+from linkloom.sources.quarantine import Quarantine
 from linkloom.sources.versioned import read_result
 from linkloom.streaming.ingest import ingest, merge_crawls_and_ranks, waive_rejected
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
@@ -82,12 +83,7 @@ def ingest_halt_on_bad_message(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_crawls_and_ranks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The store after crawls and rank runs both wrote to it, with each page's last writer."""
-    data = Dataset(spark, folder)
-    store = data.working_store(time_ordered=True)
-    messages, updates = data.path("crawl_messages"), data.path("rank_updates")
-    merge_crawls_and_ranks(
-        spark, messages, updates, store.path, data.new_location("progress"), UNTIL_CAUGHT_UP
-    ).awaitTermination()
+    store = _store_of_both_writers(Dataset(spark, folder))
     return store.read_with_origin().select("id", "url", "title", "pagerank", "last_writer")
 
 
@@ -104,6 +100,96 @@ SELECT id, last(url ORDER BY turn) FILTER (writer <> 'rank') AS url,
 FROM writes GROUP BY id"""
 
 
+def export_index_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The bulk records that bring an index of the given store up to date with both writers."""
+    data = Dataset(spark, folder)
+    store, output = _store_of_both_writers(data), data.new_location("export")
+    index_export.export_changes(spark, data.given_store(), store.path, output)
+    return index_export.read_changes(spark, output)
+
+
+INDEX_CHANGES_SQL = f"""WITH {CRAWLS},
+changed AS (
+    SELECT id, url, title, summary, document_type, document_text, children FROM crawls
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, seq DESC) = 1
+    EXCEPT SELECT * EXCLUDE (pagerank) FROM document_store
+)
+SELECT id, if(c.id IS NULL, 'update', 'index') AS action, c.* EXCLUDE (id), n.pagerank
+FROM ({STORE_OF_BOTH_WRITERS_SQL}) n
+LEFT JOIN changed c USING (id) LEFT JOIN document_store o USING (id)
+WHERE c.id NOT NULL OR n.pagerank IS DISTINCT FROM o.pagerank"""
+
+
+def replay_repaired_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The store, and each page's link rows, after the crawl stream and then its repairs."""
+    data = Dataset(spark, folder)
+    store, table = data.working_store(), data.working_link_table(appendable=True)
+    _consume(data, store.path, data.new_location("progress"), table=table.name)
+    repairs.replay_repairs(spark, data.path("message_repairs"), store.path, table.name)
+    repaired = Quarantine.of_store(spark, store.path).released().withColumn("mark", F.lit(True))
+    pages = store.read_with_origin()
+    counted = pages.join(page_degrees(table.read()), "id", "left")
+    return lookup(counted, repaired, "seq", "left", HotKeys.find(pages, "seq")).select(
+        *("id", "url", "title", "summary", "children", "pagerank"),
+        F.isnotnull("mark").alias("repaired"),
+        F.zeroifnull("out_degree").alias("out_rows"),
+        F.zeroifnull("in_degree").alias("in_rows"),
+    )
+
+
+REPAIRED_STORE_SQL = f"""WITH sent AS (FROM crawl_messages),
+invalid AS (WITH {CRAWLS} SELECT seq FROM verdicts WHERE status <> 'valid'),
+usable AS (
+    WITH crawl_messages AS (
+        SELECT repair_seq AS seq, NULL AS sent_at, NULL AS arrived_at, payload FROM message_repairs
+    ), {CRAWLS} SELECT seq AS repair_seq FROM crawls
+),
+chosen AS MATERIALIZED (
+    SELECT seq, min_by(payload, repair_seq) AS corrected
+    FROM message_repairs JOIN usable USING (repair_seq) JOIN invalid USING (seq) GROUP BY seq
+)
+FROM (
+    WITH crawl_messages AS (
+        SELECT sent.* REPLACE (coalesce(corrected, payload) AS payload)
+        FROM sent LEFT JOIN chosen USING (seq)
+    ), {INGESTED},
+    links AS (FROM relationships UNION ALL FROM {listed_links("crawls")})
+    SELECT id, url, title, summary, children, pagerank,
+        id IN (SELECT id FROM newest_crawls JOIN chosen USING (seq)) AS repaired,
+        (SELECT count(*) FROM links WHERE father = id) AS out_rows,
+        (SELECT count(*) FROM links WHERE child = id) AS in_rows
+    FROM ingested
+)"""
+
+
+def recrawl_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's pages in the order in which to fetch them next."""
+    data = Dataset(spark, folder)
+    output = data.new_location("schedule")
+    documents.schedule_recrawls(spark, data.path("crawl_messages"), data.given_store(), output)
+    return read_result(spark, output)
+
+
+FETCH_ORDER_SQL = f"""WITH {CRAWLS},
+crawled AS (
+    SELECT id, url, count(*) - 1 AS recrawls, count(*) FILTER (changed) AS changes
+    FROM (
+        SELECT *, content <> lag(content) OVER (PARTITION BY id ORDER BY seq) AS changed
+        FROM (SELECT *, [title, document_text, document_type] || urls AS content FROM crawls)
+    ) GROUP BY ALL
+),
+pages AS (
+    SELECT id, lower(regexp_extract(coalesce(c.url, s.url), '://([^/:?#]*)', 1)) AS host,
+        coalesce(c.url, s.url) AS url, coalesce(recrawls, 0) AS recrawls,
+        coalesce(changes, 0) AS changes, greatest(pagerank, 0.15) AS pagerank
+    FROM crawled c FULL JOIN document_store s USING (id)
+)
+SELECT *, (changes + 1) / (recrawls + 2) AS change_rate, pagerank * change_rate AS priority,
+    row_number() OVER (PARTITION BY host ORDER BY priority DESC, id) AS place
+FROM pages WHERE host <> ''
+"""
+
+
 def validate_crawl_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's status under the strict schema, and the first key at fault."""
     data = Dataset(spark, folder)
@@ -204,3 +290,11 @@ def _consume(data: Dataset, store: str, progress: str, **options: str | bool) ->
     source = data.path("crawl_messages")
     stream = ingest(data.spark, source, store, progress, trigger=UNTIL_CAUGHT_UP, **options)
     stream.awaitTermination()
+
+
+def _store_of_both_writers(data: Dataset) -> DocumentStore:
+    store, progress = data.working_store(time_ordered=True), data.new_location("progress")
+    sources = data.path("crawl_messages"), data.path("rank_updates")
+    stream = merge_crawls_and_ranks(data.spark, *sources, store.path, progress, UNTIL_CAUGHT_UP)
+    stream.awaitTermination()
+    return store

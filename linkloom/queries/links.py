@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +17,16 @@ from linkloom.queries.sql_parts import CRAWLS, GRAPH, PARSED_LINES, distinct_lin
 from linkloom.reports import quality
 from linkloom.sources.link_file import read_lines
 from linkloom.sources.link_table import LinkTable
+from linkloom.sources.scratch import materialize
+from linkloom.streaming.ingest import ingest
+from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def rebuild_link_table(spark: SparkSession, folder: str) -> DataFrame:
     """The link table as rebuilt from the documents' child lists."""
     data = Dataset(spark, folder)
     table = data.new_table_name()
-    links.rebuild_links(spark, data.working_store().path, table)
+    links.rebuild_links(spark, data.given_store(), table)
     return LinkTable(spark, table).read()
 
 
@@ -36,6 +43,58 @@ SELECT (SELECT count(*) FROM relationships) AS total_rows, count(*) AS distinct_
 FROM (SELECT DISTINCT father, child FROM relationships)"""
 
 
+def attach_link_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One link table's totals after each of three runs that share nothing but its home."""
+    data = Dataset(spark, folder)
+    name, home = data.new_table_name(), data.new_location("links")
+
+    @contextmanager
+    def separate_run() -> Iterator[LinkTable]:
+        yield LinkTable.attach(spark, name, home)
+        spark.sql(f"DROP TABLE {name}")
+
+    def append(table: LinkTable) -> None:
+        folders = data.path("crawl_messages"), *map(data.new_location, ("store", "progress"))
+        ingest(spark, *folders, table.name, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+    stages = {
+        "loaded": lambda table: table.replace(data.read("relationships")),
+        "rebuilt": lambda table: links.rebuild_links(spark, data.given_store(), table.name),
+        "appended": append,
+    }
+    totals = []
+    for stage, write in stages.items():
+        with separate_run() as table:
+            write(table)
+        with separate_run() as table:
+            counted = count_copies(table.read()).agg(
+                F.lit(stage).alias("stage"),
+                F.zeroifnull(F.sum("copies")).alias("total_rows"),
+                F.count("*").alias("distinct_rows"),
+                F.count_distinct("father").alias("fathers"),
+            )
+            totals.append(materialize(counted))
+    return reduce(DataFrame.union, totals)
+
+
+TOTALS_BY_STAGE_SQL = f"""WITH {CRAWLS},
+loaded AS (FROM relationships), rebuilt AS (FROM {listed_links("document_store")}),
+appended AS (FROM rebuilt UNION ALL FROM {listed_links("crawls")})
+""" + " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, count(*) AS total_rows,
+    count(DISTINCT (father, child)) AS distinct_rows, count(DISTINCT father) AS fathers
+FROM {stage}"""
+    for stage in ("loaded", "rebuilt", "appended")
+)
+
+
+def resolve_relative_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The web urls that each page's newest crawl links to, once its links are made absolute."""
+    data = Dataset(spark, folder)
+    table, quarantine = data.new_table_name(), data.new_location("quarantine")
+    return links.resolve_links(spark, data.path("crawl_messages"), table, quarantine)
+
+
 def compact_link_table(spark: SparkSession, folder: str) -> DataFrame:
     """The link table after it was rewritten without repeated and broken rows."""
     table = Dataset(spark, folder).working_link_table()
@@ -69,7 +128,7 @@ def repair_link_table(spark: SparkSession, folder: str) -> DataFrame:
     """The link table after it was brought in line with every child list that the store has."""
     data = Dataset(spark, folder)
     table = data.working_link_table()
-    links.repair_links(spark, data.working_store().path, table.name)
+    links.repair_links(spark, data.given_store(), table.name)
     return table.read()
 
 
@@ -120,7 +179,7 @@ def vertex_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each page with a numeric key of its own, its degrees and whether it is stored."""
     data = Dataset(spark, folder)
     output = data.new_location("graph")
-    links.number_pages(spark, data.working_link_table().name, data.working_store().path, output)
+    links.number_pages(spark, data.working_link_table().name, data.given_store(), output)
     return spark.read.parquet(f"{output}/vertices").withColumnRenamed("key", "vertex_key")
 
 

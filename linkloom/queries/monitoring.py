@@ -107,7 +107,7 @@ FROM crawls QUALIFY fresher_sent_at > sent_at"""
 def inlink_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's referrers before and after the recrawls that add and withdraw links."""
     data = Dataset(spark, folder)
-    output = _catch_up(data, referrers.track_referrers, store=data.working_store().path)
+    output = _catch_up(data, referrers.track_referrers, store=data.given_store())
     return referrers.read_referrers(spark, output)
 
 

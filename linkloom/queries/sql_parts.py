@@ -93,9 +93,10 @@ hosted AS (
     FROM document_store WHERE host <> ''
 )"""
 
-# ``spellings`` has the documents with a url, and its canonical form.
-SPELLINGS = """
-spellings AS (
+
+def spellings(documents: str) -> str:
+    """A subquery of the documents with a url, and its canonical form."""
+    return f"""(
     SELECT id, coalesce(pagerank, 0) AS rank,
         rtrim(lower(host) || address[len(host) + 1:] || if(query <> '', '?' || query, ''), '/')
             AS canonical_url
@@ -104,7 +105,7 @@ spellings AS (
             split_part(bare, '?', 1) AS address, split_part(address, '/', 1) AS host,
             array_to_string(list_filter(split(bare[len(address) + 2:], '&'),
                 lambda pair: NOT starts_with(pair, 'utm_')), '&') AS query
-        FROM document_store WHERE url NOT NULL)
+        FROM {documents} WHERE url NOT NULL)
 )"""
 
 

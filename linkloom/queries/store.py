@@ -9,8 +9,8 @@ from linkloom.operators.links import page_degrees
 from linkloom.plans.documents import compact_store, prune_stubs, purge_spam
 from linkloom.plans.ranking import apply_rank_updates
 from linkloom.queries.dataset import Dataset
-from linkloom.queries.sql_parts import HOSTED, INGESTED, SPELLINGS, distinct_links, listed_links
-from linkloom.reports import quality, ranks
+from linkloom.queries.sql_parts import HOSTED, INGESTED, distinct_links, listed_links, spellings
+from linkloom.reports import agreement, quality, ranks
 from linkloom.streaming.ingest import ingest
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -106,7 +106,7 @@ def url_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
     return quality.url_variants(Dataset(spark, folder).read("document_store"))
 
 
-URL_VARIANTS_SQL = f"""WITH {SPELLINGS}
+URL_VARIANTS_SQL = f"""WITH spellings AS {spellings("document_store")}
 SELECT canonical_url, count(*) AS variants, sum(rank) AS total_rank,
     first(id ORDER BY rank DESC, id) AS best_id
 FROM spellings GROUP BY canonical_url HAVING variants > 1"""
@@ -169,3 +169,37 @@ FROM document_store LEFT JOIN (
         FROM document_store
     ) GROUP BY id
 ) USING (id)"""
+
+
+def rank_run_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each rank run keeps the order of the run before it."""
+    return agreement.run_agreement(Dataset(spark, folder).read("rank_updates"))
+
+
+RUN_CORRELATIONS_SQL = """
+WITH ranks AS (
+    SELECT run_at, id, max_by(pagerank, update_seq) AS rank
+    FROM rank_updates WHERE pagerank > 0 GROUP BY ALL
+),
+runs AS (
+    SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS previous_run_at FROM ranks GROUP BY run_at
+),
+shared AS (
+    SELECT n.run_at, o.rank AS x, n.rank AS y,
+        rank() OVER (run ORDER BY x) + count(*) OVER (run ORDER BY x) AS x_place,
+        rank() OVER (run ORDER BY y) + count(*) OVER (run ORDER BY y) AS y_place
+    FROM ranks n JOIN runs USING (run_at) JOIN ranks o ON o.run_at = previous_run_at AND o.id = n.id
+    WINDOW run AS (PARTITION BY n.run_at)
+),
+by_places AS (
+    SELECT run_at, count(*) AS pages, nullif(corr(x_place, y_place), 'NaN') AS spearman
+    FROM shared GROUP BY ALL
+),
+by_pairs AS (
+    SELECT run_at, sum(sign(a.x - b.x) * sign(a.y - b.y))
+        / nullif(sqrt(count_if(a.x <> b.x)::double * count_if(a.y <> b.y)), 0) AS kendall
+    FROM shared a JOIN shared b USING (run_at) GROUP BY ALL
+)
+SELECT run_at, previous_run_at, coalesce(pages, 0) AS shared_pages, spearman, kendall
+FROM runs LEFT JOIN by_places USING (run_at) LEFT JOIN by_pairs USING (run_at)
+WHERE previous_run_at NOT NULL"""

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import fingerprint
-from linkloom.functions.urls import is_web_url, page_id
+from linkloom.functions.urls import host_of, is_web_url, page_id
+from linkloom.graph.pagerank import RESET
 from linkloom.operators.messages import once_per_seq, valid_messages
-from linkloom.operators.ordered import Sequences
+from linkloom.operators.ordered import Sequences, with_ordered_key
 from linkloom.operators.skew import newest_per_key
 from linkloom.sources.scratch import materialize, save
 
@@ -90,3 +91,37 @@ def frontier(messages: DataFrame, documents: DataFrame) -> DataFrame:
         )
         .join(known.distinct(), "url", "left_anti")
     )
+
+
+def fetch_order(messages: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each page's ``place`` in its host's queue, by its rank times how often it was found changed.
+
+    The ``change_rate`` counts one more change and two more recrawls than were seen, so that it is a
+    half for a page that was never recrawled. No rank counts as less than a page's own.
+    """
+    seen = valid_messages(messages).select("seq", "url", content_fingerprint().alias("content"))
+    crawls = save(once_per_seq(seen))
+    crawled = (
+        Sequences(crawls.rows, "url", "seq", largest=crawls.count)
+        .with_preceding(crawls.rows, maxima={"previous": F.struct("seq", "content")})
+        .groupBy(page_id("url").alias("id"), F.col("url").alias("crawled_url"))
+        .agg(
+            F.count("previous").alias("recrawls"),
+            F.count_if(F.col("content") != F.col("previous.content")).alias("changes"),
+        )
+    )
+    pages = (
+        documents.join(crawled, "id", "full")
+        .fillna({"recrawls": 0, "changes": 0})
+        .withColumn("url", F.coalesce("crawled_url", "url"))
+        .withColumn("pagerank", F.greatest("pagerank", F.lit(RESET)))
+        .select("id", host_of("url").alias("host"), "url", "recrawls", "changes", "pagerank")
+        .where(F.isnotnull("host"))
+        .withColumn("change_rate", (F.col("changes") + 1) / (F.col("recrawls") + 2))
+        .withColumn("priority", F.col("pagerank") * F.col("change_rate"))
+    )
+    by_urgency = materialize(pages).withColumn("order", F.struct(-F.col("priority"), "id"))
+    queue = save(with_ordered_key(by_urgency, "order").drop("order"))
+    by_host = Sequences(queue.rows, "host", "key", largest=queue.count)
+    placed = by_host.with_preceding(queue.rows, sums={"place": F.lit(1)})
+    return placed.withColumn("place", F.col("place") + 1).drop("key")

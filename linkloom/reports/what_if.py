@@ -10,6 +10,7 @@ from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.pagerank import RESET, converged_ranks
 from linkloom.operators.hosts import pages_labelled
 from linkloom.operators.links import ENDS, document_links
+from linkloom.operators.messages import valid_messages
 from linkloom.operators.skew import lookup, lookup_ends
 from linkloom.session import concurrently
 from linkloom.sources.scratch import materialize
@@ -35,10 +36,11 @@ def ranks_without_spam(links: DataFrame, documents: DataFrame, host_labels: Data
     )
 
 
-def ranks_of_merged_variants(documents: DataFrame) -> DataFrame:
+def ranks_of_merged_variants(documents: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``pagerank`` of each ``canonical_url`` if its stored ``variants`` were a single page.
 
-    The merged page has the distinct links of all its variants, and gets all links to any of them.
+    The merged page has the distinct links of all its variants, and gets all links to any spelling
+    of its url. Links are only ids, so spellings that were never crawled are read from the messages.
     """
     merged_id = page_id(F.concat(F.lit("http://"), "canonical_url"))
     pages = documents.withColumn("canonical_url", canonical_url("url")).select(
@@ -47,7 +49,16 @@ def ranks_of_merged_variants(documents: DataFrame) -> DataFrame:
         "canonical_url",
         "children",
     )
-    redirected = lookup(document_links(pages), pages.select("child", "id"), "child", "left")
+    stored = pages.where(F.isnotnull("canonical_url")).select("child", "id")
+    mentioned = (
+        valid_messages(messages)
+        .select(F.explode(F.array_append("urls", F.col("url"))).alias("url"))
+        .distinct()
+        .withColumn("canonical_url", canonical_url("url"))
+        .select(page_id("url").alias("child"), merged_id.alias("id"))
+    )
+    spellings = stored.union(mentioned.join(stored, "child", "left_anti"))
+    redirected = lookup(document_links(pages), spellings, "child", "left")
     ranks = _ranks(redirected.withColumn("child", F.coalesce("id", "child")), "pagerank")
     return (
         pages.where(F.isnotnull("canonical_url"))

@@ -79,12 +79,14 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     urls = [f"http://site{number % 3 and number % 7}.test/{number}" for number in range(70)]
     urls += [PORTAL, "HTTP://Portal.test", f"{PORTAL}#top", f"{PORTAL}?utm_source=x&", "", "/about"]
     urls += ["://", "https://site1.test:8080?a=1&utm_x=2", "http://site1.test:8080?a=1", " é😀 "]
+    messages = _odd_messages(rng, urls)
     return {
-        "crawl_messages": _odd_messages(rng, urls),
+        "crawl_messages": messages,
         "document_store": _odd_documents(rng, urls),
         "relationships": _odd_links(rng, urls),
         "link_lines": _odd_lines(rng, urls),
         "rank_updates": _odd_updates(rng, urls),
+        "message_repairs": _odd_repairs(rng, urls, [row["seq"] for row in messages]),
         "host_labels": [
             ("site0.test", False),
             ("site1.test", True),
@@ -188,3 +190,12 @@ def _odd_updates(rng: random.Random, urls: list[str]) -> list[tuple]:
         for seq in rng.sample(range(5000), 250)
     ]
     return [*rows, *rows[:20], (6000, START + timedelta(days=17), "unstored", None)]
+
+
+def _odd_repairs(rng: random.Random, urls: list[str], seqs: list[int]) -> list[tuple]:
+    rows = []
+    for number in rng.sample(range(5000), 400):
+        url = rng.choice(urls)
+        body = rng.choice([b"{", *[payload(url, _outgoing(rng, url, urls), title=str(number))] * 3])
+        rows.append((number, rng.choice([*seqs, 99_999]), body))
+    return [*rows, *rows[:40]]

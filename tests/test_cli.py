@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import inspect
 import json
 import shlex
@@ -41,3 +42,14 @@ def test_from_landed_messages_to_the_best_pages(spark, table, tmp_path, capsys):
     run("best-pages --store ~/store --places 1 --save-to ~/best")
     best = spark.read.parquet(str(tmp_path / "best"))
     assert_rows(best.select("url", "pagerank"), [("b", 0.2775)])
+
+
+def test_ingest_from_json_files_into_an_attached_table(spark, table, tmp_path):
+    (tmp_path / "in").mkdir()
+    row = {"seq": 1, "payload": base64.b64encode(payload("a", ["b"])).decode()}
+    (tmp_path / "in" / "first.json").write_text(json.dumps([row, row], indent=1))
+    line = f"""--attach {table}=~/links ingest --table {table} --store ~/store --progress ~/at
+        --source ~/in --source-format json --source-option multiLine=true
+        --source-column 'arrived_at=now()' --trigger 'until caught up'"""
+    cli.main(shlex.split(line.replace("~", str(tmp_path))))
+    assert_rows(spark.table(table), [(made_up.page_id("a"), made_up.page_id("b"))])

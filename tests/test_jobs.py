@@ -7,13 +7,13 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linkloom.plans import convergence, documents, end_to_end, links, ranking
+from linkloom.plans import convergence, documents, end_to_end, links, ranking, repairs
 from linkloom.queries.dataset import Dataset
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.quarantine import Quarantine
 from linkloom.sources.versioned import read_result
-from linkloom.streaming import ingest
+from linkloom.streaming import ingest, referrers, rerank, stale_overwrites
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
@@ -32,6 +32,12 @@ def data(spark, tmp_path_factory):
         "document_store": [document("a", ["b", "b", "c"]), document("b"), document(SPAM)],
         "relationships": [(A, B), (A, B), (B, C), (S, A), (A, S), (None, S), (A, None), ("x y", A)],
         "crawl_messages": [message(1, payload("b", ["c"])), *[message(2, BROKEN)] * 2],
+        "message_repairs": [
+            (1, 2, BROKEN),
+            *[(2, 2, payload("c", ["a"]))] * 2,
+            (3, 2, payload("later")),
+            (4, 1, payload("was valid")),
+        ],
         "link_lines": [("a a",), ("a\ta more",), (" a b",), ("a ",), ("",)],
         "host_labels": [("spam.test", True)],
     }
@@ -111,6 +117,50 @@ def test_a_stop_between_any_two_writes_of_ingest_and_rank_is_made_up_for(spark,
     assert_rows(recrawled.select("children", "last_writer"), [([C], "rank")])
 
 
+def test_a_replay_that_was_stopped_between_its_writes_is_completed(spark, data, monkeypatch):
+    store, table = data.working_store(), data.working_link_table(appendable=True)
+    quarantine = data.new_location("quarantine")
+    documents.validate_messages(spark, data.path("crawl_messages"), quarantine)
+    job = (spark, data.path("message_repairs"), store.path, table.name, quarantine)
+    for owner, name in ((LinkTable, "_finish"), (Quarantine, "release")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, name, stop)
+            repairs.replay_repairs(*job)
+        assert Quarantine(spark, quarantine).read().count() == 1
+    assert repairs.replay_repairs(*job) == {"applied_attempts": 1, "unused_attempts": 3}
+    assert repairs.replay_repairs(*job) == {"applied_attempts": 0, "unused_attempts": 4}
+    assert_rows(table.read(), [*rows_of(data.read("relationships")), (C, A)])
+    assert_rows(store.read().select("id"), [(A,), (B,), (C,), (S,)])
+    assert_rows(Quarantine(spark, quarantine).read(), [])
+
+
+def test_referrers_are_right_before_the_first_batch(spark, data, tmp_path):
+    source, output = made_up.land(tmp_path / "in", "crawl_messages", []), str(tmp_path / "out")
+    job = (spark, source, data.given_store(), output, str(tmp_path / "at"), UNTIL_CAUGHT_UP)
+    referrers.track_referrers(*job).stop()
+    assert_rows(referrers.read_referrers(spark, output), [(B, 1, 1), (C, 1, 1)])
+
+
+def track(spark, job, home, table, rows):
+    folders = made_up.land(home / "in", table, rows), str(home / "out"), str(home / "at")
+    job(spark, *folders, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+
+
+def test_a_batch_of_known_links_rebuilds_no_graph(spark, tmp_path, monkeypatch):
+    track(spark, rerank.track_ranks, tmp_path, "relationships", [(A, B)])
+    monkeypatch.setattr(rerank.LinkGraph, "from_links", stop)
+    track(spark, rerank.track_ranks, tmp_path, "relationships", [(A, B), (A, B), (A, None)])
+    assert_rows(rerank.read_ranks(spark, str(tmp_path / "out")), [(A, 1, 0.15), (B, 0, 0.2775)])
+
+
+def test_a_late_message_that_comes_in_order_reads_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stale_overwrites, "_crawls_to_compare", stop)
+    for row in message(1, payload("a")), message(2, payload("a"), sent_at=made_up.START):
+        track(spark, stale_overwrites.track_stale_overwrites, tmp_path, "crawl_messages", [row])
+    stale = stale_overwrites.read_stale_overwrites(spark, str(tmp_path / "out"))
+    assert_rows(stale.select("seq", "still_current"), [(2, True)])
+
+
 def test_a_purge_that_was_stopped_between_its_deletions_is_completed(spark, data, monkeypatch):
     store, table = data.working_store(), data.working_link_table()
     job = (spark, data.path("host_labels"), store.path, table.name)

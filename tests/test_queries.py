@@ -21,8 +21,12 @@ SQL_OF = {
     ingest.document_version_history: ingest.PAGE_VERSIONS_SQL,
     ingest.link_changes_between_crawls: ingest.LINK_CHANGES_SQL,
     ingest.crawl_frontier: ingest.FRONTIER_SQL,
+    ingest.export_index_changes: ingest.INDEX_CHANGES_SQL,
+    ingest.recrawl_schedule: ingest.FETCH_ORDER_SQL,
+    ingest.replay_repaired_messages: ingest.REPAIRED_STORE_SQL,
     links.rebuild_link_table: links.REBUILT_LINKS_SQL,
     links.link_table_totals: links.LINK_TOTALS_SQL,
+    links.attach_link_table: links.TOTALS_BY_STAGE_SQL,
     links.compact_link_table: links.COMPACTED_LINKS_SQL,
     links.refresh_recrawled_links: links.REFRESHED_LINKS_SQL,
     links.repair_link_table: links.REPAIRED_LINKS_SQL,
@@ -53,6 +57,7 @@ SQL_OF = {
     store.orphan_and_dead_end_pages: store.ORPHANS_AND_DEAD_ENDS_SQL,
     store.rank_percentiles: store.PERCENTILES_SQL,
     store.rank_movers: store.MOVERS_SQL,
+    store.rank_run_agreement: store.RUN_CORRELATIONS_SQL,
     store.rank_residuals: store.RESIDUALS_SQL,
     search.top_ranked_pages: search.BEST_PAGES_SQL,
     search.top_pages_per_host: search.BEST_PAGES_PER_HOST_SQL,
@@ -68,6 +73,7 @@ SQL_OF = {
     graph.hubs_and_authorities: graph.HUB_AND_AUTHORITY_SCORES_SQL,
     graph.weak_components: graph.WEAK_COMPONENTS_SQL,
     graph.strong_components: graph.STRONG_COMPONENTS_SQL,
+    graph.bow_tie_regions: graph.BOW_TIE_SQL,
     graph.link_communities: graph.COMMUNITIES_SQL,
     graph.click_depth: graph.CLICK_DEPTHS_SQL,
     graph.dense_link_core: graph.DENSE_CORE_SQL,
