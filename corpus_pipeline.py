@@ -6,6 +6,8 @@ tables. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.llm import queries
@@ -14,6 +16,7 @@ from linkloom.llm.mixing import mix_sources
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.repeated_passages import RepeatSearch, drop_repeated_passages
 from linkloom.llm.sessions import in_corpus_session
+from linkloom.session import build_session
 from linkloom.sources.scratch import save
 
 # Passages from about fifty words on count as repeats.
@@ -37,7 +40,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document may then come thrice, in excerpts or not."""
+    """Bring the sources to their weights. A document comes up to thrice, whole or in parts."""
     return mix_sources(docs, queries.rotating_weights).documents()
 
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.folder.remove()
         docs, earlier = result.rows, result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    with build_session("linkloom corpus pipeline") as spark:
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
