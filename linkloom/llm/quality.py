@@ -13,14 +13,14 @@ documents' density there (Garg et al., 2021).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import lists_as_rows, rows_as_lists
+from linkloom.llm.arrays import lists_as_rows, rows_as_lists, spread_out
 from linkloom.llm.sessions import in_corpus_session
 from linkloom.llm.training import Adam, sample_ids, sigmoid, with_texts
 from linkloom.llm.words import CHUNK_BYTES, Bags, Words, by_chunk, valid_text
@@ -45,19 +45,25 @@ _KIND_OF_BYTE = np.array(
 _WORD_LENGTH_STEPS = (2, 4, 7, 11, 21)
 _SHINGLE_WIDTHS = (1, 2, 5)
 _SHORT_TEXT_WORDS = (10, 50)
-FEATURES = sum(map(len, (_BYTE_KINDS, _WORD_LENGTH_STEPS, _SHINGLE_WIDTHS, _SHORT_TEXT_WORDS))) + 2
+FEATURES = sum(map(len, (_BYTE_KINDS, _WORD_LENGTH_STEPS, _SHINGLE_WIDTHS, _SHORT_TEXT_WORDS))) + 3
 
 _SCORE_BINS = 1000
 
+# The model that only ranks keeps its weights small, so that its scores spread over the bins.
+_RANKER_DECAY = 0.1
+
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """How to train. The driver gets the features of ``sample_rows`` documents of either kind."""
+    """How to train. The features of ``sample_rows`` documents of either kind are collected.
+
+    ``penalty`` on large weights is shared among the trusted documents, so it fades as they grow.
+    """
 
     sample_rows: int = 20_000
     steps: int = 600
     rate: float = 0.05
-    decay: float = 1e-3
+    penalty: float = 1.0
     seed: int = 0
 
 
@@ -97,7 +103,7 @@ def fit_quality(
     )
     if len(positives) < 2:
         return QualityModel(np.zeros(FEATURES + 1), prior=0.5)
-    ranker = train(positives[::2], unlabelled, None, replace(training, decay=0.1))
+    ranker = train(positives[::2], unlabelled, None, training)
     bins = F.floor(ranker.score("text") * (_SCORE_BINS - 1)).alias("bin")
     corpus = np.zeros(_SCORE_BINS)
     for number, count in docs.select(bins).groupBy("bin").count().collect():
@@ -132,6 +138,7 @@ def train(
         for rows in (positives, unlabelled)
     )
     weights = np.zeros(FEATURES + 1)
+    decay = _RANKER_DECAY if prior is None else training.penalty / len(positives)
     optimiser = Adam([weights], training.rate)
     for _ in range(training.steps):
         good_as_bad, good_slope = _loss_if_bad(good, weights)
@@ -142,7 +149,7 @@ def train(
             gradient = mixed_slope - 2 * prior * good_slope
         else:
             gradient = -prior * good_slope
-        optimiser.step([gradient + training.decay * np.append(weights[:-1], 0)])
+        optimiser.step([gradient + decay * np.append(weights[:-1], 0)])
     slopes = weights[:-1] / spread
     return QualityModel(np.append(slopes, weights[-1] - slopes @ centre), prior or 0.5)
 
@@ -159,9 +166,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
     lengths = _histograms(length_class, words.counts, len(_WORD_LENGTH_STEPS) + 1)
     hashes = words.hashes()
     bags = (Bags.of_words(hashes, words.counts, width) for width in _SHINGLE_WIDTHS)
+    _, place = spread_out(words.counts)
+    echoes = _histograms((hashes == np.roll(hashes, 1)) & (place > 0), words.counts, 2)
     return np.column_stack(
         [
-            *(np.sqrt(h / np.maximum(h.sum(axis=1, keepdims=True), 1)) for h in (kinds, lengths)),
+            _root_shares(kinds),
+            _root_shares(lengths),
+            _root_shares(echoes)[:, 1],
             *(1 - np.diff(bag.offsets) / bag.sizes for bag in bags),
             *(np.exp(-words.counts / typical) for typical in _SHORT_TEXT_WORDS),
         ]
@@ -173,6 +184,10 @@ def _histograms(classes: np.ndarray, per_text: np.ndarray, width: int) -> np.nda
     return np.bincount(cells, minlength=len(per_text) * width).reshape(-1, width)
 
 
+def _root_shares(histograms: np.ndarray) -> np.ndarray:
+    return np.sqrt(histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1))
+
+
 def _loss_if_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The mean loss of rows that are bad, and its gradient. That of good ones is 1 minus it."""
     scores = sigmoid(rows @ weights)
