@@ -31,8 +31,8 @@ type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Sou
 # Each source has a weight and is known to every task, so there can only be so many.
 MAX_SOURCES = 100_000
 
-# Shards are drawn in independent rounds of this many. Each round gets its exact share of a source.
-_SHARDS_PER_ROUND = 16
+# Shards are drawn in independent series of this many. Each gets its exact share of every source.
+_SHARDS_PER_SERIES = 16
 
 # A source's stream is summed in slices: at least 2**_SLICE_BITS, of at most about so many rows.
 _SLICE_BITS = 10
@@ -258,13 +258,13 @@ def _draw_slots(
     passes, rest = np.divmod(targets, np.maximum(sizes, 1))
     quotas = (passes * blocks + np.round(rest / plan.block_words)).astype(np.int64)
     shards = math.ceil(quotas.sum() / plan.shard_blocks)
-    rounds = math.ceil(shards / _SHARDS_PER_ROUND)
+    series = math.ceil(shards / _SHARDS_PER_SERIES)
     stream_keys = np.random.default_rng(plan.seed).integers(2**64, size=len(sizes), dtype=np.uint64)
 
-    def draw_round(number: int) -> Iterator[pa.RecordBatch]:
+    def draw_series(number: int) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([plan.seed, number + 1])
-        shards_here = math.ceil(shards / rounds)
-        drawn, goal = quotas * number // rounds, quotas * (number + 1) // rounds
+        shards_here = math.ceil(shards / series)
+        drawn, goal = quotas * number // series, quotas * (number + 1) // series
         for shard in range(shards_here):
             left = goal - drawn
             counts = _multinomial_within(random, left.sum() // (shards_here - shard), left)
@@ -285,11 +285,11 @@ def _draw_slots(
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from draw_round(number)
+                yield from draw_series(number)
 
     columns = "shard bigint, slot bigint, stream bigint, epoch bigint, block bigint"
-    # Spark takes the slots to be as few as the rounds, and would broadcast them.
-    return spark.range(rounds).mapInArrow(draw, columns).hint("merge")
+    # Spark takes the slots to be as few as the series, and would broadcast them.
+    return spark.range(series).mapInArrow(draw, columns).hint("merge")
 
 
 def _multinomial_within(random: np.random.Generator, slots: int, left: np.ndarray) -> np.ndarray:

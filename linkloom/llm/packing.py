@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from linkloom.llm.arrays import list_array, run_offsets, spread_out
 from linkloom.llm.sessions import in_corpus_session
 from linkloom.llm.words import Words, chunks_of, valid_text
+from linkloom.operators.skew import SALT, HotKeys
 
 # A pool of this much text fills about a thousand sequences, so its last few waste little.
 POOL_BYTES = 2**23
@@ -90,6 +91,8 @@ def pack_documents(
     )
     total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     pieces = texts.mapInArrow(cut, "doc_id bigint, start bigint, n_tokens bigint, text string")
+    if repeated := HotKeys.find(texts, "doc_id"):
+        pieces = repeated.spread(pieces, "doc_id")
     return pack_pieces(pieces, sizes, pools=max(1, math.ceil(total_bytes / pool_bytes)))
 
 
@@ -99,6 +102,7 @@ def pack_pieces(pieces: DataFrame, sizes: BinSizes, pools: int) -> DataFrame:
     A piece is a row with ``n_tokens`` and any payload, such as a tokenizer's ids; one without
     tokens is skipped. There must be enough ``pools`` for a task to hold one pool's rows. A hash of
     the row breaks ties, so the result does not depend on how rows are ordered or partitioned.
+    Identical rows share a pool, so masses of them should be parted by `HotKeys.spread` first.
     """
 
     def pack_pool(pool: pa.Table) -> pa.Table:
@@ -117,14 +121,18 @@ def pack_pieces(pieces: DataFrame, sizes: BinSizes, pools: int) -> DataFrame:
             }
         )
 
+    payload = pieces.drop(SALT).schema
     result = StructType.fromDDL("sequence_id bigint, capacity bigint, n_tokens bigint")
     return (
         pieces.where("n_tokens > 0")
-        .select(F.struct("*").alias("piece"), F.col("n_tokens").cast("bigint").alias("length"))
-        .withColumn("order", F.xxhash64("piece"))
+        .select(
+            F.struct(*payload.names).alias("piece"),
+            F.col("n_tokens").cast("bigint").alias("length"),
+            F.xxhash64("*").alias("order"),
+        )
         .withColumn("pool", F.pmod("order", F.lit(pools)))
         .groupBy("pool")
-        .applyInArrow(pack_pool, result.add("pieces", ArrayType(pieces.schema)))
+        .applyInArrow(pack_pool, result.add("pieces", ArrayType(payload)))
     )
 
 

@@ -38,7 +38,7 @@ _STEP_GAIN = 1 / 20
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How to train. The driver gets at most ``2 * rows_per_class * vocabulary`` numbers.
+    """How to train. At most ``2 * rows_per_class * vocabulary`` shares are collected for it.
 
     An n-gram enters the vocabulary if the G statistic of its documents exceeds ``min_evidence``;
     the default is the 1% level.
@@ -189,7 +189,7 @@ def _telling_subwords(sample: Saved, training: ToxicityTraining) -> np.ndarray:
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2**_BUCKET_BITS, 2), np.int32)
         for chunk in (batch[rows] for batch in batches for rows in chunks_of(batch["text"])):
-            add_holders(holders, chunk["text"], chunk["toxic"].to_numpy())
+            _add_holders(holders, chunk["text"], chunk["toxic"].to_numpy())
         seen = np.flatnonzero(holders.view(np.int64))
         yield pa.record_batch([seen, *holders[seen].T], ["hash", "clean", "toxic"])
 
@@ -216,7 +216,7 @@ def _telling_subwords(sample: Saved, training: ToxicityTraining) -> np.ndarray:
     return np.array(sorted(row.hash for row in best), np.int64)
 
 
-def add_holders(holders: np.ndarray, texts: pa.Array, labels: np.ndarray) -> None:
+def _add_holders(holders: np.ndarray, texts: pa.Array, labels: np.ndarray) -> None:
     """Count each text once for each of its n-grams, in the column of its label."""
     steps = _subwords_of(texts)
     cells = [_distinct(text.astype(np.uint32) << _BUCKET_BITS | hashes) for text, hashes in steps]

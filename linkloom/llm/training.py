@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.words import valid_text
+from linkloom.operators.skew import top_per_group
 
 
 def sample_ids(rows: DataFrame, limit: int, seed: int) -> DataFrame:
@@ -16,9 +17,10 @@ def sample_ids(rows: DataFrame, limit: int, seed: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to rows from `sample_ids`. They are bounded, so no text needs to be shuffled."""
-    texts = docs.select("doc_id", valid_text("text").alias("text"))
-    return texts.join(F.broadcast(sample), "doc_id")
+    """Add one ``text`` to each row from `sample_ids`. They are few enough to be broadcast."""
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    one_each = top_per_group(texts, sample.columns, ["text"], 1)
+    return one_each.select(*sample.columns, valid_text("text").alias("text"))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

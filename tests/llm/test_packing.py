@@ -66,6 +66,13 @@ def test_odd_rows(spark):
     assert_rows(packed.select("capacity", "pieces.doc_id"), [(10, [None, 4, 4])])
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_pools(strained):
+    copies = documents(strained, [(None, "a b c")] * 400).repartition(8)
+    packed = pack_documents(copies, SIZES, pool_bytes=100)
+    assert packed.groupBy().sum("n_tokens").first()[0] == 1200
+    assert packed.selectExpr("sequence_id % 20").distinct().count() > 1
+
+
 def test_empty_table(spark):
     assert_rows(pack_documents(documents(spark, [])), [])
 
