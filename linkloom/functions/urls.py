@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.strict_json import let
 
-# The five parts of any reference, each with its delimiter (RFC 3986, appendix B).
+# The five parts of any link, each with its delimiter (RFC 3986, appendix B).
 _PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
 _PARTS = r"(?s)^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
@@ -48,7 +48,7 @@ def canonical_url(url: Column | str) -> Column:
     return F.when(bare.isNotNull(), F.rtrim(joined, F.lit("/")))
 
 
-def resolved(base: Column, reference: Column) -> Column:
+def resolved(base: Column, entry: Column) -> Column:
     """A link as an absolute url, by the strict rules of RFC 3986, section 5.2.
 
     An empty fragment is dropped. Nothing is trimmed, escaped, decoded or changed in case.
@@ -71,7 +71,7 @@ def resolved(base: Column, reference: Column) -> Column:
             F.when(link["fragment"] == "#", "").otherwise(link["fragment"]),
         )
 
-    return let(F.transform(F.array(base, reference), _parts_of), target)
+    return let(F.transform(F.array(base, entry), _parts_of), target)
 
 
 def _parts_of(url: Column) -> Column:
