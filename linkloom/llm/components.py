@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import portions
 from linkloom.operators.skew import HotKeys, lookup
-from linkloom.sources.scratch import Saved, save
+from linkloom.sources.scratch import Saved, materialize, save
 
 LINKS_PER_TASK = 2**20
 
@@ -54,7 +54,8 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _next_round(stars: Saved) -> DataFrame:
     links = stars.rows
-    targets = links.groupBy("id").agg(F.min("root")).toDF("root", "further")
+    # Spark can split a join's large partitions only if neither side comes straight from a grouping.
+    targets = materialize(links.groupBy("id").agg(F.min("root")).toDF("root", "further"))
     hot = HotKeys.find(links, "root", stars.count)
     skipped = lookup(links, targets, "root", "left", hot).select(
         "id", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("changed")
