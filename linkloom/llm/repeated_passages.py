@@ -63,10 +63,8 @@ def with_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch())
         docs.select(spans.document_key().alias("key"), F.struct("*").alias("document"))
     )
     texts = keyed.select("key", F.col("document.text").cast("binary").alias("data"))
-    found = _repeated_runs(texts, math.ceil(0.75 * search.min_bytes), search)
-    by_text = materialize(found.groupBy("key").agg(spans.collected().alias("spans")))
-    whole = by_text.select("key", spans.merged(F.col("spans")).alias("spans"))
-    return keyed.join(whole, "key", "left").select(
+    found = _repeated_spans(texts, math.ceil(0.75 * search.min_bytes), search)
+    return keyed.join(found, "key", "left").select(
         "document", F.coalesce("spans", F.array()).alias("spans")
     )
 
@@ -105,8 +103,8 @@ def _gaps(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
         yield [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
-def _repeated_runs(texts: DataFrame, reach: int, search: RepeatSearch) -> DataFrame:
-    """``key``, ``start`` and ``end`` of runs of repeated windows in the ``data`` of ``texts``.
+def _repeated_spans(texts: DataFrame, reach: int, search: RepeatSearch) -> DataFrame:
+    """``key`` and ``spans`` of those ``texts`` whose ``data`` has repeated windows.
 
     ``reach`` is the number of places at which a window's anchor can lie.
     """
@@ -129,16 +127,20 @@ def _repeated_runs(texts: DataFrame, reach: int, search: RepeatSearch) -> DataFr
         # Two copies of a piece are enough to show that it repeats.
         twice = F.array_repeat("data", F.least("copies", F.lit(2)).cast("int"))
         again = pieces.rows.where("frequent").select("digest", F.explode(twice)).toDF("key", "data")
-        runs = runs.union(_repeated_runs(again, max(1, reach // _NARROWING), search))
+        within = _repeated_spans(again, max(1, reach // _NARROWING), search)
+        runs = runs.union(within.select("key", F.inline("spans")))
     runs = materialize(runs.toDF("digest", "run_start", "run_end"))
     pieces.folder.remove()
 
     hot = HotKeys.find(suspects.rows, "digest", suspects.count)
-    return lookup(suspects.rows.select("key", "start", "digest"), runs, "digest", hot=hot).select(
+    placed = lookup(suspects.rows.select("key", "start", "digest"), runs, "digest", hot=hot).select(
         "key",
         (F.col("start") + F.col("run_start")).alias("start"),
         (F.col("start") + F.col("run_end")).alias("end"),
     )
+    by_text = materialize(placed.groupBy("key").agg(spans.collected().alias("spans")))
+    suspects.folder.remove()
+    return by_text.select("key", spans.merged(F.col("spans")).alias("spans"))
 
 
 def _pieces_with_recurring_anchor(texts: DataFrame, reach: int, search: RepeatSearch) -> Saved:
