@@ -118,14 +118,15 @@ class LinkGraph:
         sources = fathers.select(F.col("key").alias("src"))
         hubs = HotKeys.find(self.edges, "src", self.max_degree)
         kept = save(lookup(self.edges, sources, "src", "left_semi", hubs))
-        vertices = save(self.vertices.join(keys_of(kept.rows), "key", "left_semi"))
+        reached = keys_of(kept.rows).where(F.col("key") != OUTSIDE)
+        vertices = save(self.vertices.join(reached, "key", "left_semi"))
         exits = (
             vertices.rows.where(F.col("out_degree") > 0)
             .join(fathers, "key", "left_anti")
             .select("key", F.lit(OUTSIDE), F.lit(1.0))
         )
         outside = self.edges.sparkSession.range(OUTSIDE, OUTSIDE + 1, numPartitions=1).toDF("key")
-        pages = vertices.rows.unionByName(outside, allowMissingColumns=True).distinct()
+        pages = vertices.rows.unionByName(outside, allowMissingColumns=True)
         edges, count = kept.rows.union(exits), kept.count + vertices.count
         return LinkGraph(pages, edges, vertices.count, count, count, self.max_degree)
 
