@@ -76,7 +76,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
     outlines.folder.remove()
     text = by_chunk(main_text, "string")(valid_text("html"), "nodes")
-    return keyed.join(rated, "key").select("key.page_id", "url", text.alias("text"))
+    # Ratings repeat from page to page, so their files are tiny beside what a broadcast would take.
+    joined = keyed.join(never_broadcast(rated), "key")
+    return joined.select("key.page_id", "url", text.alias("text"))
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
