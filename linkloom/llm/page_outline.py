@@ -45,6 +45,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 # No character has such a number, and Python refuses to read the longest ones.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-cookies" say nothing of what their element is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,6 +72,10 @@ class Element:
         """Tag and names. Digits are no part of names, as they mostly number pages or records."""
         return " ".join((self.tag, *self.names))
 
+    def holds(self, *tags: str) -> bool:
+        """Whether this element is of one of the tags, or has such a block of its own."""
+        return self.tag in tags or any(tag in self.style for tag in tags)
+
 
 class _OpenTag(NamedTuple):
     """A tag that has not ended yet, the element that gets its text, and whether that is read."""
@@ -175,4 +181,4 @@ def _names_in(attributes: str) -> tuple[str, ...] | None:
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return None
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    return tuple(part.lower() for part in _NAME_PART.findall(named))
+    return tuple(part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", named)))

@@ -13,6 +13,8 @@ as articles do, and a site of one page has no entropy, so the markup's own claim
 
 from __future__ import annotations
 
+from itertools import compress
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +84,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
-    """Each ``node`` (site and path) with its number of ``pages``, ``content`` and ``presentation``."""
+    """Each ``node`` (site and path) with its ``pages``, ``content`` and ``presentation``."""
     nodes = (
         outlines.select("site", "nodes")
         .distinct()
@@ -146,24 +148,38 @@ def important_text(outline: Outline, nodes: dict[int, dict], threshold: float) -
 def _markup_weights(elements: list[Element]) -> list[float]:
     """0 within furniture, and otherwise by whether an element lies in the page's named article.
 
-    A branch with a headline and most of the page's text is no furniture, whatever it is called.
+    The name is believed if that holds a headline or a third of the text, as a teaser does not.
+    """
+    furniture, inside = _markup_claims(elements)
+    rest = [element for element, claimed in zip(elements, furniture) if not claimed]
+    article = list(compress(elements, inside))
+    in_article, in_rest = (sum(element.characters for element in part) for part in (article, rest))
+    believed = any(element.holds("h1") for element in article) or 3 * in_article > in_rest
+    inner, outer = (_INSIDE_WEIGHT, _OUTSIDE_WEIGHT) if believed else (1.0, 1.0)
+    return [0.0 if out else inner if within else outer for out, within in zip(furniture, inside)]
+
+
+def _markup_claims(elements: list[Element]) -> tuple[list[bool], list[bool]]:
+    """Which elements lie in something named as furniture, and which else in a named article.
+
+    A branch with the headline and most of the text only wraps the page, whatever it is called. So
+    does a form with most of the text of a page without a headline.
     """
     sizes = _branch_sums(elements, [element.characters for element in elements])
-    headlines = _branch_sums(elements, [e.tag == "h1" or "h1" in e.style for e in elements])
+    headlines = _branch_sums(elements, [element.holds("h1") for element in elements])
+    headings = _branch_sums(elements, [element.holds("h1", "h2", "h3") for element in elements])
     furniture, inside = [False], [False]
     for number, element in enumerate(elements[1:], 1):
         claims = FURNITURE_NAMES.intersection(element.names) | FURNITURE_TAGS & {element.tag}
-        if inside[element.parent] and headlines[number]:
+        if inside[element.parent] and headings[number]:
             claims -= {"header"}
-        wraps_page = headlines[number] and 2 * sizes[number] > sizes[0] and "header" not in claims
-        furniture.append(furniture[element.parent] or bool(claims and not wraps_page))
+        may_wrap = headlines[number] if headlines[0] else claims == {"form"}
+        if may_wrap and 2 * sizes[number] > sizes[0]:
+            claims &= {"header"}
+        furniture.append(furniture[element.parent] or bool(claims))
         named = not ARTICLE_TAGS.isdisjoint((element.tag, *element.names[-1:]))
         inside.append(not furniture[-1] and (inside[element.parent] or named))
-    outside_weight = _OUTSIDE_WEIGHT if any(inside) else 1.0
-    return [
-        0.0 if is_furniture else _INSIDE_WEIGHT if is_inside else outside_weight
-        for is_furniture, is_inside in zip(furniture, inside)
-    ]
+    return furniture, inside
 
 
 def _branch_sums(elements: list[Element], values: list[float]) -> list[float]:

@@ -68,6 +68,19 @@ def test_articles_are_found_in_each_template(strained):
     assert_rows(extracted(strained, rows), expected)
 
 
+def test_misleading_names_do_not_cost_the_article(spark):
+    pages = [
+        '<article class="post has-comments tag-cookies">{}</article>',
+        '<div class="content no-sidebar">{}</div>',
+        "<form><nav>Home</nav><div>{}</div></form>",
+        '<div class="col-main"></div><div>{}</div>',
+        "<div>{}</div><article><a href=/next>Next</a></article>",
+        "<article><header><h2>{}</h2></header><footer>Tags</footer></article>",
+    ]
+    rows = [(number, None, page.format("The whole story.")) for number, page in enumerate(pages)]
+    assert_rows(extracted(spark, rows), [(number, "The whole story.") for number, *_ in rows])
+
+
 def test_odd_rows(spark):
     long = [prose(random.Random(number), 20) for number in range(10_000)]
     rows = [(1, "x://a/", None), (2, "x://a/", ""), (3, "x://a/", "<nav>only a menu</nav>")]
