@@ -22,8 +22,8 @@ _STARS = "id bigint, root bigint, changed boolean"
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id connected to it, for each id that is not its own root.
 
-    ``links`` has two id columns. Each round lets every link skip to its target's target, and then
-    has each task replace its links by stars. The number of links never grows, the rounds are about
+    ``links`` has two id columns. Each pass lets every link skip to its target's target, and then
+    has each task replace its links by stars. The number of links never grows, the passes are about
     logarithmic in the longest chain, and a large star is never gathered at its centre.
     """
 
@@ -34,7 +34,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     unsettled = links.toDF("id", "root").withColumn("changed", F.lit(True))
     stars = save(unsettled.mapInArrow(thin_out, _STARS), changed=F.count_if("changed"))
     while stars.figures["changed"]:
-        earlier, stars = stars, save(_next_round(stars), changed=F.count_if("changed"))
+        earlier, stars = stars, save(_next_pass(stars), changed=F.count_if("changed"))
         earlier.folder.remove()
     return stars.rows.drop("changed")
 
@@ -52,7 +52,7 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _next_round(stars: Saved) -> DataFrame:
+def _next_pass(stars: Saved) -> DataFrame:
     links = stars.rows
     # Spark can split a join's large partitions only if neither side comes straight from a grouping.
     targets = materialize(links.groupBy("id").agg(F.min("root")).toDF("root", "further"))

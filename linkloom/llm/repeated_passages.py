@@ -57,7 +57,7 @@ def with_repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch())
     ``docs`` has ``doc_id``, ``text`` and any other columns. A byte of the UTF-8 text is repeated if
     it lies in a window that also starts anywhere else: in the same text, overlapping or not, or in
     that of another row, be it a copy of this one. All occurrences count, the first too. Windows
-    never cross texts. The spans are the maximal runs in order; a null, empty or short text has none.
+    never cross texts. Spans are maximal runs, in order; a null, empty or short text has none.
     """
     keyed = in_corpus_session(
         docs.select(spans.document_key().alias("key"), F.struct("*").alias("document"))
@@ -175,7 +175,7 @@ def _with_data(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 
     piece = F.struct("anchor", "digest", "copies", "frequent", "length", "place.start")
     wanted = distinct.groupBy("place.key").agg(F.collect_list(piece).alias("piece"))
-    places = F.arrays_zip(F.col("piece.start").alias("start"), F.col("piece.length").alias("length"))
+    places = F.arrays_zip(*(F.col("piece")[name].alias(name) for name in ("start", "length")))
     return (
         wanted.join(texts, "key")
         .select("piece", by_chunk(read, "array<binary>")("data", places).alias("data"))
