@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """What ties spans to their text, even where ``doc_id`` is null or names several texts."""
-    return F.struct("doc_id", F.hash("text").alias("text_hash"))
+    # Saved keys come back nullable. A cast between the two types would cost joins a shuffle.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.hash("text")).alias("text_hash"))
 
 
 def merged(spans: Column) -> Column:
