@@ -28,6 +28,10 @@ from linkloom.sources.scratch import Saved, save
 SHORTEST_SUBWORD, LONGEST_SUBWORD = 3, 7
 _BUCKET_BITS = 22
 
+# Short texts are padded with zero vectors to this many n-grams, about fifty words. Otherwise a
+# single n-gram that a harmless word shares with a toxic one would decide them.
+PADDED_SUBWORDS = 1000
+
 _CHARACTERS_PER_STEP = 2**16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = 0x20
@@ -158,7 +162,7 @@ def subword_shares(
         cells.append(text[found].astype(np.int64) << _BUCKET_BITS | hashes[found])
     cell, counts = np.unique(np.concatenate(cells), return_counts=True)
     text, hashes = np.divmod(cell, 2**_BUCKET_BITS)
-    return text, subwords.searchsorted(hashes), counts / totals[text]
+    return text, subwords.searchsorted(hashes), counts / np.maximum(totals, PADDED_SUBWORDS)[text]
 
 
 def _subwords_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -65,8 +65,9 @@ def test_toxicity_carries_over_to_misspellings_and_survives_odd_rows(spark):
     model = fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", labels))
     misspelt = [with_word(rng, word) for word in ("BLOCKHEADS!", "nincompoopp", "dunderpaate")]
     toxic_end = prose(rng, 50_000) + " blockhead" * 1500
-    assert (scores(spark, model, [*misspelt, toxic_end]) >= queries.TOXIC_FROM).all()
-    assert (scores(spark, model, [None, "", " ", prose(rng, 80), prose(rng, 50_000)]) < 0.5).all()
+    assert (scores(spark, model, [*misspelt, toxic_end, "blockhead"]) >= queries.TOXIC_FROM).all()
+    harmless = [None, "", " ", "read", "nine", prose(rng, 80), prose(rng, 50_000)]
+    assert (scores(spark, model, harmless) < 0.5).all()
     assert model.embeddings.shape == (len(model.subwords), ToxicityTraining.dimensions)
 
 

@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from linkloom.sources.scratch import materialize
-from tests.llm.corpus import edited, prose, words_of
+from tests.llm.corpus import documents, edited, prose, words_of
 
 CLEAN, TOXIC, ORIGINAL, COPY, NEAR_COPY, QUOTING, QUOTING_TOO, NO_TEXT = range(10**6, 10**6 + 8)
 PASSAGE = prose(random.Random(0), 51)
@@ -63,6 +63,16 @@ def test_the_mix_is_made_of_what_was_kept_and_all_of_it_is_packed(stages):
     assert Counter(word for row in packed for text in row.texts for word in words_of(text)) == words
 
 
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, test_data):
+    long = prose(random.Random(2), 60_000)
+    rows = [(1, None, None), (2, "", "a"), (None, "no id", None), (4, long, "a")]
+    docs = documents(spark, rows + [(3, "one row twice", "a")] * 2)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(test_data / "sf0.01")))
+    packed = Counter(doc_id for row in docs.collect() for doc_id in row.doc_ids)
+    assert packed[None] == 3 and packed[3] <= 1 and packed[4] >= 15 and packed[1] == packed[2] == 0
+
+
 def test_empty_tables(spark, test_data, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(test_data / "sf0.001" / name)[:0], tmp_path / name)
