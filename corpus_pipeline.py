@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``, and any others that they got.
+
+Of all null, empty and blank texts one is kept, until the mix leaves it out. Of repeated rows one is
+kept. A row without an id counts as no copy of any other, and a null source is a source of its own.
+An empty table gives an empty table.
 """
 
 from __future__ import annotations
