@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 
@@ -31,6 +32,35 @@ def message_verdict(payload: bytes) -> tuple[str, str | None]:
     return "valid", None
 
 
+def resolved(base: str, link: str) -> str:
+    """A link's target, step by step as RFC 3986 describes it, less an empty fragment."""
+    parts = re.compile(r"(?s)([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?")
+    page = parts.match(base).groups("")
+    scheme, authority, path, query, fragment = parts.match(link).groups("")
+    if scheme or authority:
+        path = _without_dot_segments(path)
+    elif not path:
+        authority, path, query = page[1], page[2], query or page[3]
+    else:
+        folder = "/" if page[1] and not page[2] else page[2][: page[2].rfind("/") + 1]
+        authority, path = page[1], _without_dot_segments(path if path[0] == "/" else folder + path)
+    return (scheme or page[0]) + authority + path + query + ("" if fragment == "#" else fragment)
+
+
+def _without_dot_segments(rest: str) -> str:
+    kept = ""
+    while rest:
+        first = re.match("/?[^/]*", rest)[0]
+        rest = rest[len(first) :]
+        if first in (".", ".."):
+            rest = rest[1:]
+        elif first in ("/.", "/.."):
+            kept, rest = kept if first == "/." else kept.rpartition("/")[0], rest or "/"
+        else:
+            kept += first
+    return kept
+
+
 def converged_ranks(links: Links, tolerance: float = 0.0001) -> dict[str, float]:
     """The ranks of all link ends. A tiny tolerance gives the equation's true solution."""
     out_degree = Counter(father for father, _ in links)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from linkloom.queries.dataset import Dataset
 from linkloom.reports import agreement
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.versioned import read_result
-from tests import made_up
+from tests import brute_force, made_up
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.made_up import START, document, message, page_id, payload
 
@@ -90,6 +91,19 @@ def test_links_resolve_as_the_standard_says(spark):
     assert_rows(given.select("*", resolved(F.col("base"), F.col("link"))), rows)
 
 
+def test_any_two_strings_resolve_as_the_plain_steps_do(spark):
+    rng = random.Random(0)
+    pieces = ["http:", "//", "/", "/", ".", "..", "../", "a", "é", "?", "#", ":", "\n"]
+
+    def jumble():
+        return "".join(rng.choices(pieces, k=rng.randrange(7)))
+
+    pairs = [(rng.choice([A, ""]) + jumble(), jumble()) for _ in range(5000)]
+    given = made_up.frame(spark, "base string, link string", pairs)
+    expected = [(*pair, brute_force.resolved(*pair)) for pair in pairs]
+    assert_rows(given.select("*", resolved(F.col("base"), F.col("link"))), expected)
+
+
 def test_resolving_fills_the_link_table_and_sets_the_rest_aside(spark, table, tmp_path):
     entries = ["/x", f"{A}x", "x", "", "mailto:me@a.test", "http:///no-host"]
     crawls = [message(1, payload(A, ["/old"])), *[message(2, payload(A, entries))] * 2]
