@@ -4,6 +4,9 @@ A sketch is the sorted array of all of a text's shingle hashes that lie in the l
 of the hash range. Every text so keeps the same random part of all possible shingles. Sketches of
 one fraction can therefore be united and intersected like the shingle sets themselves, and the
 share of a paragraph that is in a book is estimated as well as that in another paragraph.
+
+A text of a few words may have no hash that low. It keeps its smallest one instead, or all such
+texts would have the same, empty sketch and pass for copies of each other.
 """
 
 from __future__ import annotations
@@ -24,14 +27,16 @@ FRACTION = 1 / 4
 def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int = 5) -> Column:
     """The sketch of a whole text. Case, white space and repeats of a shingle don't matter.
 
-    A text shorter than a shingle has one of all its words, and a null text counts as empty.
-    Sketches of texts with only a few shingles are often empty.
+    A text shorter than a shingle has one of all its words, and a null text counts as empty. So no
+    sketch is empty.
     """
     threshold = _threshold(fraction)
 
     def sketches(texts: pa.Array) -> pa.Array:
         bags = Bags.of(texts, shingle_words)
-        kept = np.flatnonzero(bags.hashes < threshold)
+        low = bags.hashes < threshold
+        low[bags.offsets[:-1]] = True
+        kept = np.flatnonzero(low)
         return list_array(bags.hashes[kept].view(np.int64), kept.searchsorted(bags.offsets))
 
     return by_chunk(sketches, "array<bigint>")(valid_text(text))
@@ -39,18 +44,19 @@ def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int =
 
 def thinned(hashes: Column, fraction: float) -> Column:
     """The sketch that the same text has at a smaller fraction."""
-    return F.filter(hashes, lambda value: value < _threshold(fraction))
+    return F.filter(hashes, lambda value, index: (value < _threshold(fraction)) | (index == 0))
 
 
-def united(first: Column, second: Column) -> Column:
-    """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+def united(first: Column, second: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of the shingles of both texts, from their sketches at this fraction or above."""
+    return thinned(F.sort_array(F.array_union(first, second)), fraction)
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that are in another.
 
-    An empty sketch gives no evidence: it is contained in an empty one, and in no other.
+    A text without a hash below the threshold is found only in texts with the same smallest hash.
+    An empty array is contained in an empty one, and in no other.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
@@ -75,7 +81,7 @@ def collection_sketch(rows: DataFrame, hashes: Column) -> DataFrame:
 def containment_in_collection(docs: DataFrame, hashes: Column, collection: DataFrame) -> DataFrame:
     """``doc_id`` and ``containment``: how much of each document a `collection_sketch` has already.
 
-    It is 0 for an empty sketch. Rows that share an id, or have none, are taken together.
+    Rows that share an id, or have none, are taken together.
     """
     own = materialize(docs.select("doc_id", F.explode_outer(hashes).alias("hash")))
     marked = lookup(own, collection.withColumn("known", F.lit(1)), "hash", "left")

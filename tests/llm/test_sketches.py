@@ -45,6 +45,16 @@ def test_sketches_can_be_united_and_thinned(spark):
     assert len(row[1]) == pytest.approx(2000 * sketches.FRACTION, rel=0.15)
 
 
+def test_short_texts_are_told_apart_and_can_be_united(spark):
+    def of_words(text):
+        return sketch(text, shingle_words=1)
+
+    texts = frame(spark, "one string, other string", [(f"a{n}", f"b{n}") for n in range(100)])
+    one, other, both = map(of_words, ("one", "other", F.concat_ws(" ", "one", "other")))
+    compared = texts.select(resemblance(one, other), sketches.united(one, other) == both)
+    assert_rows(compared, [(0.0, True)] * 100)
+
+
 def test_odd_texts(spark):
     pairs = [(None, ""), (" ", ""), ("One  two", "one\ttwo"), ("a " * 6, "a " * 99), ("a", "b")]
     compared = sketched(spark, pairs, 1).select(resemblance(F.col("a"), F.col("b")))
