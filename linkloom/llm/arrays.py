@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ def spread_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of neighbours that are equal in all columns."""
     edge = np.ones(len(columns[0]) + 1, bool)
-    edge[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(edge)
+    edge[1:-1] = reduce(np.logical_or, [column[1:] != column[:-1] for column in columns])
+    return edge.nonzero()[0]
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

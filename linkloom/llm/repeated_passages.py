@@ -203,15 +203,17 @@ def _search_shards(pieces: DataFrame, total_bytes: int, search: RepeatSearch) ->
 def _runs_in_shard(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """The runs of repeated windows in each piece, by the suffix array of all the pieces."""
     data, offsets = bytes_of(shard["data"])
-    count = len(shard)
-    # Every piece ends in a symbol of its own, below all bytes, so that no match runs past it.
-    symbols = data.astype(np.min_scalar_type(count + 255)) + count
-    text = np.insert(symbols, offsets[1:], np.arange(count)[::-1])
-    offsets = offsets + np.arange(count + 1)
+    # The bytes in use are renumbered from 2 on, which keeps the symbols of UTF-8 within one byte.
+    # Every piece ends in a 1, and the last in a 0.
+    symbols = 1 + (np.bincount(data, minlength=256) > 0).cumsum()
+    text = np.insert(symbols.astype(np.min_scalar_type(symbols[-1])).take(data), offsets[1:], 1)
+    text[-1] = 0
+    offsets = offsets + np.arange(len(offsets))
 
     previous, common = permuted_common_prefixes(text, suffix_array(text))
-    # A suffix of a piece that stands for several copies agrees with its twin up to the end.
     to_end = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(text))
+    common = np.minimum(common, to_end)
+    # A suffix of a piece that stands for several copies agrees with its twin up to the end.
     has_twin = np.repeat(shard["copies"].to_numpy() > 1, np.diff(offsets))
     repeated = np.where(has_twin, to_end, common) >= min_bytes
     repeated[previous[common >= min_bytes]] = True

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from linkloom.llm.arrays import run_offsets
+from linkloom.llm.arrays import run_offsets, spread_out
 
 _EMPTY = -1
 
+# When few pairs of suffixes are left to compare, a step still reads about this many 64-bit words.
+_WORDS_PER_STEP = 2**12
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The start of each suffix, in the order of the suffixes."""
@@ -23,8 +26,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = smaller & ~np.append(True, smaller[:-1])
     seeds = np.flatnonzero(leftmost)
 
-    _, rough = _induce_both(text, smaller, seeds[text[seeds].argsort(kind="stable")])
-    names = _name_substrings(text, seeds, rough[leftmost[rough]])
+    _, rough = _induce_both(text, smaller, seeds[_stable_order(text[seeds])])
+    names = _name_substrings(text, seeds, rough.compress(leftmost.take(rough)))
     if names.max() + 1 < len(seeds):
         order = suffix_array(names)
     else:
@@ -32,7 +35,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         order[names] = np.arange(len(seeds))
 
     suffixes = np.concatenate(_induce_both(text, smaller, seeds[order]))
-    return suffixes[text[suffixes].argsort(kind="stable")]
+    return suffixes.take(_stable_order(text.take(suffixes)))
 
 
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,13 +46,10 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.nd
     """
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
-    compared = np.flatnonzero(np.roll(text, 1) != text[previous - 1])
+    before = np.roll(text, 1)
+    compared = np.flatnonzero(before != before.take(previous))
     match_ends = np.arange(len(text))
-    left, right, open_pairs = compared, previous[compared], compared
-    while len(left):
-        match_ends[open_pairs] = left
-        agree = np.flatnonzero(text[left] == text[right])
-        left, right, open_pairs = left[agree] + 1, right[agree] + 1, open_pairs[agree]
+    match_ends[compared] += _match_lengths(text, compared, previous[compared], len(text) - compared)
     return previous, np.maximum.accumulate(match_ends) - np.arange(len(text))
 
 
@@ -69,7 +69,7 @@ def _induce_both(
     """
     larger_order = _induce(text, ~smaller, seeds)
     wanted = np.append(smaller[:-1], False)
-    turning_points = larger_order[wanted[larger_order - 1]]
+    turning_points = larger_order.compress(np.roll(wanted, 1).take(larger_order))
     descending = _induce(text.max() - text, wanted, turning_points[::-1])
     return larger_order, np.append(descending, len(text) - 1)[::-1]
 
@@ -77,28 +77,59 @@ def _induce_both(
 def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Scan the buckets once; each suffix puts its predecessor, if wanted, into that one's bucket.
 
-    A step takes all slots up to the next empty one, as nothing can be inserted among them.
+    A step takes all slots up to the next empty one, as nothing can be inserted among them. The
+    bucket that it stops in can then gain only from runs of its own symbol, and gets these at once.
     """
-    alphabet = int(text.max()) + 1
-    induced = np.bincount(text[wanted], minlength=alphabet)
-    sizes = induced + np.bincount(text[seeds], minlength=alphabet)
+    nowhere = int(text.max()) + 1
+    targets = np.roll(np.where(wanted, text, np.min_scalar_type(nowhere).type(nowhere)), 1)
+    induced = np.bincount(targets, minlength=nowhere)[:nowhere]
+    seed_buckets = text.take(seeds)
+    sizes = induced + np.bincount(seed_buckets, minlength=nowhere)
     heads = sizes.cumsum() - sizes
+    ends = heads + induced
+    seed_places = induced.cumsum().take(seed_buckets) + np.arange(len(seeds))
     slots = np.full(sizes.sum(), _EMPTY)
-    slots[induced.cumsum()[text[seeds]] + np.arange(len(seeds))] = seeds
+    slots[seed_places] = seeds
+    run_starts = _starts_of_long_runs(text)
 
     scanned, ahead = 0, 1
     while scanned < len(slots):
-        ready = slots[scanned : scanned + ahead]
-        ready = ready[: (ready == _EMPTY).argmax() or len(ready)] - 1
-        scanned, ahead = scanned + len(ready), 2 * len(ready) + 1024
-        ready = ready.compress(wanted.take(ready))
-        buckets = text.take(ready)
-        order = buckets.argsort(kind="stable")
-        buckets = buckets.take(order).astype(np.intp)
-        places = heads.take(buckets) + np.arange(len(order)) - buckets.searchsorted(buckets)
-        slots[places] = ready.take(order)
-        heads[buckets] = places + 1
-    return slots[wanted[slots]]
+        bucket = text[slots[scanned]]
+        if heads[bucket] < ends[bucket]:
+            rest = _rest_of_runs(text, run_starts, slots[scanned : heads[bucket]])
+            slots[heads[bucket] : ends[bucket]] = rest
+            heads[bucket] = ends[bucket]
+            targets[rest + 1] = nowhere
+        ready = slots[scanned : max(scanned, ends[bucket]) + ahead]
+        ready = ready[: (ready == _EMPTY).argmax() or len(ready)]
+        scanned, ahead = scanned + len(ready), len(ready) + 1024
+
+        buckets = targets.take(ready)
+        order = _stable_order(buckets)[: np.count_nonzero(buckets != nowhere)]
+        buckets = buckets.take(order)
+        edges = run_offsets(buckets)
+        filled, counts = buckets.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
+        places = (heads[filled] - edges[:-1]).repeat(counts) + np.arange(len(order))
+        slots[places] = ready.take(order) - 1
+        heads[filled] += counts
+    slots[seed_places] = _EMPTY
+    return slots.compress(slots != _EMPTY)
+
+
+def _starts_of_long_runs(text: np.ndarray) -> np.ndarray:
+    """Where each run of two or more equal symbols starts."""
+    goes_on = text[:-1] == text[1:]
+    return np.flatnonzero(goes_on & ~np.append(False, goes_on[:-1]))
+
+
+def _rest_of_runs(text: np.ndarray, run_starts: np.ndarray, waiting: np.ndarray) -> np.ndarray:
+    """The suffixes before the ``waiting`` ones in their runs, in the order a scan would add them.
+
+    That is each one's predecessor, then the predecessor of each of those, and so on.
+    """
+    inside = waiting.compress(text.take(waiting - 1) == text[waiting[0]])
+    run, distance = spread_out(inside - run_starts[run_starts.searchsorted(inside) - 1])
+    return (inside[run] - 1 - distance)[_stable_order(distance)]
 
 
 def _name_substrings(text: np.ndarray, seeds: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -107,13 +138,37 @@ def _name_substrings(text: np.ndarray, seeds: np.ndarray, in_order: np.ndarray)
     number[seeds] = np.arange(len(seeds))
     numbers = number[in_order]
     lengths = np.diff(seeds, append=seeds[-1])[numbers] + 1
-    differs = np.append(False, lengths[1:] != lengths[:-1])
-    undecided, shift = np.flatnonzero(~differs)[1:], 0
-    while len(undecided):
-        unequal = text[in_order[undecided] + shift] != text[in_order[undecided - 1] + shift]
-        differs[undecided] = unequal
-        shift += 1
-        undecided = undecided[~unequal & (lengths[undecided] > shift)]
+    agreeing = _match_lengths(text, in_order[1:], in_order[:-1], lengths[1:])
+    differs = (lengths[1:] != lengths[:-1]) | (agreeing < lengths[1:])
     names = np.empty(len(seeds), np.intp)
-    names[numbers] = differs.cumsum()
+    names[numbers] = np.append(0, differs.cumsum())
     return names
+
+
+def _match_lengths(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """In how many symbols, up to its limit, each pair of different suffixes agrees."""
+    per_word, symbol_bits = 8 // text.itemsize, 8 * text.itemsize
+    padded = np.pad(text, (0, per_word)).astype(text.dtype.newbyteorder("<"), copy=False)
+    word_at = np.ndarray(len(text), "<u8", padded, strides=padded.strides).copy()
+
+    lengths, pairs, done = np.empty(len(left), np.intp), np.arange(len(left)), 0
+    while len(pairs):
+        shifts = done + per_word * np.arange(max(1, _WORDS_PER_STEP // len(pairs)))[:, None]
+        done += per_word * len(shifts)
+        unequal = word_at.take(left + shifts, mode="clip")
+        unequal ^= word_at.take(right + shifts, mode="clip")
+        equal_symbols = np.bitwise_count(~unequal & unequal - 1) // symbol_bits
+        found = np.where(unequal != 0, shifts + equal_symbols, done).min(axis=0)
+        lengths[pairs] = np.minimum(found, limits)
+        going_on = np.flatnonzero((found == done) & (found < limits))
+        pairs, left, right, limits = (part.take(going_on) for part in (pairs, left, right, limits))
+    return lengths
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort. Numpy's own is quick only for keys of up to 16 bits."""
+    if keys.itemsize <= 2:
+        return keys.argsort(kind="stable")
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 2**32 - 1

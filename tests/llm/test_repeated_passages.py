@@ -33,17 +33,35 @@ def by_counting_windows(texts, size):
         yield data, [run.span() for run in re.finditer(b"\1+", covered)]
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(1, 3), min_size=1), st.integers(1, 4), st.integers(1, 9**5))
-def test_suffix_array_and_common_prefixes(period, repeats, stretch):
-    symbols = [symbol * stretch for symbol in period] * repeats + [0]
-    order = suffix_array(np.array(symbols))
+def assert_matches_sorting(text):
+    symbols, order = text.tolist(), suffix_array(text)
     assert order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    previous, common = permuted_common_prefixes(np.array(symbols), order)
+    previous, common = permuted_common_prefixes(text, order)
     pairs = enumerate(previous.tolist())
     assert common.tolist() == [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in pairs]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 3), min_size=1), st.integers(1, 4), st.integers(1, 9**5))
+def test_suffix_array_and_common_prefixes(period, repeats, stretch):
+    assert_matches_sorting(np.array([symbol * stretch for symbol in period] * repeats + [0]))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, 3, 255, 65_535]), st.integers(1, 20)), min_size=1))
+def test_runs_of_the_largest_symbols_that_a_type_holds(runs):
+    symbols = [symbol for symbol, length in runs for _ in range(length)] + [0]
+    assert_matches_sorting(np.array(symbols, np.min_scalar_type(max(symbols))))
+
+
+def test_a_run_of_a_million_symbols():
+    text = np.append(np.ones(10**6, np.uint8), np.uint8(0))
+    order = suffix_array(text)
+    _, common = permuted_common_prefixes(text, order)
+    assert (order == np.arange(len(text))[::-1]).all()
+    assert (common[:-1] == np.arange(10**6)[::-1]).all()
+
+
 @pytest.mark.parametrize("search", [RepeatSearch(40), RepeatSearch(40, 600), RepeatSearch(1)])
 def test_spans_match_counting(strained, search):
     rng = random.Random(1)
