@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 from linkloom.graph.link_graph import LinkGraph
-from linkloom.operators.links import count_copies_by_father
+from linkloom.operators.links import count_copies_by_father, father_totals
+from linkloom.sources.link_table import LinkTable
+from linkloom.sources.versioned import Batch
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
 from tests.traffic import scattered_links, shuffled_bytes
@@ -33,3 +35,24 @@ def test_copies_of_hot_and_other_fathers_are_counted_alike(strained):
     pairs += [("a", "b"), ("a", "b"), ("a", None), ("b", "hub"), (None, None)]
     counted = count_copies_by_father(made_up.frame(strained, "relationships", pairs))
     assert_rows(counted, [(*pair, copies) for pair, copies in Counter(pairs).items()])
+
+
+def test_totals_by_father_shuffle_less_than_one_id_per_link(spark):
+    links = scattered_links(spark, pages=2_000, each=20)
+    assert 0 < shuffled_bytes(spark, lambda: father_totals(links).collect()) < 32 * links.count()
+
+
+def test_totals_by_father_count_broken_rows_but_no_null_child(strained):
+    rows = [("hub", str(n % 30), n % 2) for n in range(120)]
+    rows += [("a", "b", None), ("a", "b", None), ("a", None, None), (None, None, 1)]
+    links = made_up.frame(strained, "father string, child string, day bigint", rows)
+    expected = [(0, "hub", 60, 15), (1, "hub", 60, 15), (None, "a", 3, 1), (1, None, 1, 0)]
+    assert_rows(father_totals(links, "day"), expected)
+
+
+def test_an_append_does_not_shuffle_the_fathers_id_with_every_link(spark, table):
+    spark.sql(f"CREATE TABLE {table} (father string, child string) USING parquet")
+    links, target = scattered_links(spark, pages=2_000, each=20), LinkTable(spark, table)
+    moved = shuffled_bytes(spark, lambda: target.append_once(links, Batch("stream", 0)))
+    assert moved < 42 * links.count()
+    assert rows_of(target.read()) == rows_of(links)
