@@ -9,9 +9,9 @@ from linkloom.functions.urls import canonical_url, page_id
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.pagerank import RESET, converged_ranks
 from linkloom.operators.hosts import pages_labelled
-from linkloom.operators.links import ENDS, document_links
+from linkloom.operators.links import document_links
 from linkloom.operators.messages import valid_messages
-from linkloom.operators.skew import lookup, lookup_ends
+from linkloom.operators.skew import lookup
 from linkloom.session import concurrently
 from linkloom.sources.scratch import materialize
 
@@ -22,9 +22,10 @@ def ranks_without_spam(links: DataFrame, documents: DataFrame, host_labels: Data
     A low ratio marks a page that owes its rank to link farms, and so a site to look at next.
     """
     spam = materialize(pages_labelled(documents, host_labels, is_spam=True))
+    graph = LinkGraph.from_links(links)
     rankings = {
-        "before": lambda: _ranks(links, "rank_before"),
-        "after": lambda: _ranks(lookup_ends(links, ENDS, spam, "left_anti"), "rank_after"),
+        "before": lambda: _ranks(graph, "rank_before"),
+        "after": lambda: _ranks(graph.without(spam), "rank_after"),
     }
     ranks = concurrently(links.sparkSession, rankings)
     return (
@@ -59,7 +60,8 @@ def ranks_of_merged_variants(documents: DataFrame, messages: DataFrame) -> DataF
     )
     spellings = stored.union(mentioned.join(stored, "child", "left_anti"))
     redirected = lookup(document_links(pages), spellings, "child", "left")
-    ranks = _ranks(redirected.withColumn("child", F.coalesce("id", "child")), "pagerank")
+    graph = LinkGraph.from_links(redirected.withColumn("child", F.coalesce("id", "child")))
+    ranks = _ranks(graph, "pagerank")
     return (
         pages.where(F.isnotnull("canonical_url"))
         .groupBy("id")
@@ -70,5 +72,5 @@ def ranks_of_merged_variants(documents: DataFrame, messages: DataFrame) -> DataF
     )
 
 
-def _ranks(links: DataFrame, name: str) -> DataFrame:
-    return converged_ranks(LinkGraph.from_links(links)).select("id", F.col("pagerank").alias(name))
+def _ranks(graph: LinkGraph, name: str) -> DataFrame:
+    return converged_ranks(graph).select("id", F.col("pagerank").alias(name))

@@ -6,10 +6,11 @@ from collections import Counter
 
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.operators.links import count_copies_by_father, father_totals
+from linkloom.queries import ranking
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.versioned import Batch
 from tests import made_up
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
 from tests.traffic import scattered_links, shuffled_bytes
 
 
@@ -56,3 +57,28 @@ def test_an_append_does_not_shuffle_the_fathers_id_with_every_link(spark, table)
     moved = shuffled_bytes(spark, lambda: target.append_once(links, Batch("stream", 0)))
     assert moved < 42 * links.count()
     assert rows_of(target.read()) == rows_of(links)
+
+
+def test_ranks_with_and_without_spam_number_the_pages_once(spark, odd_folder, monkeypatch):
+    built, from_links = [], LinkGraph.from_links
+
+    def counting_from_links(links):
+        built.append(from_links(links))
+        return built[-1]
+
+    monkeypatch.setattr(LinkGraph, "from_links", counting_from_links)
+    ranks = ranking.rank_without_spam(spark, str(odd_folder))
+    assert_same_table(ranks, run_sql(ranking.RANKS_WITHOUT_SPAM_SQL, odd_folder))
+    assert len(built) == 1
+
+
+def test_a_graph_without_some_pages_has_new_degrees_and_shares(strained):
+    kept = [("hub", str(n)) for n in range(40)] + [("0", "hub")]
+    cut = [("hub", "farm"), ("farm", "0"), ("farm", "lone"), ("1", "farm")]
+    whole = LinkGraph.from_links(made_up.frame(strained, "relationships", kept * 2 + cut))
+    graph = whole.without(made_up.frame(strained, "id string", [("farm",), ("farm",), (None,)]))
+    others = ((str(n), 0, 1) for n in range(1, 40))
+    assert_rows(graph.vertices.drop("key"), [("hub", 40, 1), ("0", 1, 1), *others])
+    key = dict(rows_of(whole.vertices.select("id", "key")))
+    assert_rows(graph.edges, [(key[a], key[b], 1 / 40 if a == "hub" else 1.0) for a, b in kept])
+    assert (graph.vertex_count, graph.edge_count) == (41, 41)
