@@ -1,7 +1,9 @@
 """A converging rank run that logs every iteration and can be stopped and resumed.
 
-The run's folder holds the graph that it began with, the newest state, and one small log file per
-iteration. An iteration counts as finished once its log file names the state that it wrote.
+The run's folder holds the graph that it began with, and a state and a small log file per iteration.
+A state has only the pages that received something, with that ``delta``, so the many late iterations
+shuffle and write next to nothing. A page's rank is its first one plus its deltas in all states.
+An iteration counts as finished once its log file names the state that it wrote.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from linkloom.sources.schemas import no_rows
 from linkloom.sources.scratch import scratch_scope, write_measured
 
 _TRACE = "round_no bigint, senders bigint, links_used bigint, max_delta double, total_rank double"
-_STATE = "key bigint, out_degree bigint, pagerank double, delta double"
+_STATE = "key bigint, delta double"
 
 
 def trace_ranking(
@@ -42,36 +44,35 @@ def trace_ranking(
     graph, tolerance = _reopen(spark, run)
     entry = _last_entry(spark, run) or {
         "round_no": 0,
+        "total_rank": 0.0,
         "waiting": graph.vertex_count if RESET > tolerance else 0,
     }
     pause_at = math.inf if pause_after is None else entry["round_no"] + pause_after
 
-    sends = (F.col("delta") > tolerance) & (F.col("out_degree") > 0)
+    sends = F.col("delta") > tolerance
     figures = {
-        "senders": F.count("links_used"),
+        "senders": F.count_if(F.col("links_used") > 0),
         "links_used": F.sum("links_used"),
         "max_delta": F.max("delta"),
-        "total_rank": F.sum("pagerank"),
         "waiting": F.count_if(sends),
     }
-    with graph.along_links() as links:
-        step = links.step(
-            sends,
-            out_degree=own("out_degree"),
-            pagerank=own("pagerank") + inflow("delta"),
-            delta=inflow("delta"),
-            links_used=own(F.when(sends, F.col("out_degree"))),
-        )
-        folder = None
+    with graph.along_links("out_degree") as links:
+        step = links.step(delta=inflow("delta"), links_used=own("out_degree"))
         while entry["waiting"] and entry["round_no"] < pause_at:
-            superseded, folder = folder, files.OwnFolder(spark, run, "state")
-            measured = write_measured(step(_state_after(entry, graph, run)), folder.path, **figures)
+            folder = files.OwnFolder(spark, run, "state")
+            waiting = _state_after(entry, graph, run).where(sends)
+            # All pages take part in the first iteration, and bring their first rank along.
+            gained = F.sum(F.col("delta") + (0.0 if entry["round_no"] else RESET))
+            measured = write_measured(step(waiting), folder.path, gained=gained, **figures)
+            if not measured["senders"]:
+                # Only pages without links were waiting, so the run had ended.
+                folder.remove()
+                break
+            measured["total_rank"] = entry["total_rank"] + measured.pop("gained")
             entry = {"round_no": entry["round_no"] + 1, "state": folder.name, **measured}
             if not files.publish_json(spark, f"{run}/log/{entry['round_no']:06d}.json", entry):
                 raise RuntimeError(f"another job is working on the run at {run}")
             report("trace_ranking", **entry)
-            if superseded:
-                superseded.remove()
     return read_trace(spark, run)
 
 
@@ -85,8 +86,12 @@ def read_trace(spark: SparkSession, run: str) -> DataFrame:
 def read_traced_ranks(spark: SparkSession, run: str) -> DataFrame:
     """Every page's ``id`` and ``pagerank`` in a traced run that has paused or ended."""
     graph, _ = _reopen(spark, run)
-    state = _state_after(_last_entry(spark, run), graph, run)
-    return graph.with_ids(state.select("key", "pagerank")).select("id", "pagerank")
+    deltas = _first_state(graph)
+    if names := files.names_in(spark, f"{run}/log"):
+        entries = [files.read_json(spark, f"{run}/log/{name}") for name in names]
+        deltas = deltas.union(_read_states(spark, run, entries))
+    ranks = deltas.groupBy("key").agg(F.sum("delta").alias("pagerank"))
+    return graph.with_ids(ranks).select("id", "pagerank")
 
 
 def _begin(spark: SparkSession, table: str, run: str, tolerance: float) -> None:
@@ -110,5 +115,13 @@ def _last_entry(spark: SparkSession, run: str) -> dict[str, Any]:
 
 def _state_after(entry: dict[str, Any], graph: LinkGraph, run: str) -> DataFrame:
     if "state" not in entry:
-        return graph.vertices.withColumns({"pagerank": F.lit(RESET), "delta": F.lit(RESET)})
-    return graph.vertices.sparkSession.read.schema(_STATE).parquet(f"{run}/{entry['state']}")
+        return _first_state(graph)
+    return _read_states(graph.vertices.sparkSession, run, [entry])
+
+
+def _first_state(graph: LinkGraph) -> DataFrame:
+    return graph.vertices.select("key", F.lit(RESET).alias("delta"))
+
+
+def _read_states(spark: SparkSession, run: str, entries: list[dict[str, Any]]) -> DataFrame:
+    return spark.read.schema(_STATE).parquet(*(f"{run}/{entry['state']}" for entry in entries))

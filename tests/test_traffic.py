@@ -6,10 +6,11 @@ from collections import Counter
 
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.operators.links import count_copies_by_father, father_totals
+from linkloom.plans import convergence
 from linkloom.queries import ranking
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.versioned import Batch
-from tests import made_up
+from tests import brute_force, made_up
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
 from tests.traffic import scattered_links, shuffled_bytes
 
@@ -82,3 +83,22 @@ def test_a_graph_without_some_pages_has_new_degrees_and_shares(strained):
     key = dict(rows_of(whole.vertices.select("id", "key")))
     assert_rows(graph.edges, [(key[a], key[b], 1 / 40 if a == "hub" else 1.0) for a, b in kept])
     assert (graph.vertex_count, graph.edge_count) == (41, 41)
+
+
+def test_late_rounds_of_a_trace_save_only_the_pages_in_play(spark, table, tmp_path, monkeypatch):
+    links = [*map(tuple, ["ab", "bc", "cd", "de"]), *((f"leaf {n}", "end") for n in range(300))]
+    LinkTable(spark, table).replace(made_up.frame(spark, "relationships", links))
+    written, write, run = [], convergence.write_measured, str(tmp_path)
+
+    def counting_write(*arguments, **figures):
+        written.append(write(*arguments, **figures))
+        return written[-1]
+
+    monkeypatch.setattr(convergence, "write_measured", counting_write)
+    assert convergence.trace_ranking(spark, table, run, pause_after=0).count() == 0
+    assert_rows(convergence.read_traced_ranks(spark, run).select("pagerank"), [(0.15,)] * 306)
+    trace = convergence.trace_ranking(spark, table, run).select("round_no", "senders")
+    assert_rows(trace, [(1, 304), (2, 3), (3, 2), (4, 1)])
+    ranks = convergence.read_traced_ranks(spark, run)
+    assert_rows(ranks, brute_force.converged_ranks(links).items())
+    assert max(state["count"] for state in written[1:]) == 5
