@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.operators.links import count_copies_by_father, father_totals
 from linkloom.plans import convergence
 from linkloom.queries import ranking
+from linkloom.queries.dataset import Dataset
+from linkloom.session import sibling_session
 from linkloom.sources.link_table import LinkTable
 from linkloom.sources.versioned import Batch
 from tests import brute_force, made_up
@@ -102,3 +106,13 @@ def test_late_rounds_of_a_trace_save_only_the_pages_in_play(spark, table, tmp_pa
     ranks = convergence.read_traced_ranks(spark, run)
     assert_rows(ranks, brute_force.converged_ranks(links).items())
     assert max(state["count"] for state in written[1:]) == 5
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_stored_tables_use_zstd_unless_the_session_names_a_codec(spark, odd_folder, chosen):
+    settings = {"spark.sql.parquet.compression.codec": chosen} if chosen else {}
+    data = Dataset(sibling_session(spark, settings), str(odd_folder))
+    store, links = data.working_store(), data.working_link_table(appendable=True)
+    store.upsert_ranks(store.read().selectExpr("id", "1D AS pagerank"))
+    paths = [*store.read().inputFiles(), *links.read().inputFiles()]
+    assert {path.split(".")[-2] for path in paths} == {chosen or "zstd"}
