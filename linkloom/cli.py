@@ -182,6 +182,7 @@ _PARSING: dict[str, dict[str, Any]] = {
     "float": {"type": float},
     "datetime": {"type": parse_time},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "str | Sequence[str] | None": {"nargs": "+"},
     "Source": {"nargs": "*"},
 }
 

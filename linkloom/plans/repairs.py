@@ -9,7 +9,7 @@ from linkloom.operators.messages import document_records, valid_messages
 from linkloom.operators.skew import top_per_group
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable
-from linkloom.sources.message_ledger import MessageLedger
+from linkloom.sources.message_ledger import MessageLedger, offered_links
 from linkloom.sources.quarantine import Quarantine
 from linkloom.sources.schemas import MESSAGE_REPAIRS
 from linkloom.sources.scratch import save, scratch_scope
@@ -33,7 +33,7 @@ def replay_repairs(
         accepted, batch = rejected.pending_repairs()
         records = save(document_records(valid_messages(accepted)))
         if records.count:
-            MessageLedger(links).append_links(records.rows, batch)
+            MessageLedger(links).append_links(offered_links(records.rows), batch)
             documents.replace_documents(records.rows, batch)
             rejected.release(records.rows)
         return records.count

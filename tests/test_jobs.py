@@ -11,8 +11,9 @@ from linkloom.plans import convergence, documents, end_to_end, links, ranking, r
 from linkloom.queries.dataset import Dataset
 from linkloom.sources.document_store import DocumentStore
 from linkloom.sources.link_table import LinkTable
+from linkloom.sources.message_ledger import MessageLedger, offered_links
 from linkloom.sources.quarantine import Quarantine
-from linkloom.sources.versioned import read_result
+from linkloom.sources.versioned import Batch, read_result
 from linkloom.streaming import ingest, referrers, rerank, stale_overwrites
 from linkloom.streaming.runner import UNTIL_CAUGHT_UP
 from tests import made_up
@@ -81,6 +82,49 @@ def test_a_consumer_does_not_start_without_its_link_table(spark, table, tmp_path
         consume(spark, tmp_path, table=table)
 
 
+def test_a_consumer_that_stops_between_two_tables_fills_each_once(
+    spark, table, tmp_path, monkeypatch
+):
+    one, other = (LinkTable.attach(spark, table + end, str(tmp_path / end)) for end in "xy")
+    crawls = [message(1, payload("a", ["b", "b"])), message(2, BROKEN), message(3, payload("c"))]
+    made_up.land(tmp_path / "in", "crawl_messages", crawls * 2)
+    append = LinkTable.append_once
+
+    def append_to_one(links, *arguments):
+        (append if links.name == one.name else stop)(links, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(LinkTable, "append_once", append_to_one)
+        consume(spark, tmp_path, table=[one.name, other.name])
+    assert (one.read().count(), other.read().count()) == (2, 0)
+    consume(spark, tmp_path, table=[one.name, other.name])
+    for filled in (one, other):
+        assert_rows(filled.read(), [(A, B), (A, B)])
+    assert stored_urls(spark, tmp_path) == ["a", "c"]
+    assert_rows(ingest.read_rejected(spark, str(tmp_path / "store")).select("seq"), [(2,)])
+
+
+def test_each_table_takes_the_messages_that_are_new_to_it_or_have_no_seq(strained, table, tmp_path):
+    one, other = (LinkTable.attach(strained, table + end, str(tmp_path / end)) for end in "xy")
+
+    def offer(number, rows, *targets):
+        schema = "seq bigint, id string, children array<string>, arrived_at timestamp"
+        offered = offered_links(made_up.frame(strained, schema, rows))
+        for target in targets:
+            MessageLedger(target).append_links(offered, Batch("stream", number))
+
+    first, unnumbered = (1, A, [B, B]), (None, C, ["odd", None])
+    offer(0, [first, unnumbered], one)
+    offer(1, [first, unnumbered, (2, None, [C]), (3, B, []), (4, B, None)] * 2, one, other)
+    written = one.read().inputFiles()
+    offer(2, [first], one)
+    offer(3, [], one)
+    each_once = [(A, B), (A, B), (C, "odd"), (C, None), (None, C)]
+    assert_rows(other.read(), each_once)
+    assert_rows(one.read(), [*each_once, (C, "odd"), (C, None)])
+    assert sorted(one.read().inputFiles()) == sorted(written)
+
+
 def test_starting_at_the_latest_position_skips_the_backlog_only_once(spark, tmp_path):
     made_up.land(tmp_path / "in", "crawl_messages", [message(1, payload("backlog"))])
     consume(spark, tmp_path, start_at=ingest.LATEST)
