@@ -129,9 +129,13 @@ def replay_repaired_messages(spark: SparkSession, folder: str) -> DataFrame:
     repaired = Quarantine.of_store(spark, store.path).released().withColumn("mark", F.lit(True))
     pages = store.read_with_origin()
     counted = pages.join(page_degrees(table.read()), "id", "left")
-    return lookup(counted, repaired, "seq", "left", HotKeys.find(pages, "seq")).select(
+    # A message is of one page, so the only crowded seq is the null of the pages never crawled.
+    # Spreading those by id leaves no hot key, and the store need not be read to look for one.
+    keyed = counted.withColumn("key", F.coalesce("seq", F.xxhash64("id")))
+    hot = HotKeys.find(keyed, "key", largest=1)
+    return lookup(keyed, repaired.withColumnRenamed("seq", "key"), "key", "left", hot).select(
         *("id", "url", "title", "summary", "children", "pagerank"),
-        F.isnotnull("mark").alias("repaired"),
+        (F.isnotnull("seq") & F.isnotnull("mark")).alias("repaired"),
         F.zeroifnull("out_degree").alias("out_rows"),
         F.zeroifnull("in_degree").alias("in_rows"),
     )

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import contextlib
 import io
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.graph.link_graph import LinkGraph
 from linkloom.graph.pagerank import inflow
+from linkloom.operators import skew
 from linkloom.operators.links import document_links
 from linkloom.operators.messages import document_records, valid_messages
-from linkloom.queries import search
+from linkloom.queries import ingest, search
 from linkloom.queries.dataset import Dataset
 from linkloom.reports.search import best_pages
 from linkloom.session import sibling_session
+from tests.comparing import assert_rows
+from tests.made_up import document, message, page_id, payload, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +64,25 @@ def test_a_changed_store_is_read_in_one_scan_without_shuffling_its_snapshot(data
     assert writes.count("Exchange") == 1
 
 
+def test_repaired_pages_are_marked_without_a_search_for_hot_keys(strained, tmp_path, monkeypatch):
+    uncrawled = [f"old {number}" for number in range(60)]
+    (clash,) = strained.range(1).select(F.xxhash64(F.lit(page_id(uncrawled[0])))).first()
+    # The corrupted payloads are made up for the test. One's seq is the hash of another page's id.
+    crawls = [message(1, b"{") | {"seq": clash}, message(2, b"{"), message(3, payload("b"))]
+    attempts = [(1, clash, payload("a")), (2, 2, payload("b")), (3, None, payload("c"))]
+    tables = {
+        "document_store": [*map(document, uncrawled), {"id": "stub"}, {"id": None}],
+        "crawl_messages": crawls * 2,
+        "message_repairs": [*attempts, (None, 2, None)] * 2,
+    }
+    monkeypatch.setattr(skew, "save", Mock(wraps=skew.save))
+    pages = ingest.replay_repaired_messages(strained, str(write_tables(tmp_path, tables)))
+    others = [(url, False) for url in (*uncrawled, None, None, "b")]
+    assert_rows(pages.select("url", "repaired"), [("a", True), *others])
+    assert not skew.save.called
+    assert "hashpartitioning(key" in plan_of(pages)
+
+
 def test_a_step_adds_one_shuffle_and_leaves_the_callers_settings_alone(data):
     graph, settings = LinkGraph.from_links(data.read("relationships")), data.spark.conf.getAll
     with graph.along_links() as links:
